@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used by the tests."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -1,0 +1,459 @@
+"""Named queries over a folder of lake tables.
+
+Each function takes a session and the folder holding the tables as ``<name>.parquet`` and
+returns a DataFrame.  Queries that write (jobs, marts, streams) write into a fresh folder below
+the session's work root (``spark.checkpoint.dir``) and return what they wrote, read back.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from estatelake import schemas
+from estatelake.functions.features import with_listing_features
+from estatelake.functions.times import canonical_time
+from estatelake.operators import cleaning, dedup, diagnostics, marks, marts, ml, reports, valuation
+from estatelake.plans.gold import run_gold as gold_job
+from estatelake.plans.layout import Lake
+from estatelake.plans.scoring import run_scoring as scoring_job
+from estatelake.plans.silver import run_silver as silver_job
+from estatelake.plans.training import prepared_split
+from estatelake.plans.training import run_training as training_job
+from estatelake.plans.valuation import value_requests as valuation_job
+from estatelake.session import scratch_path, use_utc, work_root
+from estatelake.sources import bronze as bronze_io
+from estatelake.sources import dumps as dump_io
+from estatelake.sources.lake import read_table, replace_table
+from estatelake.sources.messages import read_message_stream
+from estatelake.streaming.archive import archive_bronze as archive_stream
+from estatelake.streaming.speed import read_speed_table
+from estatelake.streaming.speed import run_speed_layer as speed_stream
+
+SCHEMAS = {
+    "listing_messages": schemas.MESSAGE,
+    "bronze_records": schemas.BRONZE,
+    "fact_listings": schemas.FACT,
+    "listing_dumps": schemas.LISTING_DUMP,
+    "valuation_requests": schemas.VALUATION_REQUEST,
+    "price_predictions": schemas.PREDICTIONS,
+    "model_runs": schemas.METRICS,
+}
+
+
+def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read ``<root>/<name>.parquet`` with its fixed schema, in a UTC session."""
+    use_utc(spark)
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    return spark.read.schema(SCHEMAS[name]).parquet(path) if name in SCHEMAS else spark.read.parquet(path)
+
+
+def _lake(spark: SparkSession, name: str) -> Lake:
+    return Lake(scratch_path(spark, name))
+
+
+def _silver(spark: SparkSession, root: str) -> DataFrame:
+    # The fact table is the stored silver; its features are derived from the stored fields.
+    return with_listing_features(table(spark, root, "fact_listings"))
+
+
+def _speed(spark: SparkSession, root: str) -> DataFrame:
+    # The speed table's processing time is not in the data; the message time stands in for it.
+    messages = table(spark, root, "listing_messages")
+    return cleaning.speed_clean(messages, keep=("timestamp",)).withColumnRenamed("timestamp", "created_at")
+
+
+def _batch(spark: SparkSession, root: str) -> DataFrame:
+    return reports.batch_layer(table(spark, root, "fact_listings"))
+
+
+def _model_root(spark: SparkSession, root: str) -> str:
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/models/house_price-{digest}"
+
+
+def _ensure_model(spark: SparkSession, root: str) -> str:
+    model_root = _model_root(spark, root)
+    if ml.resolve_model_path(spark, model_root) is None:
+        training_job(spark, _lake(spark, "training"), _silver(spark, root), model_root=model_root)
+    return model_root
+
+
+# Prediction diagnostics
+
+def residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Error of every stored prediction and whether it over-predicts."""
+    return diagnostics.residuals(table(spark, root, "price_predictions"))
+
+
+def error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """MAE and MAPE over all stored predictions."""
+    return diagnostics.error_summary(table(spark, root, "price_predictions"))
+
+
+def error_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Prediction errors in at most 25 bins of a round width."""
+    return diagnostics.error_histogram(table(spark, root, "price_predictions"))
+
+
+def parity_extent(spark: SparkSession, root: str) -> DataFrame:
+    """Common axis range of the actual-versus-predicted chart."""
+    return diagnostics.parity_extent(table(spark, root, "price_predictions"))
+
+
+def error_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and MAE of the ten most recent scoring runs."""
+    return diagnostics.error_by_run(table(spark, root, "price_predictions"))
+
+
+def recent_prediction_errors(spark: SparkSession, root: str) -> DataFrame:
+    """MAE and MAPE over the 500 most recent predictions."""
+    return diagnostics.recent_prediction_errors(table(spark, root, "price_predictions"))
+
+
+def model_accuracy_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """RMSE and R-squared of each scoring run."""
+    return diagnostics.accuracy_by_run(table(spark, root, "price_predictions"))
+
+
+def recent_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The 500 most recent predictions."""
+    return reports.recent_predictions(table(spark, root, "price_predictions"))
+
+
+def latest_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The ten newest training-metrics rows."""
+    return reports.latest_metrics(table(spark, root, "model_runs"), 10)
+
+
+# Dumps, messages and bronze
+
+def load_listing_dumps(spark: SparkSession, root: str) -> DataFrame:
+    """Typed listing rows of every export file that is one JSON array."""
+    return dump_io.load_listing_dumps(table(spark, root, "listing_dumps"))
+
+
+def publish_listing_dumps(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed messages publishing every dump record on the listings topic."""
+    return dump_io.dump_messages(table(spark, root, "listing_dumps"))
+
+
+def decode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Message bytes as typed listing columns with the log position."""
+    return cleaning.decode_messages(table(spark, root, "listing_messages"))
+
+
+def speed_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The speed layer's cleaning over the message table as a batch."""
+    return cleaning.speed_clean(table(spark, root, "listing_messages"))
+
+
+def archive_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every message into a fresh bronze table and return the table."""
+    use_utc(spark)
+    lake = _lake(spark, "archive")
+    stream = read_message_stream(spark, "files", path=f"{root.rstrip('/')}/listing_messages.parquet")
+    query = archive_stream(stream, lake.bronze, lake.checkpoint("bronze"), available_now=True)
+    query.awaitTermination()
+    return bronze_io.read_bronze_parquet(spark, lake.bronze)
+
+
+def run_speed_layer(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every message through the speed layer into a fresh speed table and return it."""
+    use_utc(spark)
+    lake = _lake(spark, "speed")
+    stream = read_message_stream(spark, "files", path=f"{root.rstrip('/')}/listing_messages.parquet")
+    query = speed_stream(stream, lake.speed, lake.checkpoint("speed"), available_now=True)
+    query.awaitTermination()
+    return read_speed_table(spark, lake.speed)
+
+
+def bronze_to_ndjson(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the Parquet bronze archive as NDJSON and return the lines read back."""
+    out = f"{scratch_path(spark, 'ndjson')}/bronze"
+    bronze_io.write_bronze_json(table(spark, root, "bronze_records"), out, mode="errorifexists")
+    lines = bronze_io.read_bronze_ndjson_lines(spark, out)
+    return lines.select("dt", "hour", "topic", "partition",
+                        F.get_json_object("value", "$.offset").cast("bigint").alias("offset"),
+                        F.col("value").alias("line"))
+
+
+def bronze_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest and highest offset and row count per bronze time bucket, topic and partition."""
+    rows = table(spark, root, "bronze_records")
+    return rows.groupBy("dt", "hour", "topic", "partition").agg(
+        F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
+        F.count(F.lit(1)).alias("record_count"))
+
+
+def flatten_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Typed payload fields of every bronze envelope."""
+    return cleaning.flatten_payload(table(spark, root, "bronze_records"))
+
+
+def canonical_created_at(spark: SparkSession, root: str) -> DataFrame:
+    """The canonical created_at text of each distinct ingest time."""
+    times = table(spark, root, "bronze_records").select("ingest_time_utc").distinct()
+    return times.select("ingest_time_utc", canonical_time("ingest_time_utc").alias("created_at"))
+
+
+def clean_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze deliveries after the batch cleaning profile."""
+    return cleaning.clean_listings(table(spark, root, "bronze_records"))
+
+
+def dedup_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """One bronze delivery per log position."""
+    return dedup.dedup_deliveries(table(spark, root, "bronze_records"))
+
+
+def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """The highest-offset cleaned delivery of each business key."""
+    cleaned = dedup.dedup_deliveries(cleaning.clean_listings(table(spark, root, "bronze_records")))
+    return dedup.latest_per_key(cleaned).drop("ingest_time_utc")
+
+
+def high_water_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Highest stored fact offset per topic and partition."""
+    return marks.high_water_marks(table(spark, root, "fact_listings"))
+
+
+def new_since_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze rows above the fact table's marks."""
+    fact_marks = marks.high_water_marks(table(spark, root, "fact_listings"))
+    return marks.after_high_water(table(spark, root, "bronze_records"), fact_marks)
+
+
+def silver_features(spark: SparkSession, root: str) -> DataFrame:
+    """Stored fact rows with the four derived features."""
+    return _silver(spark, root).drop("topic", "partition", "offset")
+
+
+def current_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The latest fact row of each business key."""
+    return dedup.latest_per_key(table(spark, root, "fact_listings"))
+
+
+def run_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Run the incremental silver job over the bronze archive against the stored fact marks."""
+    return silver_job(spark, _lake(spark, "silver"), table(spark, root, "bronze_records"),
+                      prior_fact=table(spark, root, "fact_listings"))
+
+
+def silver_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild silver and fact from the whole bronze archive."""
+    return silver_job(spark, _lake(spark, "backfill"), table(spark, root, "bronze_records"), mode="overwrite")
+
+
+# Marts
+
+def run_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the four marts from the stored silver rows; one summary row per group."""
+    return gold_job(spark, _lake(spark, "gold"), _silver(spark, root))
+
+
+def _mart_query(spark: SparkSession, root: str, spec: marts.Mart) -> DataFrame:
+    lake = _lake(spark, spec.name)
+    rows = marts.mart(_silver(spark, root), spec, datetime.now(timezone.utc))
+    replace_table(rows, lake.gold(spec.name))
+    return read_table(spark, lake.gold(spec.name))
+
+
+def location_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the location mart and return it."""
+    return _mart_query(spark, root, marts.LOCATION)
+
+
+def condition_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the condition mart and return it."""
+    return _mart_query(spark, root, marts.CONDITION)
+
+
+def bedroom_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the bedroom mart and return it."""
+    return _mart_query(spark, root, marts.BEDROOMS)
+
+
+def year_built_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the decade mart and return it."""
+    return _mart_query(spark, root, marts.DECADE)
+
+
+def location_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Locations ranked by mean price, highest first."""
+    return reports.mean_price_rank(table(spark, root, "fact_listings"), "location")
+
+
+def condition_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Conditions ranked by mean price, highest first."""
+    return reports.mean_price_rank(table(spark, root, "fact_listings"), "condition")
+
+
+def location_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each location's share of all stored houses."""
+    return reports.location_share(table(spark, root, "fact_listings"))
+
+
+# Model
+
+def model_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Stored silver rows prepared for training."""
+    return ml.model_frame(table(spark, root, "fact_listings"))
+
+
+def category_index(spark: SparkSession, root: str) -> DataFrame:
+    """The category indexes the model learns for location and condition."""
+    return ml.category_index(ml.model_frame(table(spark, root, "fact_listings")))
+
+
+def feature_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Label and feature vector of each prepared row."""
+    return ml.feature_vectors(ml.model_frame(table(spark, root, "fact_listings")))
+
+
+def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared training rows with their seeded train or test side."""
+    return prepared_split(table(spark, root, "fact_listings"))
+
+
+def run_training(spark: SparkSession, root: str) -> DataFrame:
+    """Train, evaluate and publish the price model; return its metrics row."""
+    return training_job(spark, _lake(spark, "training"), _silver(spark, root), model_root=_model_root(spark, root))
+
+
+def run_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score every stored silver listing with the latest model (trained first if there is none)."""
+    model_root = _ensure_model(spark, root)
+    return scoring_job(spark, _lake(spark, "scoring"), _silver(spark, root), model_root=model_root)
+
+
+def value_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Value every valid request with the latest model (trained first if there is none)."""
+    model_root = _ensure_model(spark, root)
+    return valuation_job(spark, table(spark, root, "valuation_requests"), model_root=model_root,
+                         log_path=_lake(spark, "valuations").valuations)
+
+
+def value_requests_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Value every valid request by the rules, as when no model exists."""
+    lake = _lake(spark, "valuations")
+    return valuation_job(spark, table(spark, root, "valuation_requests"), model_root=lake.models,
+                         log_path=lake.valuations)
+
+
+# Reports
+
+def serve_layer(spark: SparkSession, root: str) -> DataFrame:
+    """The batch layer through the eight served columns."""
+    return _batch(spark, root)
+
+
+def filter_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Batch rows in Downtown or Waterfront, Good or Excellent, priced 150,000 to 600,000."""
+    return reports.filter_listings(_batch(spark, root), ["Downtown", "Waterfront"], ["Good", "Excellent"],
+                                   (150000, 600000))
+
+
+def filtered_market_report(spark: SparkSession, root: str) -> DataFrame:
+    """Report header for Downtown and Waterfront listings priced 200,000 to 800,000."""
+    rows = reports.filter_listings(_batch(spark, root), ["Downtown", "Waterfront"], [], (200000, 800000))
+    return reports.filtered_market_report(rows)
+
+
+def market_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline numbers of the batch layer."""
+    return reports.market_kpis(table(spark, root, "fact_listings"))
+
+
+def layer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct locations and mean price of the batch layer."""
+    return reports.layer_summary(table(spark, root, "fact_listings"))
+
+
+def layer_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct locations and mean price of the speed and batch layers."""
+    return reports.layer_comparison(_speed(spark, root), table(spark, root, "fact_listings"))
+
+
+def layer_volumes(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each serving layer."""
+    return reports.layer_volumes(_speed(spark, root), table(spark, root, "fact_listings"))
+
+
+def facet_values(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct locations and conditions of the batch layer."""
+    return reports.facet_values(table(spark, root, "fact_listings"))
+
+
+def price_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest and highest batch price."""
+    return reports.price_bounds(table(spark, root, "fact_listings"))
+
+
+def ingest_count(spark: SparkSession, root: str) -> DataFrame:
+    """Speed rows in Downtown with a positive price."""
+    return reports.ingest_count(cleaning.speed_clean(table(spark, root, "listing_messages")),
+                                (F.col("location") == "Downtown") & (F.col("price") > 0))
+
+
+def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Speed rows per hour of arrival, newest first."""
+    return reports.hourly_counts(_speed(spark, root), ts="created_at")
+
+
+def newest_listings(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty newest batch listings."""
+    return reports.newest_listings(_batch(spark, root), 20)
+
+
+def speed_live_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most recent speed rows."""
+    return reports.speed_live_feed(_speed(spark, root), 20)
+
+
+# Valuation
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return table(spark, root, "valuation_requests")
+
+
+def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's validity and the form rules it fails."""
+    return valuation.validate_requests(_requests(spark, root)).select("request_id", "valid", "failed")
+
+
+def request_features(spark: SparkSession, root: str) -> DataFrame:
+    """Derived model inputs of each request."""
+    return valuation.request_features(_requests(spark, root)).select(
+        "request_id", "house_age", "total_rooms", "condition_score", "price_per_sqft")
+
+
+def heuristic_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """Rule-based price of every request."""
+    return valuation.heuristic_price(_requests(spark, root)).select(
+        "request_id", "rate", "adjustment", "age_factor", "predicted_price")
+
+
+def _priced(spark: SparkSession, root: str) -> DataFrame:
+    return valuation.heuristic_price(_requests(spark, root)).where(F.col("predicted_price").isNotNull())
+
+
+def valuation_band(spark: SparkSession, root: str) -> DataFrame:
+    """The fixed ±10% band and price per square foot of each rule-based valuation."""
+    return valuation.valuation_band(_priced(spark, root)).select(
+        "request_id", "predicted_price", "lower_bound", "upper_bound", "price_per_sqft")
+
+
+def valuation_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Five fixed shares of each rule-based valuation."""
+    return valuation.valuation_breakdown(_priced(spark, root))
+
+
+def valuation_history(spark: SparkSession, root: str) -> DataFrame:
+    """The last ten valuations logged by a rule-based run, oldest first."""
+    lake = _lake(spark, "valuations")
+    valuation_job(spark, _requests(spark, root), model_root=lake.models, log_path=lake.valuations)
+    return valuation.valuation_history(read_table(spark, lake.valuations, schemas.VALUATION_LOG))
