@@ -11,8 +11,15 @@ from estatelake.config import BUSINESS_KEY, LATEST_ORDER, LOG_POSITION
 
 
 def dedup_deliveries(df: DataFrame, keys: Iterable[str] = LOG_POSITION) -> DataFrame:
-    """Keep any one row per log position, removing redeliveries of the same message."""
-    return df.dropDuplicates(list(keys))
+    """Keep one row per log position, removing redeliveries of the same message.
+
+    Deliveries of a position differ only in when they were archived; the earliest (by the
+    remaining columns in order, NULL first) is kept, so a rerun keeps the same row.
+    """
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    first = df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_first"))
+    return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
 def latest_per_key(df: DataFrame, keys: Iterable[str] = BUSINESS_KEY,

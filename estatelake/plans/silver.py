@@ -17,8 +17,8 @@ from estatelake.sources.bronze import read_bronze_json, read_bronze_parquet
 from estatelake.sources.lake import APPEND, REPLACE, read_or_empty, write_run
 from estatelake.sources.warehouse import Warehouse, write_warehouse
 
-SILVER_COLUMNS = tuple(schemas.struct(schemas.SILVER).fieldNames())
-FACT_COLUMNS = tuple(schemas.struct(schemas.FACT).fieldNames())
+SILVER_COLUMNS = tuple(schemas.columns(schemas.SILVER))
+FACT_COLUMNS = tuple(schemas.columns(schemas.FACT))
 
 
 def silver_rows(bronze: DataFrame, marks: DataFrame | None = None) -> DataFrame:

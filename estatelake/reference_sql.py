@@ -1,0 +1,505 @@
+"""Reference SQL, in DuckDB's dialect, stating what queries return.
+
+Each constant is the result of the query of the same name, written as plain SQL over the
+tables registered as views under their names.  The tests run both and compare rows.  Queries
+whose result depends on run time, randomness or a fitted model have no entry.
+"""
+
+from __future__ import annotations
+
+
+def _label(x: str) -> str:
+    # Trim spaces, lower-case, upper-case the first letter of each space-separated word.
+    return (f"array_to_string(list_transform(string_split(lower(trim({x}, ' ')), ' '), "
+            f"lambda w: upper(w[1]) || w[2:]), ' ')")
+
+
+def _lenient_int(doc: str, field: str) -> str:
+    return f"TRY_CAST(trunc(TRY_CAST(json_extract_string({doc}, '$.{field}') AS DOUBLE)) AS INTEGER)"
+
+
+def _lenient_double(doc: str, field: str) -> str:
+    return f"TRY_CAST(json_extract_string({doc}, '$.{field}') AS DOUBLE)"
+
+
+_INT_TYPES = "('BIGINT', 'UBIGINT')"
+_NUM_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+# Bronze payload fields with lenient types; a payload that is not an object gives NULLs.
+_FLAT = f"""
+SELECT ingest_time_utc, topic, "partition", "offset", kafka_timestamp_ms,
+       {_lenient_int('p', 'id')} AS id, {_lenient_int('p', 'price')} AS price,
+       {_lenient_int('p', 'sqft')} AS sqft, {_lenient_int('p', 'bedrooms')} AS bedrooms,
+       {_lenient_double('p', 'bathrooms')} AS bathrooms, json_extract_string(p, '$.location') AS location,
+       {_lenient_int('p', 'year_built')} AS year_built, json_extract_string(p, '$.condition') AS condition
+FROM (SELECT *, CASE WHEN json_valid(payload_json) THEN
+                     CASE WHEN json_type(payload_json) = 'OBJECT' THEN payload_json END END AS p FROM bronze_records)
+"""
+
+# Message values decoded with the speed schema: a field whose JSON type does not fit is NULL.
+_DECODED = f"""
+SELECT topic, "partition", "offset",
+  CASE WHEN json_type(p, '$.id') IN {_INT_TYPES} THEN TRY_CAST(json_extract(p, '$.id') AS INTEGER) END AS id,
+  CASE WHEN json_type(p, '$.price') IN {_NUM_TYPES} THEN TRY_CAST(json_extract(p, '$.price') AS DOUBLE) END AS price,
+  CASE WHEN json_type(p, '$.sqft') IN {_INT_TYPES} THEN TRY_CAST(json_extract(p, '$.sqft') AS INTEGER) END AS sqft,
+  CASE WHEN json_type(p, '$.bedrooms') IN {_INT_TYPES}
+       THEN TRY_CAST(json_extract(p, '$.bedrooms') AS INTEGER) END AS bedrooms,
+  CASE WHEN json_type(p, '$.bathrooms') IN {_NUM_TYPES}
+       THEN TRY_CAST(json_extract(p, '$.bathrooms') AS DOUBLE) END AS bathrooms,
+  json_extract_string(p, '$.location') AS location,
+  CASE WHEN json_type(p, '$.year_built') IN {_INT_TYPES}
+       THEN TRY_CAST(json_extract(p, '$.year_built') AS INTEGER) END AS year_built,
+  json_extract_string(p, '$.condition') AS condition,
+  "timestamp"
+FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN
+                     CASE WHEN json_type(decode(value)) = 'OBJECT' THEN decode(value) END END AS p FROM listing_messages)
+"""
+
+_SPEED = f"""
+SELECT id, coalesce(price, 0.0) AS price, coalesce(sqft, 0) AS sqft, bedrooms, bathrooms,
+       {_label("coalesce(location, 'Unknown')")} AS location, year_built,
+       {_label("coalesce(condition, 'Good')")} AS condition, "timestamp" AS created_at
+FROM ({_DECODED})
+"""
+
+_CLEAN = f"""
+SELECT ingest_time_utc, topic, "partition", "offset", id, price, coalesce(sqft, 0) AS sqft,
+       coalesce(bedrooms, 0) AS bedrooms, coalesce(bathrooms, 0.0) AS bathrooms, location, year_built,
+       coalesce(condition, 'Unknown') AS condition
+FROM (SELECT * REPLACE ({_label('location')} AS location, {_label('condition')} AS condition) FROM ({_FLAT}))
+WHERE price IS NOT NULL AND location IS NOT NULL AND year_built IS NOT NULL
+"""
+
+_DEDUP_CLEAN = f"""
+SELECT * FROM ({_CLEAN})
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset"
+    ORDER BY ingest_time_utc NULLS FIRST, id NULLS FIRST, price NULLS FIRST, sqft NULLS FIRST,
+             bedrooms NULLS FIRST, bathrooms NULLS FIRST, location NULLS FIRST, year_built NULLS FIRST,
+             condition NULLS FIRST) = 1
+"""
+
+_LATEST = f"""
+SELECT * FROM ({_DEDUP_CLEAN})
+QUALIFY row_number() OVER (PARTITION BY id, price, sqft, location, year_built
+    ORDER BY "offset" DESC, "partition" DESC, topic DESC) = 1
+"""
+
+_CANONICAL = """
+CASE WHEN {n} IS NULL THEN NULL
+     WHEN regexp_full_match({n}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?')
+          AND try_strptime(substr({n}, 1, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+     THEN substr({n}, 1, 19) || '.' || rpad(regexp_extract({n}, '\\.(\\d{{1,6}})$', 1), 6, '0')
+     ELSE {n} || '.000000' END
+"""
+
+
+def _canonical(x: str) -> str:
+    n = f"regexp_replace(replace({x}, 'T', ' '), '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$', '')"
+    return _CANONICAL.format(n=n)
+
+
+def _features(alias: str = "") -> str:
+    a = f"{alias}." if alias else ""
+    return (f"CAST({a}price AS DOUBLE) / ({a}sqft + 0.1) AS price_per_sqft, 2026 - {a}year_built AS house_age, "
+            f"CAST({a}bedrooms + {a}bathrooms AS DOUBLE) AS total_rooms, "
+            f"CASE {a}condition WHEN 'Excellent' THEN 3 WHEN 'Good' THEN 2 WHEN 'Fair' THEN 1 ELSE 0 END "
+            f"AS condition_score")
+
+
+_SILVER = f"SELECT *, {_features()} FROM fact_listings"
+
+_SILVER_ROWS = """
+SELECT topic, "partition", "offset", {canonical} AS created_at, id, price, sqft, bedrooms, bathrooms, location,
+       year_built, condition, {features}
+FROM ({latest}) l
+{marks}
+"""
+
+_MARKS_FILTER = """
+LEFT JOIN (SELECT topic AS m_topic, "partition" AS m_partition, max("offset") AS mark FROM fact_listings
+           GROUP BY 1, 2) m ON l.topic = m.m_topic AND l."partition" = m.m_partition
+WHERE m.mark IS NULL OR l."offset" > m.mark
+"""
+
+_BATCH = """
+SELECT CAST(price AS DOUBLE) AS price, sqft, bedrooms, bathrooms, year_built, location, condition,
+       try_strptime(created_at, '%Y-%m-%d %H:%M:%S.%f') AS created_at
+FROM fact_listings
+"""
+
+_REQ = f"""
+SELECT *, {_label('location')} AS nloc, {_label('condition')} AS ncond FROM valuation_requests
+"""
+
+_HEURISTIC = f"""
+SELECT *, sqft * rate * adjustment * age_factor + 5000 * bedrooms + 3000 * bathrooms AS predicted_price
+FROM (
+  SELECT *,
+    CAST(CASE nloc WHEN 'Waterfront' THEN 500 WHEN 'City Center' THEN 450 WHEN 'Downtown' THEN 400
+         WHEN 'Mountain' THEN 300 WHEN 'Suburb' THEN 250 WHEN 'Countryside' THEN 180 WHEN 'Rural' THEN 150
+         ELSE 250 END AS DOUBLE) AS rate,
+    CAST(CASE ncond WHEN 'Excellent' THEN 1.3 WHEN 'Good' THEN 1.1 WHEN 'Fair' THEN 0.9 WHEN 'Poor' THEN 0.7
+         ELSE 1.0 END AS DOUBLE) AS adjustment,
+    CASE WHEN year_built IS NOT NULL THEN greatest(0.5, 1 - (2026 - year_built) / 200.0) END AS age_factor
+  FROM ({_REQ}))
+"""
+
+_VALIDATED = f"""
+SELECT *, failed = '' AS valid FROM (
+  SELECT *, concat_ws(',',
+    CASE WHEN coalesce(sqft BETWEEN 100 AND 10000, false) THEN NULL ELSE 'sqft' END,
+    CASE WHEN coalesce(bedrooms BETWEEN 0 AND 10, false) THEN NULL ELSE 'bedrooms' END,
+    CASE WHEN coalesce(bathrooms BETWEEN 0 AND 10, false) THEN NULL ELSE 'bathrooms' END,
+    CASE WHEN coalesce(year_built BETWEEN 1800 AND 2026, false) THEN NULL ELSE 'year_built' END,
+    CASE WHEN coalesce(nloc IN ('Downtown', 'Suburb', 'Rural', 'Waterfront', 'Mountain', 'City Center',
+                                'Countryside'), false) THEN NULL ELSE 'location' END,
+    CASE WHEN coalesce(ncond IN ('Excellent', 'Good', 'Fair', 'Poor'), false) THEN NULL ELSE 'condition' END
+  ) AS failed FROM ({_HEURISTIC}))
+"""
+
+_MEDIAN = "CAST(quantile_disc(price, 0.5) AS INTEGER)"
+
+_RECENT_ORDER = ("as_of_utc DESC NULLS LAST, id ASC NULLS LAST, created_at ASC NULLS LAST, "
+                 "actual_price ASC NULLS LAST, predicted_price ASC NULLS LAST, model_path ASC NULLS LAST, "
+                 "run_id ASC NULLS LAST")
+
+_BOTH = "actual_price IS NOT NULL AND predicted_price IS NOT NULL"
+
+RESIDUALS_SQL = """
+SELECT id, run_id, actual_price, predicted_price, predicted_price - actual_price AS error,
+       predicted_price - actual_price > 0 AS over_predicted
+FROM price_predictions
+"""
+
+ERROR_SUMMARY_SQL = f"""
+SELECT count(*) FILTER (WHERE {_BOTH}) AS scored_rows,
+       avg(abs(predicted_price - actual_price)) AS mae,
+       100 * avg(abs(predicted_price - actual_price) / actual_price) FILTER (WHERE actual_price <> 0) AS mape,
+       count(*) FILTER (WHERE {_BOTH} AND actual_price = 0) AS zero_actuals
+FROM price_predictions
+"""
+
+ERROR_HISTOGRAM_SQL = f"""
+WITH e AS (SELECT predicted_price - actual_price AS err FROM price_predictions WHERE {_BOTH}),
+r AS (SELECT min(err) AS lo, max(err) AS hi FROM e),
+c AS (SELECT m * pow(10, k) AS step FROM (SELECT unnest([1.0, 2.0, 5.0]) AS m), (SELECT unnest(range(-12, 20)) AS k)),
+s AS (SELECT CASE WHEN hi = lo THEN 1.0
+                  ELSE (SELECT min(step) FROM c WHERE floor(r.hi / step) - floor(r.lo / step) + 1 <= 25) END AS step
+      FROM r)
+SELECT floor(err / step) * step AS bin_start, (floor(err / step) + 1) * step AS bin_end, step, count(*) AS "rows"
+FROM e, s GROUP BY 1, 2, 3
+"""
+
+PARITY_EXTENT_SQL = """
+SELECT least(min(actual_price), min(predicted_price)) AS lo, greatest(max(actual_price), max(predicted_price)) AS hi
+FROM price_predictions
+"""
+
+ERROR_BY_RUN_SQL = """
+SELECT run_id, count(*) AS total, avg(abs(actual_price - predicted_price)) AS mae
+FROM price_predictions GROUP BY run_id ORDER BY run_id DESC LIMIT 10
+"""
+
+RECENT_PREDICTION_ERRORS_SQL = f"""
+WITH r AS (SELECT * FROM price_predictions ORDER BY {_RECENT_ORDER} LIMIT 500)
+SELECT count(*) FILTER (WHERE {_BOTH}) AS scored_rows, avg(abs(predicted_price - actual_price)) AS mae,
+       100 * avg(abs(predicted_price - actual_price) / actual_price) FILTER (WHERE actual_price <> 0) AS mape
+FROM r
+"""
+
+MODEL_ACCURACY_BY_RUN_SQL = f"""
+SELECT run_id, count(*) FILTER (WHERE {_BOTH}) AS scored_rows,
+       sqrt(avg(power(predicted_price - actual_price, 2))) AS rmse,
+       CASE WHEN var_pop(actual_price) FILTER (WHERE {_BOTH}) > 0
+            THEN 1 - sum(power(predicted_price - actual_price, 2))
+                     / (var_pop(actual_price) FILTER (WHERE {_BOTH}) * count(*) FILTER (WHERE {_BOTH})) END AS r2
+FROM price_predictions GROUP BY run_id
+"""
+
+RECENT_PREDICTIONS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY {_RECENT_ORDER}) AS INTEGER) AS position, id, actual_price,
+         predicted_price, run_id, as_of_utc FROM price_predictions)
+WHERE position <= 500
+"""
+
+LATEST_METRICS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY as_of_utc DESC NULLS LAST, run_id DESC NULLS LAST) AS INTEGER) AS position,
+         run_id, rmse, r2, as_of_utc FROM model_runs)
+WHERE position <= 10
+"""
+
+LOAD_LISTING_DUMPS_SQL = f"""
+WITH recs AS (
+  SELECT dump_id, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS position, unnest(arr) AS e
+  FROM (SELECT dump_id, CAST(body AS JSON[]) AS arr FROM listing_dumps
+        WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END))
+SELECT dump_id, position, {_lenient_int('e', 'id')} AS id, {_lenient_int('e', 'price')} AS price,
+       {_lenient_int('e', 'sqft')} AS sqft, {_lenient_int('e', 'bedrooms')} AS bedrooms,
+       {_lenient_double('e', 'bathrooms')} AS bathrooms,
+       CASE WHEN json_type(e, '$.location') = 'VARCHAR' THEN json_extract_string(e, '$.location') END AS location,
+       {_lenient_int('e', 'year_built')} AS year_built,
+       CASE WHEN json_type(e, '$.condition') = 'VARCHAR' THEN json_extract_string(e, '$.condition') END AS condition
+FROM recs
+"""
+
+DECODE_MESSAGES_SQL = f"SELECT * EXCLUDE (\"timestamp\") FROM ({_DECODED})"
+
+SPEED_CLEAN_SQL = f"SELECT * EXCLUDE (created_at) FROM ({_SPEED})"
+
+FLATTEN_BRONZE_SQL = _FLAT
+
+CANONICAL_CREATED_AT_SQL = f"""
+SELECT ingest_time_utc, {_canonical('ingest_time_utc')} AS created_at
+FROM (SELECT DISTINCT ingest_time_utc FROM bronze_records)
+"""
+
+CLEAN_LISTINGS_SQL = _CLEAN
+
+DEDUP_DELIVERIES_SQL = """
+SELECT * FROM bronze_records
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset"
+    ORDER BY ingest_time_utc NULLS FIRST, kafka_timestamp_ms NULLS FIRST, payload_json NULLS FIRST,
+             dt NULLS FIRST, hour NULLS FIRST) = 1
+"""
+
+LATEST_PER_KEY_SQL = f"SELECT * EXCLUDE (ingest_time_utc) FROM ({_LATEST})"
+
+HIGH_WATER_MARKS_SQL = """
+SELECT topic, "partition", max("offset") AS max_offset FROM fact_listings GROUP BY topic, "partition"
+"""
+
+NEW_SINCE_MARKS_SQL = """
+SELECT b.* FROM bronze_records b
+LEFT JOIN (SELECT topic, "partition", max("offset") AS mark FROM fact_listings GROUP BY 1, 2) m
+  ON b.topic = m.topic AND b."partition" = m."partition"
+WHERE m.mark IS NULL OR b."offset" > m.mark
+"""
+
+SILVER_FEATURES_SQL = f"""
+SELECT created_at, id, price, sqft, bedrooms, bathrooms, location, year_built, condition, {_features()}
+FROM fact_listings
+"""
+
+CURRENT_LISTINGS_SQL = """
+SELECT * FROM fact_listings
+QUALIFY row_number() OVER (PARTITION BY id, price, sqft, location, year_built
+    ORDER BY "offset" DESC, "partition" DESC, topic DESC) = 1
+"""
+
+RUN_SILVER_SQL = _SILVER_ROWS.format(canonical=_canonical("l.ingest_time_utc"), features=_features("l"),
+                                     latest=_LATEST, marks=_MARKS_FILTER)
+
+SILVER_BACKFILL_SQL = _SILVER_ROWS.format(canonical=_canonical("l.ingest_time_utc"), features=_features("l"),
+                                          latest=_LATEST, marks="")
+
+LOCATION_STATS_SQL = f"""
+SELECT location, count(*) AS total_houses, avg(price) AS avg_price, stddev_samp(price) AS std_price,
+       {_MEDIAN} AS median_price, min(price) AS min_price, max(price) AS max_price, avg(sqft) AS avg_sqft,
+       avg(bedrooms) AS avg_bedrooms, avg(bathrooms) AS avg_bathrooms, avg(price_per_sqft) AS avg_price_per_sqft,
+       avg(house_age) AS avg_house_age, CAST(now() AS TIMESTAMP) AS as_of_utc
+FROM ({_SILVER}) GROUP BY location
+"""
+
+CONDITION_STATS_SQL = f"""
+SELECT condition, count(*) AS total_houses, avg(price) AS avg_price, {_MEDIAN} AS median_price,
+       avg(price_per_sqft) AS avg_price_per_sqft, avg(house_age) AS avg_house_age, avg(sqft) AS avg_sqft,
+       avg(condition_score) AS avg_condition_score, CAST(now() AS TIMESTAMP) AS as_of_utc
+FROM ({_SILVER}) GROUP BY condition
+"""
+
+BEDROOM_ANALYSIS_SQL = f"""
+SELECT bedrooms, count(*) AS total_houses, avg(price) AS avg_price, {_MEDIAN} AS median_price,
+       min(price) AS min_price, max(price) AS max_price, avg(sqft) AS avg_sqft,
+       avg(price_per_sqft) AS avg_price_per_sqft, avg(total_rooms) AS avg_total_rooms,
+       CAST(now() AS TIMESTAMP) AS as_of_utc
+FROM ({_SILVER}) WHERE bedrooms > 0 GROUP BY bedrooms ORDER BY bedrooms
+"""
+
+YEAR_BUILT_TRENDS_SQL = f"""
+SELECT CAST(floor(year_built / 10) * 10 AS INTEGER) AS decade, count(*) AS total_houses, avg(price) AS avg_price,
+       avg(price_per_sqft) AS avg_price_per_sqft, avg(sqft) AS avg_sqft, avg(house_age) AS avg_age,
+       {_MEDIAN} AS median_price, CAST(now() AS TIMESTAMP) AS as_of_utc
+FROM ({_SILVER}) GROUP BY 1 ORDER BY 1
+"""
+
+RUN_GOLD_SQL = f"""
+WITH s AS ({_SILVER})
+SELECT 'location_stats' AS mart, location AS group_value, count(*) AS total_houses, avg(price) AS avg_price,
+       {_MEDIAN} AS median_price, avg(sqft) AS avg_sqft, avg(price_per_sqft) AS avg_price_per_sqft
+FROM s GROUP BY location
+UNION ALL
+SELECT 'condition_stats', condition, count(*), avg(price), {_MEDIAN}, avg(sqft), avg(price_per_sqft)
+FROM s GROUP BY condition
+UNION ALL
+SELECT 'bedroom_analysis', CAST(bedrooms AS VARCHAR), count(*), avg(price), {_MEDIAN}, avg(sqft), avg(price_per_sqft)
+FROM s WHERE bedrooms > 0 GROUP BY bedrooms
+UNION ALL
+SELECT 'year_built_trends', CAST(CAST(floor(year_built / 10) * 10 AS INTEGER) AS VARCHAR), count(*), avg(price),
+       {_MEDIAN}, avg(sqft), avg(price_per_sqft)
+FROM s GROUP BY CAST(floor(year_built / 10) * 10 AS INTEGER)
+"""
+
+
+def _rank_sql(group: str) -> str:
+    return f"""
+SELECT {group}, count(*) AS total_houses, avg(price) AS avg_price,
+       CAST(row_number() OVER (ORDER BY avg(price) DESC NULLS LAST, {group} ASC NULLS LAST) AS INTEGER) AS price_rank
+FROM fact_listings GROUP BY {group}
+"""
+
+
+LOCATION_RANK_SQL = _rank_sql("location")
+CONDITION_RANK_SQL = _rank_sql("condition")
+
+LOCATION_SHARE_SQL = """
+SELECT location, count(*) AS total_houses, count(*) / sum(count(*)) OVER () AS share
+FROM fact_listings GROUP BY location
+"""
+
+MODEL_FRAME_SQL = f"""
+SELECT CAST(price AS DOUBLE) AS label, coalesce(CAST(sqft AS DOUBLE), 0.0) AS sqft,
+       coalesce(CAST(bedrooms AS DOUBLE), 0.0) AS bedrooms, coalesce(CAST(bathrooms AS DOUBLE), 0.0) AS bathrooms,
+       CAST(year_built AS DOUBLE) AS year_built,
+       coalesce(CAST(price AS DOUBLE) / (sqft + 0.1), 0.0) AS price_per_sqft,
+       coalesce(CAST(2026 - year_built AS DOUBLE), 0.0) AS house_age,
+       coalesce(CAST(bedrooms + bathrooms AS DOUBLE), 0.0) AS total_rooms,
+       CAST(CASE condition WHEN 'Excellent' THEN 3 WHEN 'Good' THEN 2 WHEN 'Fair' THEN 1 ELSE 0 END AS DOUBLE)
+         AS condition_score,
+       location, coalesce(condition, 'Unknown') AS condition
+FROM fact_listings WHERE price IS NOT NULL AND location IS NOT NULL AND year_built IS NOT NULL
+"""
+
+CATEGORY_INDEX_SQL = f"""
+WITH f AS ({MODEL_FRAME_SQL}),
+c AS (SELECT 'location' AS column_name, location AS value, count(*) AS frequency FROM f GROUP BY location
+      UNION ALL SELECT 'condition', condition, count(*) FROM f GROUP BY condition)
+SELECT column_name, value, frequency,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, value) - 1 AS INTEGER) AS idx FROM c
+UNION ALL
+SELECT column_name, NULL, 0, CAST(count(*) AS INTEGER) FROM c GROUP BY column_name
+"""
+
+SERVE_LAYER_SQL = _BATCH
+
+FILTER_LISTINGS_SQL = f"""
+SELECT * FROM ({_BATCH})
+WHERE location IN ('Downtown', 'Waterfront') AND condition IN ('Good', 'Excellent') AND price BETWEEN 150000 AND 600000
+"""
+
+FILTERED_MARKET_REPORT_SQL = f"""
+SELECT format('{{:,.0f}}', CAST(count(*) AS DOUBLE)) AS listings,
+       '$' || format('{{:,.0f}}', coalesce(avg(price), 0)) AS avg_price,
+       '$' || format('{{:,.1f}}', coalesce(sum(price), 0) / 1000000) || 'M' AS total_value,
+       format('{{:,.0f}}', coalesce(avg(sqft), 0)) AS avg_sqft
+FROM ({_BATCH}) WHERE location IN ('Downtown', 'Waterfront') AND price BETWEEN 200000 AND 800000
+"""
+
+MARKET_KPIS_SQL = """
+SELECT count(*) AS listings, coalesce(avg(price), 0) AS avg_price, coalesce(avg(sqft), 0) AS avg_sqft,
+       coalesce(sum(CAST(price AS DOUBLE)), 0) AS total_value,
+       coalesce(sum(CAST(price AS DOUBLE)) / 1000000, 0) AS total_value_millions
+FROM fact_listings
+"""
+
+LAYER_SUMMARY_SQL = """
+SELECT count(*) AS listings, count(DISTINCT location) AS distinct_locations, avg(price) AS avg_price FROM fact_listings
+"""
+
+LAYER_COMPARISON_SQL = f"""
+SELECT 'speed' AS layer, count(*) AS listings, count(DISTINCT location) AS distinct_locations,
+       avg(price) AS avg_price FROM ({_SPEED})
+UNION ALL
+SELECT 'batch', count(*), count(DISTINCT location), avg(price) FROM fact_listings
+"""
+
+LAYER_VOLUMES_SQL = """
+SELECT 'speed' AS layer, count(*) AS row_count FROM listing_messages
+UNION ALL SELECT 'batch', count(*) FROM fact_listings
+"""
+
+FACET_VALUES_SQL = """
+SELECT facet, value, CAST(row_number() OVER (PARTITION BY facet ORDER BY value) AS INTEGER) AS position FROM (
+  SELECT DISTINCT 'location' AS facet, location AS value FROM fact_listings WHERE location IS NOT NULL
+  UNION SELECT DISTINCT 'condition', condition FROM fact_listings WHERE condition IS NOT NULL)
+"""
+
+PRICE_BOUNDS_SQL = """
+SELECT CASE WHEN count(price) > 0 THEN CAST(trunc(min(price)) AS BIGINT) ELSE 0 END AS min_price,
+       CASE WHEN count(price) > 0 THEN CAST(trunc(max(price)) AS BIGINT) ELSE 1000000 END AS max_price
+FROM fact_listings
+"""
+
+INGEST_COUNT_SQL = f"""
+SELECT count(*) AS matching FROM ({_SPEED}) WHERE location = 'Downtown' AND price > 0
+"""
+
+HOURLY_COUNTS_SQL = """
+SELECT date_trunc('hour', "timestamp") AS hour, count(*) AS listings FROM listing_messages GROUP BY 1 ORDER BY 1 DESC
+"""
+
+NEWEST_LISTINGS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY created_at DESC NULLS LAST, price NULLS LAST, sqft NULLS LAST,
+           bedrooms NULLS LAST, bathrooms NULLS LAST, year_built NULLS LAST, location NULLS LAST,
+           condition NULLS LAST) AS INTEGER) AS position,
+         created_at, price, sqft, bedrooms, bathrooms, year_built, location, condition FROM ({_BATCH}))
+WHERE position <= 20
+"""
+
+SPEED_LIVE_FEED_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY created_at DESC NULLS LAST, location NULLS LAST, price NULLS LAST,
+           sqft NULLS LAST, bedrooms NULLS LAST, condition NULLS LAST) AS INTEGER) AS position,
+         created_at, location, price, sqft, bedrooms, condition FROM ({_SPEED}))
+WHERE position <= 20
+"""
+
+VALIDATE_REQUESTS_SQL = f"SELECT request_id, valid, failed FROM ({_VALIDATED})"
+
+REQUEST_FEATURES_SQL = f"""
+SELECT request_id, CAST(2026 - year_built AS DOUBLE) AS house_age, CAST(bedrooms + bathrooms AS DOUBLE) AS total_rooms,
+       CAST(CASE ncond WHEN 'Excellent' THEN 3 WHEN 'Good' THEN 2 WHEN 'Fair' THEN 1 ELSE 0 END AS DOUBLE)
+         AS condition_score,
+       CASE WHEN price IS NULL THEN 0.0 ELSE CAST(price AS DOUBLE) / greatest(sqft, 1) END AS price_per_sqft
+FROM ({_REQ})
+"""
+
+HEURISTIC_VALUATION_SQL = f"SELECT request_id, rate, adjustment, age_factor, predicted_price FROM ({_HEURISTIC})"
+
+VALUATION_BAND_SQL = f"""
+SELECT request_id, predicted_price, 0.9 * predicted_price AS lower_bound, 1.1 * predicted_price AS upper_bound,
+       CASE WHEN sqft <> 0 THEN predicted_price / sqft END AS price_per_sqft
+FROM ({_HEURISTIC}) WHERE predicted_price IS NOT NULL
+"""
+
+VALUATION_BREAKDOWN_SQL = f"""
+SELECT request_id, factor, impact, share, share * predicted_price AS amount
+FROM ({_HEURISTIC}) h,
+     (VALUES ('Base (Location)', 'High', 0.40), ('Sqft Factor', 'High', 0.30), ('Condition Adj.', 'Medium', 0.15),
+             ('Age Factor', 'Medium', 0.10), ('Room Premium', 'Low', 0.05)) AS f(factor, impact, share)
+WHERE predicted_price IS NOT NULL
+"""
+
+VALUE_REQUESTS_FALLBACK_SQL = f"""
+SELECT request_id, predicted_price, 0.9 * predicted_price AS lower_bound, 1.1 * predicted_price AS upper_bound,
+       predicted_price / sqft AS price_per_sqft, 'heuristic' AS model_used
+FROM ({_VALIDATED}) WHERE valid
+"""
+
+VALUATION_HISTORY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY requested_at, request_id) AS INTEGER) AS position, request_id, requested_at,
+       sqft, bedrooms, bathrooms, location, predicted_price
+FROM (SELECT * FROM ({_VALIDATED}) WHERE valid ORDER BY requested_at DESC, request_id DESC LIMIT 10)
+"""
+
+BRONZE_MANIFEST_SQL = """
+SELECT dt, hour, topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset, count(*) AS record_count
+FROM bronze_records GROUP BY dt, hour, topic, "partition"
+"""
+
+ORACLE_SQL = {
+    name[:-4].lower(): value for name, value in dict(globals()).items()
+    if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str)
+}

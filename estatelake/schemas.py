@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 # A message as Spark's Kafka source delivers it.
 MESSAGE = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
@@ -74,6 +72,6 @@ VALUATION_LOG = (
 LISTING_DUMP = "dump_id BIGINT, file_name STRING, body STRING"
 
 
-def struct(ddl: str) -> StructType:
-    """Parse a DDL string into a StructType."""
-    return StructType.fromDDL(ddl)
+def columns(ddl: str) -> tuple[str, ...]:
+    """Column names of a flat DDL string, in order."""
+    return tuple(part.strip().split()[0] for part in ddl.split(","))

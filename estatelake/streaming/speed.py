@@ -62,5 +62,5 @@ def run_speed_layer(messages: DataFrame, target: str, checkpoint: str, trigger:
 
 def read_speed_table(spark: SparkSession, target: str) -> DataFrame:
     """The speed table's rows, without the batch folders' ``batch_id``."""
-    cols = schemas.struct(schemas.SPEED).fieldNames()
+    cols = schemas.columns(schemas.SPEED)
     return spark.read.schema(f"{schemas.SPEED}, batch_id BIGINT").parquet(target).select(*cols)
