@@ -105,4 +105,5 @@ def compare(name, df, con, sql, max_report=5):
 
 
 def data_dir(sf: str) -> str:
+    """The folder of one scale of the test tables, below TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
