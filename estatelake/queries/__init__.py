@@ -27,6 +27,7 @@ from estatelake.queries.ingest import (
     run_speed_layer,
     bronze_to_ndjson,
     bronze_manifest,
+    archive_completeness,
     flatten_bronze,
     canonical_created_at,
 )
@@ -87,6 +88,7 @@ from estatelake.queries.valuation import (
 
 __all__ = [
     "archive_bronze",
+    "archive_completeness",
     "bedroom_analysis",
     "bronze_manifest",
     "bronze_to_ndjson",

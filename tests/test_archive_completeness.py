@@ -1,0 +1,43 @@
+"""Archive completeness on small hand-built archives, checked against a brute-force count."""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+from estatelake import schemas
+from estatelake.operators.marks import archive_completeness
+
+
+def _brute_force(rows):
+    by_partition = defaultdict(list)
+    for topic, partition, offset in rows:
+        by_partition[(topic, partition)].append(offset)
+    out = {}
+    for key, offsets in by_partition.items():
+        known = {o for o in offsets if o is not None}
+        first, last = (min(known), max(known)) if known else (None, None)
+        missing = (last - first + 1 - len(known)) if known else 0
+        out[key] = (first, last, len(known), len(offsets), len(offsets) - len(known), missing)
+    return out
+
+
+def test_matches_brute_force_with_holes_repeats_and_nulls(spark):
+    rows = [("listings", 0, o) for o in (0, 1, 2, 2, 2, 5, 9)]  # holes 3, 4, 6, 7, 8; offset 2 thrice
+    rows += [("listings", 1, 7), ("listings", 1, 7)]               # one position, delivered twice
+    rows += [("listings", 2, None), ("listings", 2, None)]         # no offset at all
+    rows += [("listings", 3, None), ("listings", 3, 4)]            # a NULL beside a real offset
+    rows += [(None, 0, 1), (None, 0, 3)]                           # no topic
+    rows += [("hot", 0, o % 50) for o in range(600)]               # one partition holding most rows
+    bronze = spark.createDataFrame(
+        [("2024-01-01T00:00:00+00:00", t, p, o, 0, "{}", None, 0) for t, p, o in rows], schemas.BRONZE)
+    got = {(r.topic, r.partition): (r.first_offset, r.last_offset, r.archived_offsets, r.deliveries,
+                                    r.redeliveries, r.missing_offsets)
+           for r in archive_completeness(bronze).collect()}
+    assert got == _brute_force(rows)
+    assert got[("hot", 0)] == (0, 49, 50, 600, 550, 0)
+    assert got[("listings", 0)] == (0, 9, 5, 7, 2, 5)
+
+
+def test_empty_archive_gives_no_rows(spark):
+    empty = spark.createDataFrame([], schemas.BRONZE)
+    assert archive_completeness(empty).count() == 0
