@@ -35,6 +35,7 @@ from estatelake.queries.silver import (
     clean_listings,
     dedup_deliveries,
     latest_per_key,
+    price_history,
     high_water_marks,
     new_since_marks,
     silver_features,
@@ -128,6 +129,7 @@ __all__ = [
     "newest_listings",
     "parity_extent",
     "price_bounds",
+    "price_history",
     "publish_listing_dumps",
     "recent_prediction_errors",
     "recent_predictions",

@@ -65,6 +65,18 @@ QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset"
 
 LATEST_PER_KEY_SQL = f"SELECT * EXCLUDE (ingest_time_utc) FROM ({_LATEST})"
 
+# Per listing id over cleaned, deduplicated deliveries: how its price moved in log order.
+PRICE_HISTORY_SQL = f"""
+SELECT id, count(*) AS deliveries, count(DISTINCT price) AS prices,
+       min(struct_pack(o := "offset", p := "partition", t := topic, price := price)).price AS first_price,
+       max(struct_pack(o := "offset", p := "partition", t := topic, price := price)).price AS latest_price,
+       min(price) AS min_price, max(price) AS max_price,
+       CAST(max(struct_pack(o := "offset", p := "partition", t := topic, price := price)).price AS BIGINT)
+         - min(struct_pack(o := "offset", p := "partition", t := topic, price := price)).price AS price_change
+FROM ({_DEDUP_CLEAN})
+GROUP BY id
+"""
+
 HIGH_WATER_MARKS_SQL = """
 SELECT topic, "partition", max("offset") AS max_offset FROM fact_listings GROUP BY topic, "partition"
 """
@@ -113,6 +125,12 @@ def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
     return dedup.latest_per_key(cleaned).drop("ingest_time_utc")
 
 
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per listing id, its deliveries, distinct prices, first and latest price and the change between them."""
+    cleaned = dedup.dedup_deliveries(cleaning.clean_listings(table(spark, root, "bronze_records")))
+    return dedup.price_history(cleaned)
+
+
 def high_water_marks(spark: SparkSession, root: str) -> DataFrame:
     """Highest stored fact offset per topic and partition."""
     return marks.high_water_marks(table(spark, root, "fact_listings"))
