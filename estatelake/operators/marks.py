@@ -28,25 +28,3 @@ def after_high_water(df: DataFrame, marks: DataFrame, keys: Iterable[str] = PART
     kept = joined.where(F.col("_mark").isNull() | (F.col(order) > F.col("_mark")))
     return kept.select(*df.columns)
 
-
-def archive_completeness(bronze: DataFrame, keys: Iterable[str] = PARTITION_KEYS, order: str = "offset") -> DataFrame:
-    """Per topic partition: the archived offset span, distinct positions, redeliveries and holes.
-
-    ``archived_offsets`` counts distinct non-NULL offsets, ``deliveries`` every archived row,
-    ``redeliveries`` the rows beyond one per archived offset (NULL offsets included) and
-    ``missing_offsets`` the offsets between the first and the last that were never archived.
-
-    The first aggregation groups by log position, so a topic partition that holds most of the
-    archive still spreads over many tasks by offset; both levels combine map-side, so the second
-    shuffle carries at most one row per partition and task.
-    """
-    keys = list(keys)
-    positions = bronze.groupBy(*keys, order).agg(F.count(F.lit(1)).alias("_rows"))
-    per_partition = positions.groupBy(*keys).agg(
-        F.min(order).alias("first_offset"), F.max(order).alias("last_offset"),
-        F.count(order).alias("archived_offsets"), F.sum("_rows").alias("deliveries"))
-    return per_partition.select(
-        *keys, "first_offset", "last_offset", "archived_offsets", "deliveries",
-        (F.col("deliveries") - F.col("archived_offsets")).alias("redeliveries"),
-        F.coalesce(F.col("last_offset") - F.col("first_offset") + 1 - F.col("archived_offsets"),
-                   F.lit(0)).alias("missing_offsets"))

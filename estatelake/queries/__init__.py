@@ -28,6 +28,7 @@ from estatelake.queries.ingest import (
     bronze_to_ndjson,
     bronze_manifest,
     archive_completeness,
+    ingest_delay,
     flatten_bronze,
     canonical_created_at,
 )
@@ -112,6 +113,7 @@ __all__ = [
     "heuristic_valuation",
     "high_water_marks",
     "hourly_counts",
+    "ingest_delay",
     "ingest_count",
     "latest_metrics",
     "latest_per_key",
