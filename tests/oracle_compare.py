@@ -83,7 +83,7 @@ def duck_rows(con, sql, cols):
     pdf = con.execute(sql).df()
     missing = [c for c in cols if c not in pdf.columns]
     if missing:
-        raise AssertionError(f"reference SQL lacks columns {missing}")
+        raise AssertionError(f"the SQL lacks columns {missing}")
     return [tuple(_norm(v) for v in r) for r in pdf[cols].itertuples(index=False, name=None)]
 
 
@@ -94,7 +94,7 @@ def compare(name, df, con, sql, max_report=5):
     want = duck_rows(con, sql, cols)
     problems = []
     if len(got) != len(want):
-        problems.append(f"{name}: {len(got)} rows, reference has {len(want)}")
+        problems.append(f"{name}: {len(got)} rows, the SQL gives {len(want)}")
     got_s, want_s = sorted(got, key=_key), sorted(want, key=_key)
     for g, w in zip(got_s, want_s):
         if not all(_close(a, b) for a, b in zip(g, w)):
