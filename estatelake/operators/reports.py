@@ -5,7 +5,7 @@ Reports stay lazy DataFrames; each returns a small result and never collects a b
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,11 +172,34 @@ def speed_live_feed(speed: DataFrame, n: int = 20) -> DataFrame:
     return top_n(speed, order, n, ["created_at", "location", "price", "sqft", "bedrooms", "condition"])
 
 
+Renderer = Callable[[Column], Column]
+
+
+def format_report(df: DataFrame, formats: Mapping[str, Renderer | tuple[str, Renderer]]) -> DataFrame:
+    """Render report columns as display text, relabelling those given a label.
+
+    ``formats`` maps a column to a renderer such as :func:`format_money`, or to ``(label,
+    renderer)``.  Columns it does not name pass through unchanged, in their order.
+    """
+    unknown = set(formats) - set(df.columns)
+    if unknown:
+        raise ValueError(f"no such columns to format: {sorted(unknown)}")
+    out = []
+    for name in df.columns:
+        spec = formats.get(name)
+        if spec is None:
+            out.append(df[name])
+            continue
+        label, render = spec if isinstance(spec, tuple) else (name, spec)
+        out.append(render(df[name]).alias(label))
+    return df.select(*out)
+
+
 def filtered_market_report(df: DataFrame) -> DataFrame:
     """Report header as text: count, mean price, total value in millions and mean size."""
-    kpis = market_kpis(df)
-    return kpis.select(format_count("listings").alias("listings"), format_money("avg_price").alias("avg_price"),
-                       format_millions("total_value").alias("total_value"), format_count("avg_sqft").alias("avg_sqft"))
+    kpis = market_kpis(df).select("listings", "avg_price", "total_value", "avg_sqft")
+    return format_report(kpis, {"listings": format_count, "avg_price": format_money,
+                                "total_value": format_millions, "avg_sqft": format_count})
 
 
 def latest_metrics(metrics: DataFrame, n: int = 10) -> DataFrame:
