@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from estatelake import schemas
 from estatelake.operators.cleaning import speed_clean
-from estatelake.sources.lake import path_exists
+from estatelake.session import run_stamp
 from estatelake.sources.warehouse import Warehouse, write_warehouse
 
 log = logging.getLogger(__name__)
@@ -21,22 +21,32 @@ def _report(batch_id: int, rows: int) -> None:
     log.info("speed layer batch %d: %d rows", batch_id, rows)
 
 
+def _committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` that hold Spark's commit marker, sorted by path."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    statuses = path.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(str(status.getPath().getParent().toString()) for status in statuses)
+
+
 def speed_batch_writer(target: str, warehouse: Warehouse | None = None, warehouse_table: str = "house_data_speed",
                        on_batch: Callable[[int, int], None] = _report) -> Callable[[DataFrame, int], None]:
     """The per-batch sink: stamp ``created_at``, skip empty batches, append, report the count.
 
-    Each batch goes to ``target/batch_id=<id>``; a batch replayed after a failure finds its commit
-    marker and is not written twice.  Failures are raised, which stops the stream.  The optional
-    warehouse mirror is at-least-once.
+    Each attempt at a batch writes its own folder, ``target/batch_id=<id>/attempt=<stamp>``.  A
+    batch replayed after a failure finds its committed attempt and is not written twice; an
+    attempt that died before Spark committed it is left in place and never read.  Failures are
+    raised, which stops the stream.  The optional warehouse mirror is at-least-once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{target.rstrip('/')}/batch_id={batch_id}"
         spark = batch.sparkSession
-        if path_exists(spark, f"{folder}/_SUCCESS") or batch.isEmpty():
+        batch_folder = f"{target.rstrip('/')}/batch_id={batch_id}"
+        if _committed_attempts(spark, f"{batch_folder}/attempt=*") or batch.isEmpty():
             return
+        folder = f"{batch_folder}/attempt={run_stamp()}"
         stamped = batch.withColumn("created_at", F.current_timestamp())
         seen = Observation(f"speed_batch_{batch_id}")
-        stamped.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(folder)
+        stamped.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
         rows = int(seen.get["rows"])
         if warehouse is not None:
             write_warehouse(spark.read.parquet(folder), warehouse, warehouse_table, "append")
@@ -61,6 +71,15 @@ def run_speed_layer(messages: DataFrame, target: str, checkpoint: str, trigger:
 
 
 def read_speed_table(spark: SparkSession, target: str) -> DataFrame:
-    """The speed table's rows, without the batch folders' ``batch_id``."""
+    """The speed table's rows: the first committed attempt of every batch.
+
+    Attempts that were never committed are skipped, so a batch whose first try died part-way
+    is read once, from its replay.
+    """
     cols = schemas.columns(schemas.SPEED)
-    return spark.read.schema(f"{schemas.SPEED}, batch_id BIGINT").parquet(target).select(*cols)
+    first_per_batch: dict[str, str] = {}
+    for folder in _committed_attempts(spark, f"{target.rstrip('/')}/batch_id=*/attempt=*"):
+        first_per_batch.setdefault(folder.rsplit("/", 1)[0], folder)
+    if not first_per_batch:
+        return spark.createDataFrame([], schemas.SPEED)
+    return spark.read.schema(schemas.SPEED).parquet(*first_per_batch.values()).select(*cols)

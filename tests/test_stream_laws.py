@@ -143,6 +143,33 @@ def test_speed_layer_resumes_without_loss_or_repeats(spark):
     assert all(r["sqft"] == 0 and r["bedrooms"] == 2 for r in odd)
 
 
+def test_speed_layer_ignores_an_attempt_that_never_committed(spark):
+    work = tempfile.mkdtemp(prefix="speed-dead-")
+    source, target, checkpoint = f"{work}/messages", f"{work}/speed", f"{work}/checkpoint"
+    # A made-up earlier attempt at batch 0 that died before its commit: files, no marker.
+    dead = spark.createDataFrame([(999, 1.0, 1, 1, 1.0, "Dead", 1900, "Poor", datetime(2000, 1, 1))], schemas.SPEED)
+    dead.write.parquet(f"{target}/batch_id=0/attempt=00000000T000000000000Z-dead")
+    for name in glob.glob(f"{target}/batch_id=0/attempt=*/_SUCCESS"):
+        os.unlink(name)
+    _write_messages(spark, source, _message_rows(0, 21))
+    batches = []
+    run_speed_layer(read_message_stream(spark, "files", path=source), target, checkpoint,
+                    available_now=True, on_batch=lambda b, n: batches.append(n)).awaitTermination()
+    rows = read_speed_table(spark, target).collect()
+    assert len(rows) == 21 and sum(batches) == 21
+    assert all(r["location"] != "Dead" for r in rows)
+    # A replay of the committed batch finds it and writes nothing more.
+    from estatelake.streaming.speed import speed_batch_writer
+    replayed = []
+    speed_batch_writer(target, on_batch=lambda b, n: replayed.append(n))(
+        cleaning.speed_clean(spark.createDataFrame(_message_rows(0, 3), schemas.MESSAGE)), 0)
+    assert replayed == [] and read_speed_table(spark, target).count() == 21
+
+
+def test_empty_speed_table_reads_as_no_rows(spark):
+    assert read_speed_table(spark, tempfile.mkdtemp(prefix="speed-empty-")).count() == 0
+
+
 def test_speed_cleaning_batch_matches_hand_decoding(spark):
     frame = spark.createDataFrame(_message_rows(0, 7), schemas.MESSAGE)
     got = {i: cleaning.speed_clean(frame.where(F.col("offset") == i)).collect()[0] for i in range(7)}
