@@ -51,7 +51,7 @@ def text_counts(text: Column) -> Column:
         return F.get(F.transform(F.array(value), use), F.lit(0))
 
     def repeated(windows: Column) -> Column:
-        same = lambda x, k: x["h"] == F.get(windows, k)["h"]
+        same = lambda x, k: x["h"] == F.get(windows, k)["h"]
         twice = F.filter(windows, lambda x, k: F.coalesce(same(x, k - 1), F.lit(False))
                          | F.coalesce(same(x, k + 1), F.lit(False)))
         starts = F.sort_array(F.transform(twice, lambda x: x["i"]))
@@ -62,7 +62,7 @@ def text_counts(text: Column) -> Column:
 
     def counts(words: Column) -> Column:
         n = F.size(words)
-        window = lambda i: F.struct(
+        window = lambda i: F.struct(
             F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))
         starts = F.when(n >= 3, F.sequence(F.lit(0), n - 3)).otherwise(F.array().cast("array<int>"))
         return F.struct(n.cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
@@ -88,7 +88,7 @@ def quality_signals(documents: DataFrame) -> DataFrame:
     counted = documents.select(F.struct("*").alias("row"), text_counts(F.col("text")).alias("c"))
     flat = counted.select("row", "c.w.n_words", "c.w.word_chars", "c.n_symbols", "c.l.n_dup_lines", "c.l.n_lines",
                           "c.w.n_repeat_words")
-    words, share = F.greatest("n_words", F.lit(1)), lambda n, of: F.col(n) / of
+    words, share = F.greatest("n_words", F.lit(1)), lambda n, of: F.col(n) / of
     return flat.withColumns({
         "symbol_ratio": share("n_symbols", words),
         "line_ratio": share("n_dup_lines", F.greatest("n_lines", F.lit(1))),
@@ -120,7 +120,7 @@ def _fences(sketches: DataFrame, keys: list[str]) -> DataFrame:
     value = F.coalesce(2 * F.pow(F.lit(ratio), F.col("bucket")) / (1 + ratio), F.lit(0.0))
     ranked = merged.select(*keys, "signal", value.alias("value"),
                            F.sum("n").over(so_far).alias("upto"), F.sum("n").over(whole).alias("total"))
-    at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("total"), F.col("value")))
+    at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("total"), F.col("value")))
     least = F.create_map(*[F.lit(x) for pair in SIGNALS.items() for x in pair])
     spread = F.greatest(F.col("high") - F.col("mid"), F.col("mid") - F.col("low"), least[F.col("signal")])
     return (ranked.groupBy(*keys, "signal")
@@ -139,11 +139,11 @@ def adaptive_thresholds(signals: DataFrame) -> DataFrame:
     own = _fences(sketches, ["lang", "source"]).alias("own")
     shared = _fences(sketches, ["lang"]).alias("shared")
     few = F.col("own.documents") < MIN_DOCUMENTS
-    pick = lambda c: F.when(few, F.col(f"shared.{c}")).otherwise(F.col(f"own.{c}")).alias(c)
+    pick = lambda c: F.when(few, F.col(f"shared.{c}")).otherwise(F.col(f"own.{c}")).alias(c)
     chosen = own.join(shared, F.col("own.lang").eqNullSafe(F.col("shared.lang"))
                       & (F.col("own.signal") == F.col("shared.signal"))) \
         .select("own.lang", "own.source", "own.signal", pick("lower"), pick("upper"))
-    of = lambda s, c: F.max(F.when(F.col("signal") == s, F.col(c))).alias(f"{s}_{c}")
+    of = lambda s, c: F.max(F.when(F.col("signal") == s, F.col(c))).alias(f"{s}_{c}")
     return chosen.groupBy("lang", "source").agg(*[of(s, c) for s in SIGNALS for c in ("lower", "upper")])
 
 

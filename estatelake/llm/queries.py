@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from estatelake.llm import quality
-from estatelake.llm.common import read_table
+from estatelake.llm import bpe, classifier, licenses, packing, quality
+from estatelake.llm.common import crc_remainder, read_table
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,3 +14,38 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_verdicts(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         *quality.SIGNALS)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from labelled documents outside the held-out third."""
+    documents = read_table(spark, folder, "documents")
+    held_out = crc_remainder("doc_id", 3) == 1
+    labels = read_table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = classifier.train(classifier.labelled_sample(documents, labels))
+    scored = documents.select("doc_id", held_out.alias("held_out"),
+                              classifier.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE round trip of every document: token count and digests of ids and decoded bytes."""
+    return bpe.round_trip_digests(read_table(spark, folder, "documents"), "byte_bpe_multi_50k.tiktoken")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document: exact places of the base notices and labels of all found."""
+    found = licenses.scan_licenses(read_table(spark, folder, "documents"))
+    base = F.array(*[F.lit(n.words) for n in licenses.BASE_NOTICES])
+    exact = F.filter("spans", lambda s: (s["edits"] == 0) & F.array_contains(base, s["words"]))
+    names = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    starts = F.transform("exact", lambda s: s["first_word"])
+    return found.withColumn("exact", exact).select(
+        "doc_id", "n_words", F.size("exact").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), names(F.col("exact")).alias("base_labels"),
+        names(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["similarity"])), F.lit(0.0)).alias("score"), "spans")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces packed into sequences of 1024 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), "byte_bpe_50k.tiktoken", end_id=2)
