@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.llm import bpe, classifier, licenses, packing, quality
+from estatelake.llm import bpe, classifier, licenses, near_duplicates, packing, quality
 from estatelake.llm.common import crc_remainder, read_table
 
 
@@ -49,3 +49,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces packed into sequences of 1024 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), "byte_bpe_50k.tiktoken", end_id=2)
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
