@@ -150,37 +150,88 @@ def similarity(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series)
     return pd.Series(estimated_similarity((left == right).sum(axis=1), size_a.to_numpy(float), size_b.to_numpy(float)))
 
 
-def _likely_pairs(tiles: DataFrame) -> DataFrame:
-    """Pairs (a, b) from different components of a bucket whose sketches look alike enough."""
-    def run(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups:
-            ids, part, size = (group.column(c).to_numpy() for c in ("id", "component", "n_shingles"))
-            registers = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
-            left, right = np.nonzero(comparable(group) & (part[:, None] != part[None, :]))
-            for at in range(0, len(left), 20_000):
-                a, b = left[at:at + 20_000], right[at:at + 20_000]
-                alike = estimated_similarity((registers[a] == registers[b]).sum(axis=1), size[a].astype(float), size[b])
-                good = alike >= SIMILARITY / 100 - MARGIN
-                yield pa.record_batch([pa.array(ids[a[good]]), pa.array(ids[b[good]])], names=["a", "b"])
-
-    return map_tiles(tiles, run, "a bigint, b bigint")
+def _registers(group: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
 
 
-def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
-    @F.pandas_udf("array<bigint>")
-    def full_set(texts: pd.Series) -> pd.Series:
+def _likely_pairs(group: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a tile's rows from different components whose sketches look alike enough.
+
+    Each pair is left to the first band in which it shares a bucket.
+    """
+    part, size = group.column("component").to_numpy(), group.column("n_shingles").to_numpy().astype(float)
+    registers, band = _registers(group), group.column("band")[0].as_py()
+    left, right = np.nonzero(comparable(group) & (part[:, None] != part[None, :]))
+    chosen = []
+    for at in range(0, len(left), 20_000):
+        a, b = left[at:at + 20_000], right[at:at + 20_000]
+        equal = registers[a] == registers[b]
+        first = equal.reshape(len(a), -1, BAND).all(axis=2).argmax(axis=1) == band
+        chosen.append(first & (estimated_similarity(equal.sum(axis=1), size[a], size[b]) >= SIMILARITY / 100 - MARGIN))
+    good = np.concatenate(chosen) if chosen else np.zeros(0, dtype=bool)
+    return left[good], right[good]
+
+
+def _rows_with_likely_pairs(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in groups:
+        found = np.unique(np.concatenate(_likely_pairs(group)))
+        if len(found):
+            yield group.take(pa.array(found))
+
+
+def _joining_links(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Verified links (a, b) that join components within a tile; links inside what is joined add nothing."""
+    for group in groups:
+        ids, root = group.column("id").to_numpy(), group.column("component").to_numpy().copy()
+        sets = [np.array(s, dtype=np.int64) for s in group.column("shingles").to_pylist()]
+        links = []
+        for a, b in zip(*(side.tolist() for side in _likely_pairs(group))):
+            if root[a] != root[b]:
+                both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                if 100 * both >= SIMILARITY * (len(sets[a]) + len(sets[b]) - both):
+                    links.append((ids[a], ids[b]))
+                    root[root == root[b]] = root[a]
+        if links:
+            yield pa.record_batch([pa.array(side, pa.int64()) for side in zip(*links)], names=["a", "b"])
+
+
+def full_sets(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """doc_id and all ``shingles`` of the documents named in ``ids``."""
+    @F.pandas_udf(ArrayType(LongType()))
+    def shingles(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: shingle_set(t).view(np.int64))
 
-    wanted = staged(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id"), "wanted")
+    wanted = staged(ids.distinct(), "wanted")
     texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = staged(texts.select("doc_id", full_set("text").alias("shingles")), "shingle-sets")
+    return staged(texts.select("doc_id", shingles("text").alias("shingles")), "shingle-sets")
+
+
+def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), documents)
     side = lambda n: sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"{n}_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .filter(100 * both >= SIMILARITY * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
 
 
+def links_across(members: DataFrame, component: DataFrame, sketched: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links between different components that share a bucket.
+
+    Tiles first pick the rows whose sketches look alike across components.  Only those get their full
+    sets, and the same tiles verify them, so pairs are never written out.
+    """
+    placed = members.join(component.withColumnRenamed("node", "id"), "id", "left") \
+        .withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .filter("low < high").select("bucket")
+    rows = placed.join(mixed, "bucket").select("bucket", "band", "members", "id", "component").join(sketched, "id")
+    tiles = tiled(rows, "id")
+    picked = staged(map_tiles(tiles, _rows_with_likely_pairs, tiles.schema), "likely-rows")
+    sets = full_sets(picked.select(F.col("id").alias("doc_id")), documents).withColumnRenamed("doc_id", "id")
+    return map_tiles(picked.join(sets, "id"), _joining_links, "a bigint, b bigint")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -198,7 +249,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         "distinct-sets")
     sketched = distinct.filter("sketch IS NOT NULL").select("id", "n_shingles", "sketch")
-    bands = sketched.select("id", F.explode(band_keys("sketch")).alias("bucket"))
+    bands = sketched.select("id", F.posexplode(band_keys("sketch")).alias("band", "bucket"))
     members = staged(bands.join(shared_buckets(bands, "id"), "bucket"), "band-members")
 
     side = lambda n: sketched.select(F.col("id").alias(n), F.col("n_shingles").alias(f"{n}_size"), F.col("sketch").alias(f"{n}_sketch"))
@@ -208,13 +259,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     links = staged(verified(staged(likely.select("a", "b"), "star-pairs"), documents), "star-links")
 
     component = connected_components(links)
-    placed = members.join(component.withColumnRenamed("node", "id"), "id", "left") \
-        .withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .filter("low < high").select("bucket")
-    open_rows = placed.join(mixed, "bucket").select("bucket", "members", "id", "component").join(sketched, "id")
-    more = staged(_likely_pairs(tiled(open_rows, "id")).distinct(), "cross-pairs")
-    more = verified(more, documents)
+    more = links_across(members, component, sketched, documents)
     component = staged(connected_components(links.union(more)), "components")
 
     groups = distinct.select("set_key", "id").join(component.withColumnRenamed("node", "id"), "id", "left") \
