@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.llm import bpe, classifier, licenses, near_duplicates, packing, quality
+from estatelake.llm import bpe, classifier, lattice, licenses, near_duplicates, packing, quality
 from estatelake.llm.common import crc_remainder, read_table
 
 
@@ -54,3 +54,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group and number of links of every embedding."""
+    return lattice.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
