@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.llm import bpe, classifier, lattice, licenses, near_duplicates, packing, quality
+from estatelake.llm import bpe, classifier, lattice, licenses, near_duplicates, packing, quality, repeats
 from estatelake.llm.common import crc_remainder, read_table
 
 
@@ -59,3 +59,8 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group and number of links of every embedding."""
     return lattice.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that repeat from earlier documents."""
+    return repeats.repeat_digests(read_table(spark, folder, "documents"))
