@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.llm import bpe, classifier, lattice, licenses, near_duplicates, packing, quality, repeats
+from estatelake.llm import bpe, classifier, language_model, lattice, licenses, near_duplicates, packing, quality, repeats
 from estatelake.llm.common import crc_remainder, read_table
 
 
@@ -64,3 +64,10 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that repeat from earlier documents."""
     return repeats.repeat_digests(read_table(spark, folder, "documents"))
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learned from six sevenths of them."""
+    held_out = crc_remainder("doc_id", 7) == 2
+    scored = language_model.score_documents(read_table(spark, folder, "documents"), ~held_out)
+    return scored.withColumn("held_out", held_out)
