@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PASSAGE, ANCHOR = 50, 24
 #: Anchor windows in a passage; also the passages that one anchor can stand for.
@@ -150,7 +151,12 @@ def first_documents(segments: np.ndarray, lengths: np.ndarray, documents: np.nda
     return out
 
 
-def _texts(table: pa.Table) -> list[tuple[int, np.ndarray]]:
+def _ordered(table: pa.Table) -> pa.Table:
+    """A block's rows in an order that every step repeats; equal rows are interchangeable."""
+    return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _texts(table: pa.Table) -> list[tuple[int | None, np.ndarray]]:
     return [(i, np.frombuffer((t or "").encode(), dtype=np.uint8))
             for i, t in zip(table.column("doc_id").to_pylist(), table.column("text").to_pylist())]
 
@@ -170,20 +176,24 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
-def cut_repeats(documents: DataFrame, finish, schema: str) -> DataFrame:
-    """Find repeated bytes and build each result row with ``finish(doc_id, text bytes, repeated flags)``.
+def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
+    """Find repeated bytes and build the result with ``finish``.
 
-    ``finish`` returns a tuple that fits ``schema``.  Needs ids that are not NULL.
+    ``finish`` gets a table of rows (doc_id, text, ``row``: all columns but the text), and for each its text's
+    bytes and which of them are repeated.  It returns the columns of ``schema``.  Rows without a doc_id
+    come neither before nor after others, so they lose nothing and cost others nothing.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(size // BLOCK_BYTES + 1)
-    blocks = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("block"),
-                              F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    blocks = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("block"),
+                              F.col("doc_id").cast("bigint").alias("doc_id"), "text",
+                              F.struct(*[c for c in documents.columns if c != "text"]).alias("row"))
+    slim = blocks.drop("row")
 
     def block_anchors(table: pa.Table) -> pa.Table:
         """Anchors of a block's documents by part: those in one document and those in several."""
-        found = [np.unique(anchors(t)[1]) for _, t in _texts(table)]
-        hashes, documents_with = np.unique(np.concatenate(found), return_counts=True)
+        found = [np.unique(anchors(t)[1]) for i, t in _texts(table) if i is not None]
+        hashes, documents_with = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
         rows = [(part, table.column("block")[0].as_py(), np.unique(_short(h[n == 1])).tobytes(), np.unique(_short(h[n > 1])).tobytes())
                 for part, (h, n) in _by_part(hashes % np.uint64(parts), hashes, documents_with)]
         return pa.table([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 4, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
@@ -203,10 +213,10 @@ def cut_repeats(documents: DataFrame, finish, schema: str) -> DataFrame:
             (np.frombuffer(b, dtype=np.uint32).astype(np.uint64) << np.uint64(32)) + np.uint64(p)
             for p, b in zip(shared.column("part").to_pylist(), shared.column("shared").to_pylist())]))
         found = []
-        for doc_id, text in _texts(texts):
+        for at, (doc_id, text) in enumerate(_texts(_ordered(texts))):
             places, hashes = anchors(text)
             part = hashes % np.uint64(parts)
-            if not len(places) or not len(wanted):
+            if doc_id is None or not len(places) or not len(wanted):
                 continue
             codes = (_short(hashes).astype(np.uint64) << np.uint64(32)) + part
             hit = wanted[np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)] == codes
@@ -215,23 +225,25 @@ def cut_repeats(documents: DataFrame, finish, schema: str) -> DataFrame:
             padded = np.concatenate([text, np.zeros(REACH, np.uint8)])
             rows = padded[starts[:, None] + np.arange(REACH)]
             rows[np.arange(REACH) >= lengths[:, None]] = 0
-            found.append((part[hit].astype(np.int64), rows, lengths, np.full(len(starts), doc_id), starts))
+            found.append((part[hit].astype(np.int64), rows, lengths, np.full(len(starts), doc_id), np.full(len(starts), at), starts))
         out = []
         if found:
-            for part, (rows, lengths, ids, starts) in _by_part(*(np.concatenate(c) for c in zip(*found))):
+            for part, (rows, lengths, ids, texts_at, starts) in _by_part(*(np.concatenate(c) for c in zip(*found))):
                 row_keys = np.concatenate([rows, lengths[:, None].astype(np.uint8)], axis=1).view(f"V{REACH + 1}").ravel()
                 _, first, same = np.unique(row_keys, return_index=True, return_inverse=True)
                 out.append((part, key[0].as_py(), rows[first].tobytes(), lengths[first].astype(np.uint8).tobytes(),
-                            same.astype(np.uint32).tobytes(), ids.astype(np.int64).tobytes(), starts.astype(np.uint32).tobytes()))
-        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
-        return pa.table([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 7, kinds)],
-                        names=["part", "block", "rows", "lengths", "segment", "ids", "starts"])
+                            same.astype(np.uint32).tobytes(), ids.astype(np.int64).tobytes(), texts_at.astype(np.uint32).tobytes(),
+                            starts.astype(np.uint32).tobytes()))
+        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 6]
+        return pa.table([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 8, kinds)],
+                        names=["part", "block", "rows", "lengths", "segment", "ids", "texts", "starts"])
 
     def repeated_places(table: pa.Table) -> pa.Table:
         """For each block, the places whose passages also start in a smaller document, as bit masks."""
         column = lambda name, kind: [np.frombuffer(b, dtype=kind) for b in table.column(name).to_pylist()]
-        rows, lengths, segment, ids, starts = (column(*c) for c in (
-            ("rows", np.uint8), ("lengths", np.uint8), ("segment", np.uint32), ("ids", np.int64), ("starts", np.uint32)))
+        rows, lengths, segment, ids, texts, starts = (column(*c) for c in (
+            ("rows", np.uint8), ("lengths", np.uint8), ("segment", np.uint32), ("ids", np.int64), ("texts", np.uint32),
+            ("starts", np.uint32)))
         shift = np.cumsum([0, *[len(x) for x in lengths]])
         matrix = np.concatenate(rows).reshape(-1, REACH)
         every = np.concatenate([s + np.int64(k) for s, k in zip(segment, shift)])
@@ -243,46 +255,72 @@ def cut_repeats(documents: DataFrame, finish, schema: str) -> DataFrame:
         np.minimum.at(smallest, same, lowest)
         first = first_documents(matrix[chosen], np.concatenate(lengths)[chosen].astype(np.int64), smallest)[same]
         bits, out = 1 << np.arange(WINDOWS), []
-        for s, k, i, at in zip(segment, shift, ids, starts):
+        for s, k, i, text, at in zip(segment, shift, ids, texts, starts):
             masks = ((first[s + np.int64(k)] < i[:, None]) @ bits).astype(np.uint32)
             hit = masks > 0
-            out.append((i[hit].tobytes(), at[hit].tobytes(), masks[hit].tobytes()))
+            out.append((text[hit].tobytes(), at[hit].tobytes(), masks[hit].tobytes()))
         return pa.table([table.column("block"), *[pa.array(c, pa.binary()) for c in zip(*out)]],
-                        names=["block", "ids", "starts", "masks"])
-
-    kinds = documents.sparkSession.createDataFrame([], schema).schema
-    arrow_kinds = documents.sparkSession.createDataFrame([], schema).toArrow().schema
+                        names=["block", "texts", "starts", "masks"])
 
     def finished(key, texts: pa.Table, repeats: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(repeats.column(name).to_pylist()), dtype=kind)
-        ids, starts, masks = join("ids", np.int64), join("starts", np.uint32), join("masks", np.uint32)
-        order = np.argsort(ids, kind="stable")
-        ids, starts, masks = ids[order], starts[order].astype(np.int64), masks[order]
-        out = []
-        for doc_id, text in _texts(texts):
-            lo, hi = np.searchsorted(ids, [doc_id, doc_id + 1])
+        join = lambda name: np.frombuffer(b"".join(repeats.column(name).to_pylist()), dtype=np.uint32)
+        owners, starts, masks = join("texts"), join("starts"), join("masks")
+        order = np.argsort(owners, kind="stable")
+        owners, starts, masks = owners[order], starts[order].astype(np.int64), masks[order]
+        texts, flagged = _ordered(texts), []
+        for at, (_, text) in enumerate(_texts(texts)):
+            lo, hi = np.searchsorted(owners, [at, at + 1])
             row, bit = np.nonzero((masks[lo:hi, None] >> np.arange(WINDOWS, dtype=np.uint32)) & 1)
-            begin = starts[lo:hi][row] + bit
+            begin = np.unique(starts[lo:hi][row] + bit)
             depth = np.bincount(begin, minlength=len(text) + 1) - np.bincount(begin + PASSAGE, minlength=len(text) + 1)
-            out.append(finish(doc_id, text, np.cumsum(depth)[:len(text)] > 0))
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*out), arrow_kinds)], schema=arrow_kinds) \
-            if out else arrow_kinds.empty_table()
+            flagged.append((text, np.cumsum(depth)[:len(text)] > 0))
+        return pa.table(finish(texts, flagged), names=schema.names)
 
-    found = (blocks.groupBy("block").applyInArrow(block_anchors, "part int, block int, once binary, often binary")
+    found = (slim.groupBy("block").applyInArrow(block_anchors, "part int, block int, once binary, often binary")
              .groupBy("part").applyInArrow(shared_anchors, "part int, block int, shared binary"))
-    around = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
-        segments, "part int, block int, rows binary, lengths binary, segment binary, ids binary, starts binary")
-    repeats = around.groupBy("part").applyInArrow(repeated_places, "block int, ids binary, starts binary, masks binary")
-    return blocks.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(finished, kinds)
+    around = slim.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        segments, "part int, block int, rows binary, lengths binary, segment binary, ids binary, texts binary, starts binary")
+    repeats = around.groupBy("part").applyInArrow(repeated_places, "block int, texts binary, starts binary, masks binary")
+    return blocks.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(finished, schema)
 
 
 def repeat_digests(documents: DataFrame) -> DataFrame:
-    """Per document: its bytes, the bytes and runs removed as repeats, and the SHA-256 of what is left.
+    """Per row: doc_id, its bytes, the bytes and runs removed as repeats, and the SHA-256 of what is left.
 
     NULL counts as an empty text.
     """
-    def digest(doc_id: int, text: np.ndarray, repeated: np.ndarray) -> tuple:
-        runs = int((np.diff(np.concatenate([[0], repeated.astype(np.int8)])) == 1).sum())
-        return doc_id, len(text), int(repeated.sum()), runs, hashlib.sha256(text[~repeated].tobytes()).hexdigest()
+    def digests(table: pa.Table, flagged: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
+        longs = lambda values: pa.array([int(v) for v in values], pa.int64())
+        return [table.column("doc_id"), longs(len(t) for t, _ in flagged), longs(r.sum() for _, r in flagged),
+                longs((np.diff(np.concatenate([[0], r.astype(np.int8)])) == 1).sum() for _, r in flagged),
+                pa.array([hashlib.sha256(t[~r].tobytes()).hexdigest() for t, r in flagged], pa.string())]
+
+    schema = StructType.fromDDL("doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    return cut_repeats(documents.select("doc_id", "text"), digests, schema)
 
-    return cut_repeats(documents, digest, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+
+def whole_characters(text: np.ndarray, repeated: np.ndarray) -> str:
+    """What is left of a UTF-8 text; a character that is cut anywhere goes as a whole."""
+    if not repeated.any():
+        return text.tobytes().decode()
+    starts = np.flatnonzero((text & 0xC0) != 0x80)
+    cut = np.logical_or.reduceat(repeated, starts)
+    return text[~np.repeat(cut, np.diff([*starts, len(text)]))].tobytes().decode()
+
+
+def remove_repeats(documents: DataFrame) -> DataFrame:
+    """``documents`` with the repeated passages cut out of their texts, every row kept.
+
+    A column ``n_chars`` follows the new text.  NULL texts stay NULL.
+    """
+    def cleaned(table: pa.Table, flagged: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
+        texts = [whole_characters(t, r) if known else None
+                 for (t, r), known in zip(flagged, table.column("text").is_valid().to_pylist())]
+        return [table.column("row"), pa.array(texts, pa.string())]
+
+    rest = StructType([f for f in documents.schema if f.name != "text"])
+    result = cut_repeats(documents, cleaned, StructType().add("row", rest).add("text", "string"))
+    new = {"text": F.col("text")}
+    if "n_chars" in documents.columns:
+        new["n_chars"] = F.length("text").cast(documents.schema["n_chars"].dataType)
+    return result.select(*[new.get(c, F.col("row")[c]).alias(c) for c in documents.columns])
