@@ -16,14 +16,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         *quality.SIGNALS)
 
 
+def quality_model(spark: SparkSession, folder: str) -> tuple:
+    """Classifier learned from the labelled documents outside the held-out third."""
+    labels = read_table(spark, folder, "labels").filter(crc_remainder("doc_id", 3) != 1)
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    return classifier.train(classifier.labelled_sample(read_table(spark, folder, "documents"), labels))
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from labelled documents outside the held-out third."""
-    documents = read_table(spark, folder, "documents")
-    held_out = crc_remainder("doc_id", 3) == 1
-    labels = read_table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = classifier.train(classifier.labelled_sample(documents, labels))
-    scored = documents.select("doc_id", held_out.alias("held_out"),
-                              classifier.quality_score(F.col("text"), model).alias("score"))
+    score = classifier.quality_score(F.col("text"), quality_model(spark, folder))
+    scored = read_table(spark, folder, "documents").select(
+        "doc_id", (crc_remainder("doc_id", 3) == 1).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
