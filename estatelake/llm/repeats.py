@@ -22,6 +22,8 @@ PASSAGE, ANCHOR = 50, 24
 WINDOWS = PASSAGE - ANCHOR + 1
 #: An anchor's surroundings: all passages that contain it.
 REACH = PASSAGE + WINDOWS - 1
+#: Bytes of a segment that travels: the surroundings, how many of them count, and 32 bits of the anchor's hash.
+SEGMENT = REACH + 5
 #: Bytes of text per block, and per group of anchors.
 BLOCK_BYTES = 8_000_000
 
@@ -126,14 +128,33 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return np.concatenate(order)
 
 
-def first_documents(segments: np.ndarray, lengths: np.ndarray, documents: np.ndarray) -> np.ndarray:
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a byte matrix, and for every row its place among them."""
+    _, first, same = np.unique(np.ascontiguousarray(rows).view(f"V{rows.shape[1]}").ravel(), return_index=True, return_inverse=True)
+    return rows[first], same
+
+
+def first_documents(segments: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """For every passage start in every segment, the smallest document holding that passage.
 
-    ``segments`` is a matrix of REACH bytes a row, of which ``lengths`` count; ``documents`` is the
-    smallest document of each row.  The result has WINDOWS columns; starts without a whole passage get
-    the largest integer.
+    ``segments`` are distinct rows of REACH bytes, the number of them that count, and the anchor's hash;
+    ``documents`` is the smallest document of each row.  The result has WINDOWS columns; starts without a
+    whole passage get the largest integer.  Equal passages have equal anchors, so only segments that share
+    their anchor with another one are sorted.
     """
     never = np.iinfo(np.int64).max
+    lengths = segments[:, REACH].astype(np.int64)
+    _, anchor, sharing = np.unique(np.ascontiguousarray(segments[:, REACH + 1:]).view(np.uint32).ravel(),
+                                   return_inverse=True, return_counts=True)
+    out = np.where(np.arange(WINDOWS) + PASSAGE <= lengths[:, None], documents[:, None], never)
+    several = sharing[anchor] > 1
+    out[several] = _first_by_sorting(np.ascontiguousarray(segments[several, :REACH]), lengths[several], documents[several])
+    return out
+
+
+def _first_by_sorting(segments: np.ndarray, lengths: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """The same for any segments: a suffix array puts equal passages side by side."""
+    never = np.iinfo(np.int64).max
     order = suffix_array(segments.ravel())
     row, column = np.divmod(order, REACH)
     whole = column + PASSAGE <= lengths[row]
@@ -225,35 +246,33 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
             padded = np.concatenate([text, np.zeros(REACH, np.uint8)])
             rows = padded[starts[:, None] + np.arange(REACH)]
             rows[np.arange(REACH) >= lengths[:, None]] = 0
-            found.append((part[hit].astype(np.int64), rows, lengths, np.full(len(starts), doc_id), np.full(len(starts), at), starts))
+            rows = np.concatenate([rows, lengths[:, None].astype(np.uint8), _short(hashes[hit])[:, None].view(np.uint8)], axis=1)
+            found.append((part[hit].astype(np.int64), rows, np.full(len(starts), doc_id), np.full(len(starts), at), starts))
         out = []
         if found:
-            for part, (rows, lengths, ids, texts_at, starts) in _by_part(*(np.concatenate(c) for c in zip(*found))):
-                row_keys = np.concatenate([rows, lengths[:, None].astype(np.uint8)], axis=1).view(f"V{REACH + 1}").ravel()
-                _, first, same = np.unique(row_keys, return_index=True, return_inverse=True)
-                out.append((part, key[0].as_py(), rows[first].tobytes(), lengths[first].astype(np.uint8).tobytes(),
+            for part, (rows, ids, texts_at, starts) in _by_part(*(np.concatenate(c) for c in zip(*found))):
+                distinct, same = _distinct_rows(rows)
+                out.append((part, key[0].as_py(), distinct.tobytes(),
                             same.astype(np.uint32).tobytes(), ids.astype(np.int64).tobytes(), texts_at.astype(np.uint32).tobytes(),
                             starts.astype(np.uint32).tobytes()))
-        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 6]
-        return pa.table([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 8, kinds)],
-                        names=["part", "block", "rows", "lengths", "segment", "ids", "texts", "starts"])
+        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
+        return pa.table([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 7, kinds)],
+                        names=["part", "block", "rows", "segment", "ids", "texts", "starts"])
 
     def repeated_places(table: pa.Table) -> pa.Table:
         """For each block, the places whose passages also start in a smaller document, as bit masks."""
         column = lambda name, kind: [np.frombuffer(b, dtype=kind) for b in table.column(name).to_pylist()]
-        rows, lengths, segment, ids, texts, starts = (column(*c) for c in (
-            ("rows", np.uint8), ("lengths", np.uint8), ("segment", np.uint32), ("ids", np.int64), ("texts", np.uint32),
-            ("starts", np.uint32)))
-        shift = np.cumsum([0, *[len(x) for x in lengths]])
-        matrix = np.concatenate(rows).reshape(-1, REACH)
+        rows, segment, ids, texts, starts = (column(*c) for c in (
+            ("rows", np.uint8), ("segment", np.uint32), ("ids", np.int64), ("texts", np.uint32), ("starts", np.uint32)))
+        shift = np.cumsum([0, *[len(x) // SEGMENT for x in rows]])
+        matrix = np.concatenate(rows).reshape(-1, SEGMENT)
         every = np.concatenate([s + np.int64(k) for s, k in zip(segment, shift)])
         lowest = np.full(len(matrix), np.iinfo(np.int64).max)
         np.minimum.at(lowest, every, np.concatenate(ids))
-        codes = np.concatenate([matrix, np.concatenate(lengths)[:, None]], axis=1).view(f"V{REACH + 1}").ravel()
-        _, chosen, same = np.unique(codes, return_index=True, return_inverse=True)
-        smallest = np.full(len(chosen), np.iinfo(np.int64).max)
+        distinct, same = _distinct_rows(matrix)
+        smallest = np.full(len(distinct), np.iinfo(np.int64).max)
         np.minimum.at(smallest, same, lowest)
-        first = first_documents(matrix[chosen], np.concatenate(lengths)[chosen].astype(np.int64), smallest)[same]
+        first = first_documents(distinct, smallest)[same]
         bits, out = 1 << np.arange(WINDOWS), []
         for s, k, i, text, at in zip(segment, shift, ids, texts, starts):
             masks = ((first[s + np.int64(k)] < i[:, None]) @ bits).astype(np.uint32)
@@ -279,7 +298,7 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
     found = (slim.groupBy("block").applyInArrow(block_anchors, "part int, block int, once binary, often binary")
              .groupBy("part").applyInArrow(shared_anchors, "part int, block int, shared binary"))
     around = slim.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
-        segments, "part int, block int, rows binary, lengths binary, segment binary, ids binary, texts binary, starts binary")
+        segments, "part int, block int, rows binary, segment binary, ids binary, texts binary, starts binary")
     repeats = around.groupBy("part").applyInArrow(repeated_places, "block int, texts binary, starts binary, masks binary")
     return blocks.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(finished, schema)
 
