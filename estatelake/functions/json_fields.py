@@ -12,18 +12,21 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def lenient_int(text: Column | str) -> Column:
     """A JSON number or numeric string as a 32-bit int, truncated toward zero.
 
     Text that is not a number, and numbers outside the signed 32-bit range, give NULL.  The value
     goes through a double so that ``'250000.7'`` truncates to 250000 instead of failing.
     """
-    return _c(text).try_cast("double").try_cast("int")
+    return lenient_double(text).try_cast("int")
 
 
 def lenient_double(text: Column | str) -> Column:
-    """A JSON number or numeric string as a double; anything else is NULL."""
-    return _c(text).try_cast("double")
+    """A JSON number or numeric string as a double; anything else, ``NaN`` and ``12d`` too, is NULL."""
+    return F.when(_c(text).rlike(_NUMBER), _c(text).try_cast("double"))
 
 
 def raw_listing_fields(json_text: Column | str) -> Column:
@@ -45,5 +48,6 @@ def json_payload_text(value: Column | str) -> Column:
     # Wrapping in brackets makes a one-element array exactly when the text is one JSON value.
     is_json = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     # to_json escapes the text into a one-element JSON array; its inner element is the literal.
-    literal = F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
+    array = F.to_json(F.array(text))
+    literal = F.substr(array, F.lit(2), F.length(array) - 2)
     return F.when(text.isNull(), F.lit(None).cast("string")).when(is_json, text).otherwise(literal)

@@ -13,6 +13,8 @@ from estatelake.functions.json_fields import lenient_double, lenient_int, raw_li
 from estatelake.functions.labels import normalize_label
 
 LABELS = ("location", "condition")
+#: A quoted "NaN" or "Infinity" is text, not a number.
+_NUMBERS = {"allowNonNumericNumbers": "false"}
 
 
 def decode_messages(messages: DataFrame, schema: str = schemas.SPEED_LISTING, keep_position: bool = True) -> DataFrame:
@@ -23,7 +25,7 @@ def decode_messages(messages: DataFrame, schema: str = schemas.SPEED_LISTING, ke
     all NULLs.  Strings are kept exactly.  With ``keep_position`` the log position is kept.
     """
     position = ["topic", "partition", "offset"] if keep_position else []
-    payload = F.from_json(F.col("value").cast("string"), schema).alias("payload")
+    payload = F.from_json(F.col("value").cast("string"), schema, _NUMBERS).alias("payload")
     return messages.select(*position, payload).select(*position, "payload.*")
 
 
@@ -43,10 +45,12 @@ def flatten_payload(bronze: DataFrame, envelope: Iterable[str] = ("ingest_time_u
         source = F.col("payload_json")
     else:
         raise ValueError("bronze rows need a payload or payload_json column")
-    raw = bronze.select(*envelope, raw_listing_fields(source).alias("_raw"))
+    # Lifted by inline, the fields stay parsed once: a later NULL filter cannot move below the parse.
+    names = [f"_raw_{name}" for name in LISTING_FIELDS]
+    raw = bronze.select(*envelope, F.inline(F.array(raw_listing_fields(source))).alias(*names))
     fields = []
     for name in LISTING_FIELDS:
-        text = F.col(f"_raw.{name}")
+        text = F.col(f"_raw_{name}")
         if name in INT_FIELDS:
             fields.append(lenient_int(text).alias(name))
         elif name == "bathrooms":
@@ -91,6 +95,6 @@ def speed_clean(messages: DataFrame, defaults: Mapping[str, object] = SPEED_DEFA
     ``keep`` names message columns (such as ``timestamp``) to carry along.
     """
     keep = list(keep)
-    payload = F.from_json(F.col("value").cast("string"), schemas.SPEED_LISTING).alias("payload")
+    payload = F.from_json(F.col("value").cast("string"), schemas.SPEED_LISTING, _NUMBERS).alias("payload")
     decoded = messages.select(*keep, payload).select(*keep, "payload.*")
     return normalize_labels(fill_defaults(decoded, defaults)).select(*LISTING_FIELDS, *keep)

@@ -106,7 +106,7 @@ def all_marts(silver: DataFrame, now: datetime | None = None, accuracy: int = ME
     """The four marts from one scan of silver, as one long DataFrame.
 
     Grouping sets expand each row once per mart and aggregate partially before the shuffle, so
-    the shuffle carries one row per group and task.  ``mart`` names the mart, ``group_value`` is
+    the shuffle carries one row per group and task.  ``mart`` names its grouping column, ``group_value`` is
     the group as text, the grouping columns keep their types and every measure of any mart is
     present.  :func:`split_marts` turns it back into the four marts.
     """
@@ -123,11 +123,11 @@ def all_marts(silver: DataFrame, now: datetime | None = None, accuracy: int = ME
     for i, m in enumerate(MARTS):
         gid = (1 << width) - 1 - (1 << (width - 1 - i))
         cond = F.col("_gid") == gid
-        mart_name = F.when(cond, F.lit(m.name)) if mart_name is None else mart_name.when(cond, F.lit(m.name))
+        mart_name = F.when(cond, F.lit(m.group)) if mart_name is None else mart_name.when(cond, F.lit(m.group))
         value = F.col(m.group).cast("string")
         group_value = F.when(cond, value) if group_value is None else group_value.when(cond, value)
     out = agg.withColumns({"mart": mart_name, "group_value": group_value})
-    bedrooms_ok = (F.col("mart") != BEDROOMS.name) | (F.col("bedrooms") >= BEDROOMS.min_group)
+    bedrooms_ok = (F.col("mart") != BEDROOMS.group) | (F.col("bedrooms") >= BEDROOMS.min_group)
     return _stamp(out.where(bedrooms_ok).drop("_gid"), now)
 
 
@@ -135,6 +135,6 @@ def split_marts(combined: DataFrame) -> dict[str, DataFrame]:
     """The four marts, each with its own columns, from :func:`all_marts` output."""
     out = {}
     for m in MARTS:
-        rows = combined.where(F.col("mart") == m.name).select(m.group, *m.measures, "as_of_utc")
+        rows = combined.where(F.col("mart") == m.group).select(m.group, *m.measures, "as_of_utc")
         out[m.name] = rows.orderBy(m.group) if m.sort else rows
     return out

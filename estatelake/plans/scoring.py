@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake import schemas
-from estatelake.operators.ml import RUN_ID_FORMAT, latest_path, load_model, score_listings
+from estatelake.operators.ml import RUN_ID_FORMAT, ModelNotFound, load_model, resolve_model_path, score_listings
 from estatelake.plans.layout import Lake
 from estatelake.sources.lake import append_table, read_table
 from estatelake.sources.warehouse import Warehouse, write_warehouse
@@ -18,13 +18,16 @@ def run_scoring(spark: SparkSession, lake: Lake, silver: DataFrame | None = None
                 model_root: str | None = None) -> DataFrame:
     """Score all of silver with the latest model (or ``model_path``) and append the predictions.
 
-    Training rows are scored too.  All rows of the run share ``run_id`` and ``as_of_utc``.
+    Training rows are scored too.  All rows of the run share ``run_id``, ``as_of_utc`` and the
+    path of the model version that was loaded.
     """
     root = model_root or lake.models
-    model = load_model(spark, root, model_path)
+    used = resolve_model_path(spark, root, model_path)      # "latest" may move on while this run scores
+    if used is None:
+        raise ModelNotFound(model_path or root)
+    model = load_model(spark, root, used)
     now = now or datetime.now(timezone.utc)
     silver = silver if silver is not None else read_table(spark, lake.silver, schemas.SILVER)
-    used = model_path or latest_path(root)
     predictions = score_listings(silver, model, used, now.strftime(RUN_ID_FORMAT), now)
     run = append_table(predictions, lake.predictions)
     written = spark.read.schema(schemas.PREDICTIONS).parquet(run)

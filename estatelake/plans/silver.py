@@ -14,7 +14,7 @@ from estatelake.operators.marks import after_high_water, high_water_marks
 from estatelake.plans.layout import Lake
 from estatelake.session import run_stamp
 from estatelake.sources.bronze import read_bronze_json, read_bronze_parquet
-from estatelake.sources.lake import APPEND, REPLACE, read_or_empty, write_run
+from estatelake.sources.lake import APPEND, REPLACE, committed_runs, current_paths, read_or_empty, write_run
 from estatelake.sources.warehouse import Warehouse, write_warehouse
 
 SILVER_COLUMNS = tuple(schemas.columns(schemas.SILVER))
@@ -43,6 +43,18 @@ def read_bronze(spark: SparkSession, lake: Lake, input_format: str = "parquet")
     raise ValueError("input_format must be 'parquet' or 'json'")
 
 
+def finish_fact(spark: SparkSession, lake: Lake) -> list[str]:
+    """Write the fact runs that a job left out when it died after its silver run; return their folders."""
+    have, written = set(committed_runs(spark, lake.fact)), []
+    for path in current_paths(spark, lake.silver):
+        name = path.rsplit("/", 1)[1]
+        if name not in have:
+            stamp, kind = name.rsplit(".", 1)
+            rows = spark.read.schema(schemas.SILVER).parquet(path)
+            written.append(write_run(rows.select(*FACT_COLUMNS), lake.fact, kind, stamp))
+    return written
+
+
 def run_silver(spark: SparkSession, lake: Lake, bronze: DataFrame | None = None, input_format: str = "parquet",
                prior_fact: DataFrame | None = None, warehouse: Warehouse | None = None, mode: str = "append",
                incremental: bool = True) -> DataFrame:
@@ -51,7 +63,7 @@ def run_silver(spark: SparkSession, lake: Lake, bronze: DataFrame | None = None,
     In ``append`` mode the marks are the highest offsets of the fact table (plus ``prior_fact``,
     fact rows stored elsewhere); a missing fact table means no marks, and a rerun on unchanged
     bronze appends nothing.  Silver also keeps its own marks, so a run that died between the two
-    writes does not duplicate silver when repeated.  ``overwrite`` is the backfill: no marks, and
+    writes does not duplicate silver when repeated; its fact rows are written first.  ``overwrite`` is the backfill: no marks, and
     both tables get a new generation.  Fact rows are taken from the written silver run rather than
     recomputed.
     """
@@ -64,6 +76,10 @@ def run_silver(spark: SparkSession, lake: Lake, bronze: DataFrame | None = None,
         rows = silver_rows(bronze)
         kind = REPLACE
     else:
+        finished = finish_fact(spark, lake)
+        if finished and warehouse is not None:
+            missed = spark.read.schema(schemas.FACT).parquet(*finished).repartition("topic", "partition")
+            write_warehouse(missed, warehouse, "fact_house", "append")
         fact = read_or_empty(spark, lake.fact, schemas.FACT)
         if prior_fact is not None:
             fact = fact.unionByName(prior_fact.select(*FACT_COLUMNS))

@@ -49,17 +49,17 @@ FROM ({STORED_SILVER_SQL}) GROUP BY 1 ORDER BY 1
 
 RUN_GOLD_SQL = f"""
 WITH s AS ({STORED_SILVER_SQL})
-SELECT 'location_stats' AS mart, location AS group_value, count(*) AS total_houses, avg(price) AS avg_price,
+SELECT 'location' AS mart, location AS group_value, count(*) AS total_houses, avg(price) AS avg_price,
        {_MEDIAN} AS median_price, avg(sqft) AS avg_sqft, avg(price_per_sqft) AS avg_price_per_sqft
 FROM s GROUP BY location
 UNION ALL
-SELECT 'condition_stats', condition, count(*), avg(price), {_MEDIAN}, avg(sqft), avg(price_per_sqft)
+SELECT 'condition', condition, count(*), avg(price), {_MEDIAN}, avg(sqft), avg(price_per_sqft)
 FROM s GROUP BY condition
 UNION ALL
-SELECT 'bedroom_analysis', CAST(bedrooms AS VARCHAR), count(*), avg(price), {_MEDIAN}, avg(sqft), avg(price_per_sqft)
+SELECT 'bedrooms', CAST(bedrooms AS VARCHAR), count(*), avg(price), {_MEDIAN}, avg(sqft), avg(price_per_sqft)
 FROM s WHERE bedrooms > 0 GROUP BY bedrooms
 UNION ALL
-SELECT 'year_built_trends', CAST(CAST(floor(year_built / 10) * 10 AS INTEGER) AS VARCHAR), count(*), avg(price),
+SELECT 'decade', CAST(CAST(floor(year_built / 10) * 10 AS INTEGER) AS VARCHAR), count(*), avg(price),
        {_MEDIAN}, avg(sqft), avg(price_per_sqft)
 FROM s GROUP BY CAST(floor(year_built / 10) * 10 AS INTEGER)
 """

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from estatelake import schemas
 from estatelake.functions.json_fields import json_payload_text
 from estatelake.functions.times import iso_utc_text, time_partitions
+from estatelake.sources.lake import path_exists
 
 
 def wrap_envelope(messages: DataFrame, now: Column | None = None) -> DataFrame:
@@ -35,8 +36,12 @@ def archive_bronze(messages: DataFrame, path: str, checkpoint: str, flush_second
     A micro-batch is written at least every ``flush_seconds`` and no file holds more than
     ``max_records_per_file`` rows.  The checkpoint records the source offsets and the sink's log of
     committed files, so a restarted archiver continues where it stopped and every message lands
-    exactly once.  ``available_now`` processes what is there and stops.
+    exactly once.  A new checkpoint needs a new ``path``: the sink would take its first batches for those
+    already written there and drop them, so this is refused.  ``available_now`` processes what is there and stops.
     """
+    spark = messages.sparkSession
+    if path_exists(spark, f"{path.rstrip('/')}/_spark_metadata") and not path_exists(spark, f"{checkpoint.rstrip('/')}/metadata"):
+        raise ValueError(f"{path} was written under another checkpoint; continue with that one or archive to a new path")
     envelopes = wrap_envelope(messages)
     writer = (envelopes.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint)

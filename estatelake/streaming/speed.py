@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 
@@ -12,10 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from estatelake import schemas
 from estatelake.operators.cleaning import speed_clean
 from estatelake.session import run_stamp
+from estatelake.sources.lake import path_exists
 from estatelake.sources.warehouse import Warehouse, write_warehouse
 
 log = logging.getLogger(__name__)
 
+#: Marks a batch that reached the warehouse; readers skip names with a leading underscore.
+_MIRRORED = "_MIRRORED"
+
 
 def _report(batch_id: int, rows: int) -> None:
     log.info("speed layer batch %d: %d rows", batch_id, rows)
@@ -29,28 +34,44 @@ def _committed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(status.getPath().getParent().toString()) for status in statuses)
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave a stream when it made the checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
 def speed_batch_writer(target: str, warehouse: Warehouse | None = None, warehouse_table: str = "house_data_speed",
-                       on_batch: Callable[[int, int], None] = _report) -> Callable[[DataFrame, int], None]:
+                       on_batch: Callable[[int, int], None] = _report, checkpoint: str | None = None,
+                       mirror: Callable[..., None] = write_warehouse) -> Callable[[DataFrame, int], None]:
     """The per-batch sink: stamp ``created_at``, skip empty batches, append, report the count.
 
     Each attempt at a batch writes its own folder, ``target/batch_id=<id>/attempt=<stamp>``.  A
     batch replayed after a failure finds its committed attempt and is not written twice; an
-    attempt that died before Spark committed it is left in place and never read.  Failures are
-    raised, which stops the stream.  The optional warehouse mirror is at-least-once.
+    attempt that died before Spark committed it is left in place and never read.  Batches count from 0
+    again in a new ``checkpoint``, so its stream id becomes part of the folder's name.  Failures are
+    raised, which stops the stream.  The optional warehouse mirror is at-least-once: a batch that is not
+    marked as mirrored is sent again when it is replayed.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch_folder = f"{target.rstrip('/')}/batch_id={batch_id}"
-        if _committed_attempts(spark, f"{batch_folder}/attempt=*") or batch.isEmpty():
+        name = f"{batch_id}-{_stream_id(spark, checkpoint)}" if checkpoint else str(batch_id)
+        batch_folder = f"{target.rstrip('/')}/batch_id={name}"
+        committed, rows = _committed_attempts(spark, f"{batch_folder}/attempt=*"), None
+        if committed:
+            folder = committed[0]
+        elif batch.isEmpty():
             return
-        folder = f"{batch_folder}/attempt={run_stamp()}"
-        stamped = batch.withColumn("created_at", F.current_timestamp())
-        seen = Observation(f"speed_batch_{batch_id}")
-        stamped.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
-        rows = int(seen.get["rows"])
-        if warehouse is not None:
-            write_warehouse(spark.read.parquet(folder), warehouse, warehouse_table, "append")
-        on_batch(batch_id, rows)
+        else:
+            folder = f"{batch_folder}/attempt={run_stamp()}"
+            stamped = batch.withColumn("created_at", F.current_timestamp())
+            seen = Observation(f"speed_batch_{batch_id}")
+            stamped.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
+            rows = int(seen.get["rows"])
+        if warehouse is not None and not path_exists(spark, f"{folder}/{_MIRRORED}"):
+            mirror(spark.read.parquet(folder), warehouse, warehouse_table, "append")
+            mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, _MIRRORED)
+            mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark, True).close()
+        if rows is not None:
+            on_batch(batch_id, rows)
     return write
 
 
@@ -62,7 +83,7 @@ def run_speed_layer(messages: DataFrame, target: str, checkpoint: str, trigger:
     The checkpoint lets a restarted stream resume without losing or repeating messages.
     """
     cleaned = speed_clean(messages)
-    writer = (cleaned.writeStream.foreachBatch(speed_batch_writer(target, warehouse, on_batch=on_batch))
+    writer = (cleaned.writeStream.foreachBatch(speed_batch_writer(target, warehouse, on_batch=on_batch, checkpoint=checkpoint))
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)

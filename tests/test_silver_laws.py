@@ -49,3 +49,24 @@ def test_parquet_and_ndjson_bronze_give_the_same_silver(spark, data_root, sf):
     from_json = _rows(run_silver(spark, as_json, input_format="json"))
     assert from_parquet
     assert from_parquet == from_json
+
+
+def test_fact_rows_lost_in_a_crash_are_written_by_the_next_run(spark, data_root, monkeypatch):
+    from estatelake.plans import silver as job
+
+    bronze = _bronze(spark, data_root, "sf0.001").limit(300)
+    lake = Lake(tempfile.mkdtemp(prefix="silver-crash-"))
+    write_run = job.write_run
+
+    def dies_at_fact(rows, path, *rest):
+        if path == lake.fact:
+            raise OSError("executor host is gone")
+        return write_run(rows, path, *rest)
+
+    monkeypatch.setattr(job, "write_run", dies_at_fact)
+    with pytest.raises(OSError):
+        run_silver(spark, lake, bronze)
+    monkeypatch.setattr(job, "write_run", write_run)
+    run_silver(spark, lake, bronze)
+    stored = read_table(spark, lake.silver).select(*job.FACT_COLUMNS)
+    assert _rows(read_table(spark, lake.fact)) == _rows(stored) != []

@@ -161,11 +161,42 @@ def test_speed_layer_ignores_an_attempt_that_never_committed(spark):
     # A replay of the committed batch finds it and writes nothing more.
     from estatelake.streaming.speed import speed_batch_writer
     replayed = []
-    speed_batch_writer(target, on_batch=lambda b, n: replayed.append(n))(
+    speed_batch_writer(target, on_batch=lambda b, n: replayed.append(n), checkpoint=checkpoint)(
         cleaning.speed_clean(spark.createDataFrame(_message_rows(0, 3), schemas.MESSAGE)), 0)
     assert replayed == [] and read_speed_table(spark, target).count() == 21
 
 
+def test_a_new_checkpoint_on_an_old_target_loses_nothing(spark):
+    work = tempfile.mkdtemp(prefix="speed-new-")
+    for part, (start, n) in enumerate([(0, 5), (5, 7)]):
+        _write_messages(spark, f"{work}/messages-{part}", _message_rows(start, n))
+        messages = read_message_stream(spark, "files", path=f"{work}/messages-{part}")
+        run_speed_layer(messages, f"{work}/speed", f"{work}/checkpoint-{part}", available_now=True).awaitTermination()
+        if part == 0:
+            archive_bronze(messages, f"{work}/bronze", f"{work}/archive-0", available_now=True).awaitTermination()
+    assert read_speed_table(spark, f"{work}/speed").count() == 12
+    with pytest.raises(ValueError, match="another checkpoint"):
+        archive_bronze(messages, f"{work}/bronze", f"{work}/archive-1", available_now=True)
+
+
+def test_a_failed_mirror_is_repeated_on_replay(spark):
+    from estatelake.streaming.speed import speed_batch_writer
+    target, sent = tempfile.mkdtemp(prefix="speed-mirror-"), []
+
+    def mirror(rows, *_):
+        sent.append(rows.count())
+        if len(sent) == 1:
+            raise OSError("warehouse is away")
+
+    write = speed_batch_writer(target, warehouse=object(), mirror=mirror)
+    batch = cleaning.speed_clean(spark.createDataFrame(_message_rows(0, 7), schemas.MESSAGE))
+    with pytest.raises(OSError):
+        write(batch, 0)
+    write(batch, 0)
+    write(batch, 0)
+    assert sent == [7, 7] and read_speed_table(spark, target).count() == 7
+
+
 def test_empty_speed_table_reads_as_no_rows(spark):
     assert read_speed_table(spark, tempfile.mkdtemp(prefix="speed-empty-")).count() == 0
 
