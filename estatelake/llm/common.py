@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         if not batch.num_rows:
             continue
         sizes = batch.column(column)
-        sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(sizes), 0), dtype=np.int64)
+        sizes = np.asarray(pc.fill_null(pc.binary_length(sizes), 0), dtype=np.int64)
         part = np.cumsum(sizes) // max_bytes
         cuts = np.flatnonzero(np.diff(part)) + 1
         for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, batch.num_rows]):

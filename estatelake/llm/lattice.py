@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,7 +103,7 @@ def _first_meeting(own: np.ndarray, probed: np.ndarray, a: np.ndarray, b: np.nda
 def _links_in_tiles(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per row with links: the number of vectors it links to here, and the smallest id it reaches here."""
     for group in groups:
-        group = group.take(pa.compute.sort_indices(group.column("id")))
+        group = group.take(pc.sort_indices(group.column("id")))
         units = group.column("unit").to_pylist()
         if len({len(u) for u in units}) > 1:
             continue                                        # vectors of different widths hashed alike by chance
