@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake import schemas
@@ -38,6 +38,23 @@ def raw_listing_fields(json_text: Column | str) -> Column:
     return F.from_json(_c(json_text), schemas.RAW_LISTING)
 
 
+def is_json_value(text: Column | str) -> Column:
+    """Whether all of a text is exactly one JSON value, with white space around it allowed.
+
+    Spark's parsers ignore what follows the first value.  Text after it would have to close both an
+    array and an object to pass here, which no text can.
+    """
+    text = _c(text)
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let parsed objects repeat a field name, as JSON does; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_payload_text(value: Column | str) -> Column:
     """Message bytes as archived payload text.
 
@@ -45,9 +62,7 @@ def json_payload_text(value: Column | str) -> Column:
     holding the raw text, so the archive always holds JSON.  NULL stays NULL.
     """
     text = _c(value).cast("string")
-    # Wrapping in brackets makes a one-element array exactly when the text is one JSON value.
-    is_json = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     # to_json escapes the text into a one-element JSON array; its inner element is the literal.
     array = F.to_json(F.array(text))
     literal = F.substr(array, F.lit(2), F.length(array) - 2)
-    return F.when(text.isNull(), F.lit(None).cast("string")).when(is_json, text).otherwise(literal)
+    return F.when(text.isNull(), F.lit(None).cast("string")).when(is_json_value(text), text).otherwise(literal)

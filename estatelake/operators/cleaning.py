@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from estatelake import schemas
 from estatelake.config import BATCH_DEFAULTS, BATCH_REQUIRED, INT_FIELDS, LISTING_FIELDS, SPEED_DEFAULTS
-from estatelake.functions.json_fields import lenient_double, lenient_int, raw_listing_fields
+from estatelake.functions.json_fields import allow_repeated_names, is_json_value, lenient_double, lenient_int, raw_listing_fields
 from estatelake.functions.labels import normalize_label
 
 LABELS = ("location", "condition")
@@ -25,8 +25,34 @@ def decode_messages(messages: DataFrame, schema: str = schemas.SPEED_LISTING, ke
     all NULLs.  Strings are kept exactly.  With ``keep_position`` the log position is kept.
     """
     position = ["topic", "partition", "offset"] if keep_position else []
-    payload = F.from_json(F.col("value").cast("string"), schema, _NUMBERS).alias("payload")
-    return messages.select(*position, payload).select(*position, "payload.*")
+    return _decoded(messages, schema, position)
+
+
+def _decoded(messages: DataFrame, schema: str, keep: list[str]) -> DataFrame:
+    """``keep`` and the fields of every message value, labels only from JSON strings."""
+    allow_repeated_names(messages.sparkSession)
+    text = F.col("value").cast("string")
+    # Read as VARIANT, a text field keeps its JSON type; a plain STRING field would also take numbers.
+    exact = schema.replace("STRING", "VARIANT")
+    payload = F.when(is_json_value(text), F.from_json(text, exact, _NUMBERS)).alias("payload")
+    fields = messages.select(*keep, payload).select(*keep, "payload.*")
+    texts = {c: F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
+             for c, kind in fields.dtypes if kind == "variant"}
+    return fields.withColumns(texts)
+
+
+def rejected_listings(bronze: DataFrame) -> DataFrame:
+    """Deliveries that :func:`clean_listings` drops, with what ``failed``.
+
+    It is 'payload' for text that is not a JSON object, else the names of the required fields that are NULL.
+    """
+    allow_repeated_names(bronze.sparkSession)
+    flat = flatten_payload(bronze, ("ingest_time_utc", "topic", "partition", "offset", "payload_json"))
+    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in BATCH_REQUIRED])
+    is_object = is_json_value("payload_json") & F.col("payload_json").rlike(r"^\s*\{")
+    rejected = flat.withColumn("failed", missing).where("failed <> ''")
+    return rejected.select("ingest_time_utc", "topic", "partition", "offset",
+                           F.when(is_object, F.col("failed")).otherwise("payload").alias("failed"), "payload_json")
 
 
 def flatten_payload(bronze: DataFrame, envelope: Iterable[str] = ("ingest_time_utc", "topic", "partition", "offset",
@@ -95,6 +121,5 @@ def speed_clean(messages: DataFrame, defaults: Mapping[str, object] = SPEED_DEFA
     ``keep`` names message columns (such as ``timestamp``) to carry along.
     """
     keep = list(keep)
-    payload = F.from_json(F.col("value").cast("string"), schemas.SPEED_LISTING, _NUMBERS).alias("payload")
-    decoded = messages.select(*keep, payload).select(*keep, "payload.*")
+    decoded = _decoded(messages, schemas.SPEED_LISTING, keep)
     return normalize_labels(fill_defaults(decoded, defaults)).select(*LISTING_FIELDS, *keep)

@@ -36,6 +36,13 @@ def _measures(accuracy: int) -> dict[str, Column]:
     }
 
 
+
+def measures_of(spec: Mart, accuracy: int = MEDIAN_ACCURACY) -> list[Column]:
+    """The mart's measures as named aggregates."""
+    measures = _measures(accuracy)
+    return [measures[m].alias(m) for m in spec.measures]
+
+
 @dataclass(frozen=True)
 class Mart:
     """A mart: its grouping column, measures in output order, a group filter and a sort."""
@@ -75,8 +82,7 @@ def mart(silver: DataFrame, spec: Mart, now: datetime | None = None, accuracy: i
     rows = _with_decade(silver) if spec.group == "decade" else silver
     if spec.min_group is not None:
         rows = rows.where(F.col(spec.group) >= spec.min_group)
-    measures = _measures(accuracy)
-    out = rows.groupBy(spec.group).agg(*[measures[m].alias(m) for m in spec.measures])
+    out = rows.groupBy(spec.group).agg(*measures_of(spec, accuracy))
     if spec.sort:
         out = out.orderBy(spec.group)
     return _stamp(out, now)

@@ -22,6 +22,10 @@ class Lake:
     def silver(self) -> str:
         return self._p("silver")
 
+    @property
+    def quarantine(self) -> str:
+        return self._p("quarantine")
+
     @property
     def fact(self) -> str:
         return self._p("fact")

@@ -14,7 +14,7 @@ from estatelake.operators.marks import after_high_water, high_water_marks
 from estatelake.plans.layout import Lake
 from estatelake.session import run_stamp
 from estatelake.sources.bronze import read_bronze_json, read_bronze_parquet
-from estatelake.sources.lake import APPEND, REPLACE, committed_runs, current_paths, read_or_empty, write_run
+from estatelake.sources.lake import APPEND, REPLACE, committed_runs, current_paths, read_or_empty, stored, write_run
 from estatelake.sources.warehouse import Warehouse, write_warehouse
 
 SILVER_COLUMNS = tuple(schemas.columns(schemas.SILVER))
@@ -83,9 +83,9 @@ def run_silver(spark: SparkSession, lake: Lake, bronze: DataFrame | None = None,
         fact = read_or_empty(spark, lake.fact, schemas.FACT)
         if prior_fact is not None:
             fact = fact.unionByName(prior_fact.select(*FACT_COLUMNS))
-        rows = silver_rows(bronze, high_water_marks(fact))
+        rows = silver_rows(bronze, stored(high_water_marks(fact), "fact-marks"))
         stored_silver = read_or_empty(spark, lake.silver, schemas.SILVER)
-        rows = after_high_water(rows, high_water_marks(stored_silver))
+        rows = after_high_water(rows, stored(high_water_marks(stored_silver), "silver-marks"))
         kind = APPEND
     silver_run = write_run(rows, lake.silver, kind, stamp)
     written = spark.read.schema(schemas.SILVER).parquet(silver_run)

@@ -11,6 +11,7 @@ from estatelake.operators import cleaning, dedup, marks
 from estatelake.plans.silver import run_silver as silver_job
 from estatelake.queries.ingest import FLATTEN_BRONZE_SQL, canonical_time_sql, label_sql
 from estatelake.queries.tables import new_lake, stored_silver, table
+from estatelake.sources.lake import stored
 
 CLEAN_LISTINGS_SQL = f"""
 SELECT ingest_time_utc, topic, "partition", "offset", id, price, coalesce(sqft, 0) AS sqft,
@@ -138,7 +139,7 @@ def high_water_marks(spark: SparkSession, root: str) -> DataFrame:
 
 def new_since_marks(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows above the fact table's marks."""
-    fact_marks = marks.high_water_marks(table(spark, root, "fact_listings"))
+    fact_marks = stored(marks.high_water_marks(table(spark, root, "fact_listings")), "fact-marks")
     return marks.after_high_water(table(spark, root, "bronze_records"), fact_marks)
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.config import LISTINGS_TOPIC
-from estatelake.functions.json_fields import lenient_double, lenient_int
+from estatelake.functions.json_fields import allow_repeated_names, is_json_value, lenient_double, lenient_int
 
 
 def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
@@ -16,24 +16,24 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.xxhash64("file_name").alias("dump_id"), "file_name", "body")
 
 
-def _with_records(dumps: DataFrame) -> DataFrame:
-    # A body counts only when all of it is one JSON array; its elements are kept as VARIANT values,
-    # so every element, object or not, keeps its exact JSON value.
-    is_array = F.json_array_length("body").isNotNull()
-    records = F.from_json("body", "array<variant>")
-    return dumps.withColumn("_records", F.when(is_array, records))
+def _problem() -> Column:
+    """Why a body is not one JSON array; NULL when it is."""
+    return (F.when(~is_json_value("body"), "invalid JSON")
+            .when(F.json_array_length("body").isNull(), "not an array"))
 
 
 def rejected_dumps(dumps: DataFrame) -> DataFrame:
-    """Dumps that are not one JSON array (truncated text, an object wrapping the array, ...)."""
-    return (_with_records(dumps).where(F.col("_records").isNull())
-            .select("dump_id", "file_name", F.lit("not one JSON array").alias("reason")))
+    """Dumps that are not one JSON array, with the ``reason``: 'invalid JSON' or 'not an array'."""
+    allow_repeated_names(dumps.sparkSession)
+    return dumps.select("dump_id", "file_name", _problem().alias("reason")).where("reason IS NOT NULL")
 
 
 def dump_records(dumps: DataFrame) -> DataFrame:
     """One row per array element: ``dump_id``, ``position`` from 0, and the element as VARIANT."""
-    return (_with_records(dumps).where(F.col("_records").isNotNull())
-            .select("dump_id", F.posexplode("_records").alias("position", "record"))
+    allow_repeated_names(dumps.sparkSession)
+    # VARIANT elements keep their exact JSON value, objects or not.  A NULL array gives no rows.
+    records = F.when(_problem().isNull(), F.from_json("body", "array<variant>"))
+    return (dumps.select("dump_id", F.posexplode(records).alias("position", "record"))
             .withColumn("position", F.col("position").cast("int")))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.session import run_stamp
+from estatelake.session import run_stamp, scratch_path
 
 APPEND = "append"
 REPLACE = "replace"
@@ -93,6 +93,16 @@ def write_run(df: DataFrame, path: str, kind: str = APPEND, stamp: str | None =
     return run_path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a small table once to the shared work folder and read it back.
+
+    Spark then knows its size and can broadcast it without shuffling the other side first.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str, stamp: str | None = None) -> str:
     """Append rows to a table as a new run."""
     return write_run(df, path, APPEND, stamp)

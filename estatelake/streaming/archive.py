@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from estatelake import schemas
-from estatelake.functions.json_fields import json_payload_text
+from estatelake.functions.json_fields import allow_repeated_names, json_payload_text
 from estatelake.functions.times import iso_utc_text, time_partitions
 from estatelake.sources.lake import path_exists
 
@@ -19,6 +19,7 @@ def wrap_envelope(messages: DataFrame, now: Column | None = None) -> DataFrame:
     is copied, ``kafka_timestamp_ms`` is the message time in epoch milliseconds, ``payload_json``
     the value as JSON text, and ``dt``/``hour`` the UTC date and hour of the write.
     """
+    allow_repeated_names(messages.sparkSession)
     now = F.current_timestamp() if now is None else now
     dt, hour = time_partitions(now)
     return messages.select(

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("listing_messages", "bronze_records", "fact_listings", "listing_dumps", "valuation_requests",
-          "price_predictions", "model_runs")
+          "price_predictions", "silver_history", "silver_scores", "model_runs")
 
 # Columns whose value is the run time, so no two runs agree on them.
 RUN_TIME_COLUMNS = {"as_of_utc"}
