@@ -10,12 +10,13 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -24,19 +25,32 @@ from estatelake.llm.common import staged, text_slices
 from estatelake.llm.graph import connected_components
 
 WORDS_PER_SHINGLE = 5
-#: Documents are linked when 100 * intersection >= SIMILARITY * union.
+#: Unless told otherwise, documents are linked when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 85
 BUCKETS, MANTISSA_BITS = 256, 10
-#: Registers per band.  Two sets that are 85 % alike share no band with a chance below 1 in 20,000.
-BAND = 8
-#: Pairs whose estimate is this far below the limit are not verified: five standard errors.
-MARGIN = 0.112
+BANDS = 32
 
 _LOWER = bytes(c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def band_width(percent: int) -> int:
+    """Registers per band: two sets that are ``percent`` alike share no band with a chance below 1 in 20,000."""
+    return next(w for w in (8, 4, 2, 1) if (1 - (percent / 100) ** w) ** BANDS < 1 / 20_000)
+
+
+def least_estimate(percent: int) -> float:
+    """Pairs estimated below this are not verified: five standard errors under the limit."""
+    limit = percent / 100
+    return limit - 5 * (limit * (1 - limit) / BUCKETS) ** 0.5
+
+
+def least_shingles(percent: int) -> int:
+    """Smallest set that can be ``percent`` like another one without being equal: n of n + 1 shingles."""
+    return -(-percent // (100 - percent))
+
+
 class _WordHashes(dict):
     """Word -> 64-bit hash, emptied when it grows too large."""
 
@@ -110,19 +124,21 @@ def estimated_similarity(equal: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
     return (equal / BUCKETS - chance) / (1 - chance)
 
 
-def signatures(documents: DataFrame) -> DataFrame:
+def signatures(documents: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """doc_id, ``n_shingles``, a ``set_key`` equal for equal sets, and the ``sketch`` of every document.
 
-    Sets with fewer than six shingles can only be linked to equal ones and have no sketch.  A document
-    without words gets a key of its own.
+    Sets too small to be linked to other than equal ones have no sketch.  A document without words gets
+    a key of its own.
     """
+    least = least_shingles(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             ids, sets = part.column("doc_id"), [shingle_set(t) for t in part.column("text").to_pylist()]
             keys = [hashlib.blake2b(s.tobytes() or f"no words {i}".encode(), digest_size=16).digest()
                     for s, i in zip(sets, ids.to_pylist())]
             sketches: list[bytes | None] = [None] * len(sets)
-            if large := [i for i, s in enumerate(sets) if len(s) > 5]:
+            if large := [i for i, s in enumerate(sets) if len(s) >= least]:
                 for i, row in zip(large, hyper_min_hash([sets[i] for i in large])):
                     sketches[i] = row.tobytes()
             yield pa.record_batch([ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
@@ -133,14 +149,21 @@ def signatures(documents: DataFrame) -> DataFrame:
                                 "set_key binary, sketch binary")
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def band_keys(sketches: pd.Series) -> pd.Series:
+def band_keys(sketch: str, percent: int) -> Column:
     """One hash per band of registers."""
-    lanes = np.frombuffer(b"".join(sketches), dtype=np.uint64).reshape(len(sketches), BUCKETS // BAND, -1)
-    keys = np.broadcast_to(np.arange(BUCKETS // BAND, dtype=np.uint64), lanes.shape[:2])
-    for i in range(lanes.shape[2]):
-        keys = _mixed(keys + lanes[:, :, i])
-    return pd.Series(list(keys.view(np.int64)))
+    width = band_width(percent)
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def keys_of(sketches: pd.Series) -> pd.Series:
+        registers = np.frombuffer(b"".join(sketches), dtype=np.uint16).reshape(len(sketches), BUCKETS)
+        lanes = np.ascontiguousarray(registers[:, :BANDS * width]).view(f"u{min(2 * width, 8)}").astype(np.uint64)
+        lanes = lanes.reshape(len(sketches), BANDS, -1)
+        keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), lanes.shape[:2])
+        for i in range(lanes.shape[2]):
+            keys = _mixed(keys + lanes[:, :, i])
+        return pd.Series(list(keys.view(np.int64)))
+
+    return keys_of(sketch)
 
 
 @F.pandas_udf(DoubleType())
@@ -154,41 +177,42 @@ def _registers(group: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
 
 
-def _likely_pairs(group: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _likely_pairs(group: pa.RecordBatch, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a tile's rows from different components whose sketches look alike enough.
 
     Each pair is left to the first band in which it shares a bucket.
     """
     part, size = group.column("component").to_numpy(), group.column("n_shingles").to_numpy().astype(float)
     registers, band = _registers(group), group.column("band")[0].as_py()
+    width, least = band_width(percent), least_estimate(percent)
     left, right = np.nonzero(comparable(group) & (part[:, None] != part[None, :]))
     chosen = []
     for at in range(0, len(left), 20_000):
         a, b = left[at:at + 20_000], right[at:at + 20_000]
         equal = registers[a] == registers[b]
-        first = equal.reshape(len(a), -1, BAND).all(axis=2).argmax(axis=1) == band
-        chosen.append(first & (estimated_similarity(equal.sum(axis=1), size[a], size[b]) >= SIMILARITY / 100 - MARGIN))
+        first = equal[:, :BANDS * width].reshape(len(a), BANDS, width).all(axis=2).argmax(axis=1) == band
+        chosen.append(first & (estimated_similarity(equal.sum(axis=1), size[a], size[b]) >= least))
     good = np.concatenate(chosen) if chosen else np.zeros(0, dtype=bool)
     return left[good], right[good]
 
 
-def _rows_with_likely_pairs(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rows_with_likely_pairs(groups: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for group in groups:
-        found = np.unique(np.concatenate(_likely_pairs(group)))
+        found = np.unique(np.concatenate(_likely_pairs(group, percent)))
         if len(found):
             yield group.take(pa.array(found))
 
 
-def _joining_links(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _joining_links(groups: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Verified links (a, b) that join components within a tile; links inside what is joined add nothing."""
     for group in groups:
         ids, root = group.column("id").to_numpy(), group.column("component").to_numpy().copy()
         sets = [np.array(s, dtype=np.int64) for s in group.column("shingles").to_pylist()]
         links = []
-        for a, b in zip(*(side.tolist() for side in _likely_pairs(group))):
+        for a, b in zip(*(side.tolist() for side in _likely_pairs(group, percent))):
             if root[a] != root[b]:
                 both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                if 100 * both >= SIMILARITY * (len(sets[a]) + len(sets[b]) - both):
+                if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
                     links.append((ids[a], ids[b]))
                     root[root == root[b]] = root[a]
         if links:
@@ -206,16 +230,17 @@ def full_sets(ids: DataFrame, documents: DataFrame) -> DataFrame:
     return staged(texts.select("doc_id", shingles("text").alias("shingles")), "shingle-sets")
 
 
-def verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
     sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), documents)
     side = lambda n: sets.select(F.col("doc_id").alias(n), F.col("shingles").alias(f"{n}_set"))
     both = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .filter(100 * both >= SIMILARITY * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
+            .filter(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
 
 
-def links_across(members: DataFrame, component: DataFrame, sketched: DataFrame, documents: DataFrame) -> DataFrame:
+def links_across(members: DataFrame, component: DataFrame, sketched: DataFrame, documents: DataFrame,
+                 percent: int) -> DataFrame:
     """Links between different components that share a bucket.
 
     Tiles first pick the rows whose sketches look alike across components.  Only those get their full
@@ -227,15 +252,15 @@ def links_across(members: DataFrame, component: DataFrame, sketched: DataFrame,
         .filter("low < high").select("bucket")
     rows = placed.join(mixed, "bucket").select("bucket", "band", "members", "id", "component").join(sketched, "id")
     tiles = tiled(rows, "id")
-    picked = staged(map_tiles(tiles, _rows_with_likely_pairs, tiles.schema), "likely-rows")
+    picked = staged(map_tiles(tiles, partial(_rows_with_likely_pairs, percent=percent), tiles.schema), "likely-rows")
     sets = full_sets(picked.select(F.col("id").alias("doc_id")), documents).withColumnRenamed("doc_id", "id")
-    return map_tiles(picked.join(sets, "id"), _joining_links, "a bigint, b bigint")
+    return map_tiles(picked.join(sets, "id"), partial(_joining_links, percent=percent), "a bigint, b bigint")
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """Per document: doc_id, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Documents are linked when their shingle sets are at least 85 % alike.  ``component_id`` is the
+    Documents are linked when their shingle sets are at least ``percent`` alike.  ``component_id`` is the
     smallest doc_id reachable over links, and ``kept`` marks that document.  Texts that are NULL or have
     no words are linked with nothing.  A row without a doc_id has no component and is not kept.
 
@@ -244,22 +269,22 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     3. Buckets that still hold several components compare members across components, tile by tile, so
        no link between components is missed.
     """
-    signed = staged(signatures(documents), "signatures")
+    signed = staged(signatures(documents, percent), "signatures")
     distinct = staged(signed.filter("doc_id IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         "distinct-sets")
     sketched = distinct.filter("sketch IS NOT NULL").select("id", "n_shingles", "sketch")
-    bands = sketched.select("id", F.posexplode(band_keys("sketch")).alias("band", "bucket"))
+    bands = sketched.select("id", F.posexplode(band_keys("sketch", percent)).alias("band", "bucket"))
     members = staged(bands.join(shared_buckets(bands, "id"), "bucket"), "band-members")
 
     side = lambda n: sketched.select(F.col("id").alias(n), F.col("n_shingles").alias(f"{n}_size"), F.col("sketch").alias(f"{n}_sketch"))
     stars = members.filter("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     likely = (stars.join(side("a"), "a").join(side("b"), "b")
-              .filter(similarity("a_sketch", "b_sketch", "a_size", "b_size") >= SIMILARITY / 100 - MARGIN))
-    links = staged(verified(staged(likely.select("a", "b"), "star-pairs"), documents), "star-links")
+              .filter(similarity("a_sketch", "b_sketch", "a_size", "b_size") >= least_estimate(percent)))
+    links = staged(verified(staged(likely.select("a", "b"), "star-pairs"), documents, percent), "star-links")
 
     component = connected_components(links)
-    more = links_across(members, component, sketched, documents)
+    more = links_across(members, component, sketched, documents, percent)
     component = staged(connected_components(links.union(more)), "components")
 
     groups = distinct.select("set_key", "id").join(component.withColumnRenamed("node", "id"), "id", "left") \
@@ -269,11 +294,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """The rows of ``documents`` without near-duplicates: one document of each group stays.
 
     Rows without a doc_id stay as they are.
     """
-    groups = near_duplicate_groups(documents)
+    groups = near_duplicate_groups(documents, percent)
     gone = staged(groups.filter("NOT kept AND doc_id IS NOT NULL").select("doc_id"), "near-duplicates")
     return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
