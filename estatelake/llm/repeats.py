@@ -5,6 +5,9 @@ Texts stay in blocks of documents.  Each passage has an anchor: the 24-byte wind
 smallest hash.  Equal passages have equal anchors, so only the surroundings of anchors that occur in
 several documents travel.  They meet by anchor hash, a suffix array puts equal passages side by side,
 and each block learns which of its bytes to drop.
+
+The surroundings of an anchor with very many places would not fit one task.  Each block sorts its own
+and sends every distinct passage once, with its smallest document; these meet by passage instead.
 """
 
 from __future__ import annotations
@@ -26,6 +29,10 @@ REACH = PASSAGE + WINDOWS - 1
 SEGMENT = REACH + 5
 #: Bytes of text per block, and per group of anchors.
 BLOCK_BYTES = 8_000_000
+#: Anchors with more places than this are common: their passages meet one by one.
+COMMON = 20_000
+#: What a message between blocks and parts holds.
+SURROUNDINGS, PASSAGES, PLACES = range(3)
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -152,26 +159,59 @@ def first_documents(segments: np.ndarray, documents: np.ndarray) -> np.ndarray:
     return out
 
 
-def _first_by_sorting(segments: np.ndarray, lengths: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """The same for any segments: a suffix array puts equal passages side by side."""
-    never = np.iinfo(np.int64).max
+def _side_by_side(segments: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and column of every whole passage, equal ones side by side, and where each distinct one begins."""
     order = suffix_array(segments.ravel())
     row, column = np.divmod(order, REACH)
     whole = column + PASSAGE <= lengths[row]
     order, row, column = order[whole], row[whole], column[whole]
-    out = np.full((len(segments), WINDOWS), never)
-    if len(order):
-        words = _eight_bytes(np.concatenate([segments.ravel(), np.zeros(7, np.uint8)]))
-        common = np.ones(len(order) - 1, dtype=bool)          # neighbours whose common prefix is a whole passage
-        for i in (*range(0, PASSAGE - 8, 8), PASSAGE - 8):
-            at = words[order + i]
-            common &= at[1:] == at[:-1]
-        starts = np.concatenate([[0], np.flatnonzero(~common) + 1])
+    if not len(order):
+        return row, column, order
+    words = _eight_bytes(np.concatenate([segments.ravel(), np.zeros(7, np.uint8)]))
+    common = np.ones(len(order) - 1, dtype=bool)              # neighbours whose common prefix is a whole passage
+    for i in (*range(0, PASSAGE - 8, 8), PASSAGE - 8):
+        at = words[order + i]
+        common &= at[1:] == at[:-1]
+    return row, column, np.concatenate([[0], np.flatnonzero(~common) + 1])
+
+
+def _first_by_sorting(segments: np.ndarray, lengths: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """The same for any segments: a suffix array puts equal passages side by side."""
+    row, column, starts = _side_by_side(segments, lengths)
+    out = np.full((len(segments), WINDOWS), np.iinfo(np.int64).max)
+    if len(row):
         lowest = np.minimum.reduceat(documents[row], starts)
-        out[row, column] = np.repeat(lowest, np.diff([*starts, len(order)]))
+        out[row, column] = np.repeat(lowest, np.diff([*starts, len(row)]))
     return out
 
 
+def distinct_passages(segments: np.ndarray, lengths: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct passages in ``segments``, the smallest document of each, and the number of every start's passage.
+
+    Starts without a whole passage get the number after the last.
+    """
+    row, column, starts = _side_by_side(segments, lengths)
+    numbers = np.full((len(segments), WINDOWS), len(starts), dtype=np.uint32)
+    if not len(row):
+        return np.zeros((0, PASSAGE), np.uint8), np.zeros(0, np.int64), numbers
+    numbers[row, column] = np.repeat(np.arange(len(starts)), np.diff([*starts, len(row)]))
+    passages = segments[row[starts][:, None], column[starts][:, None] + np.arange(PASSAGE)]
+    return passages, np.minimum.reduceat(documents[row], starts), numbers
+
+
+def _passage_hashes(passages: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(passages), dtype=np.uint64)
+    for i in (*range(0, PASSAGE - 8, 8), PASSAGE - 8):
+        hashes = (hashes ^ np.ascontiguousarray(passages[:, i:i + 8]).view(np.uint64).ravel()) * _MIX
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
+
+
+def _masks(first: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Bit masks of the starts whose passage has a smaller document than the place itself."""
+    return ((first < ids[:, None]) @ (1 << np.arange(WINDOWS))).astype(np.uint32)
+
+
 def _ordered(table: pa.Table) -> pa.Table:
     """A block's rows in an order that every step repeats; equal rows are interchangeable."""
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -210,29 +250,43 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
                               F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                               F.struct(*[c for c in documents.columns if c != "text"]).alias("row"))
     slim = blocks.drop("row")
+    messages = {"block": "int", "kind": "int"} | dict.fromkeys(("rows", "segment", "ids", "texts", "starts", "numbers"), "binary")
 
     def block_anchors(table: pa.Table) -> pa.Table:
-        """Anchors of a block's documents by part: those in one document and those in several."""
-        found = [np.unique(anchors(t)[1]) for i, t in _texts(table) if i is not None]
-        hashes, documents_with = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-        rows = [(part, table.column("block")[0].as_py(), np.unique(_short(h[n == 1])).tobytes(), np.unique(_short(h[n > 1])).tobytes())
-                for part, (h, n) in _by_part(hashes % np.uint64(parts), hashes, documents_with)]
-        return pa.table([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 4, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-                        names=["part", "block", "once", "often"])
+        """Anchors of a block's documents by part: those in one document, those in several, and further places."""
+        every = [anchors(t)[1] for i, t in _texts(table) if i is not None]
+        join = lambda found: np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+        (hashes, documents_with), (_, places) = join(map(np.unique, every)), join(every)
+        rows = [(part, table.column("block")[0].as_py(), np.unique(_short(h[n == 1])).tobytes(), np.unique(_short(h[n > 1])).tobytes(),
+                 _short(h[p > 1]).tobytes(), (p[p > 1] - 1).astype(np.uint32).tobytes())
+                for part, (h, n, p) in _by_part(hashes % np.uint64(parts), hashes, documents_with, places)]
+        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
+        return pa.table([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, kinds)],
+                        names=["part", "block", "once", "often", "again", "times"])
 
     def shared_anchors(table: pa.Table) -> pa.Table:
-        """For each block, which of its anchors in this part occur in several documents."""
-        once, often = ([np.frombuffer(b, dtype=np.uint32) for b in table.column(c).to_pylist()] for c in ("once", "often"))
+        """For each block, which of its anchors in this part occur in several documents, and the common ones of all."""
+        once, often, again, times = ([np.frombuffer(b, dtype=np.uint32) for b in table.column(c).to_pylist()]
+                                     for c in ("once", "often", "again", "times"))
         values, counts = np.unique(np.concatenate(once + often + often), return_counts=True)
         shared = values[counts > 1]
         own = [np.intersect1d(np.concatenate(x), shared).tobytes() for x in zip(once, often)]
-        return pa.table([table.column("part"), table.column("block"), pa.array(own, pa.binary())], names=["part", "block", "shared"])
+        places = counts.astype(np.int64)
+        np.subtract.at(places, np.searchsorted(values, np.concatenate(often)), 1)
+        np.add.at(places, np.searchsorted(values, np.concatenate(again)), np.concatenate(times))
+        common = np.intersect1d(values[places > COMMON], shared)
+        common = [np.intersect1d(np.frombuffer(x, dtype=np.uint32), common).tobytes() for x in own]
+        return pa.table([table.column("part"), table.column("block"), pa.array(own, pa.binary()), pa.array(common, pa.binary())],
+                        names=["part", "block", "shared", "common"])
 
     def segments(key, texts: pa.Table, shared: pa.Table) -> pa.Table:
-        """Surroundings of a block's shared anchors by part, each distinct one once, with its places."""
-        wanted = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [
+        """Surroundings of a block's shared anchors by part, each distinct one once, with its places.
+
+        Of common anchors, the distinct passages go to parts of their own, and the places only back to the block.
+        """
+        wanted, common = (np.unique(np.concatenate([np.zeros(0, np.uint64)] + [
             (np.frombuffer(b, dtype=np.uint32).astype(np.uint64) << np.uint64(32)) + np.uint64(p)
-            for p, b in zip(shared.column("part").to_pylist(), shared.column("shared").to_pylist())]))
+            for p, b in zip(shared.column("part").to_pylist(), shared.column(c).to_pylist())])) for c in ("shared", "common"))
         found = []
         for at, (doc_id, text) in enumerate(_texts(_ordered(texts))):
             places, hashes = anchors(text)
@@ -247,17 +301,51 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
             rows = padded[starts[:, None] + np.arange(REACH)]
             rows[np.arange(REACH) >= lengths[:, None]] = 0
             rows = np.concatenate([rows, lengths[:, None].astype(np.uint8), _short(hashes[hit])[:, None].view(np.uint8)], axis=1)
-            found.append((part[hit].astype(np.int64), rows, np.full(len(starts), doc_id), np.full(len(starts), at), starts))
-        out = []
+            found.append((part[hit].astype(np.int64), rows, np.full(len(starts), doc_id), np.full(len(starts), at), starts, np.isin(codes[hit], common)))
+        out, block = [], key[0].as_py()
+
+        def send(part: int, kind: int, rows=(), segment=(), ids=(), texts_at=(), starts=(), numbers=()) -> None:
+            longs = np.asarray(ids, dtype=np.int64).tobytes()
+            ints = [np.asarray(c, dtype=np.uint32).tobytes() for c in (segment, texts_at, starts, numbers)]
+            out.append((part, block, kind, np.asarray(rows, dtype=np.uint8).tobytes(), ints[0], longs, *ints[1:]))
+
         if found:
-            for part, (rows, ids, texts_at, starts) in _by_part(*(np.concatenate(c) for c in zip(*found))):
-                distinct, same = _distinct_rows(rows)
-                out.append((part, key[0].as_py(), distinct.tobytes(),
-                            same.astype(np.uint32).tobytes(), ids.astype(np.int64).tobytes(), texts_at.astype(np.uint32).tobytes(),
-                            starts.astype(np.uint32).tobytes()))
-        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
-        return pa.table([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 7, kinds)],
-                        names=["part", "block", "rows", "segment", "ids", "texts", "starts"])
+            *columns, apart = (np.concatenate(c) for c in zip(*found))
+            for part, (rows, *places) in _by_part(*(c[~apart] for c in columns)):
+                send(part, SURROUNDINGS, *_distinct_rows(rows), *places)
+            if apart.any():
+                _, rows, ids, *places = (c[apart] for c in columns)
+                distinct, same = _distinct_rows(rows[:, :REACH + 1])
+                lowest = np.full(len(distinct), np.iinfo(np.int64).max)
+                np.minimum.at(lowest, same, ids)
+                passages, first, numbers = distinct_passages(
+                    np.ascontiguousarray(distinct[:, :REACH]), distinct[:, REACH].astype(np.int64), lowest)
+                for part, (some, lows, n) in _by_part(_passage_hashes(passages) % np.uint64(parts), passages, first, np.arange(len(first))):
+                    send(part, PASSAGES, some, ids=lows, numbers=n)
+                send(block, PLACES, (), same, ids, *places, numbers)
+        kinds = [*[pa.int32()] * 3, *[pa.binary()] * 6]
+        return pa.table([pa.array(c, k) for c, k in zip(list(zip(*out)) or [[]] * 9, kinds)], names=["part", *messages])
+
+    def answers(table: pa.Table) -> pa.Table:
+        """What a part tells each block; places that a block has sent to itself pass unchanged."""
+        kind = table.column("kind").to_numpy()
+        out = [table.select(list(messages)).filter(pa.array(kind == PLACES))]
+        for k, answer in ((SURROUNDINGS, repeated_places), (PASSAGES, first_of_passages)):
+            if (kind == k).any():
+                some = answer(table.filter(pa.array(kind == k)))
+                empty = pa.array([b""] * len(some), pa.binary())
+                values = {c: some.column(c) if c in some.column_names else empty for c in messages}
+                out.append(pa.table(values | {"kind": pa.array([k] * len(some), pa.int32())}))
+        return pa.concat_tables([t.cast(out[0].schema) for t in out])
+
+    def first_of_passages(table: pa.Table) -> pa.Table:
+        """For each block, the smallest of all documents with each passage it has sent."""
+        rows = [np.frombuffer(b, dtype=np.uint8).reshape(-1, PASSAGE) for b in table.column("rows").to_pylist()]
+        distinct, same = _distinct_rows(np.concatenate(rows))
+        first = np.full(len(distinct), np.iinfo(np.int64).max)
+        np.minimum.at(first, same, np.frombuffer(b"".join(table.column("ids").to_pylist()), dtype=np.int64))
+        ids = [f.tobytes() for f in np.split(first[same], np.cumsum([len(r) for r in rows])[:-1])]
+        return pa.table([table.column("block"), pa.array(ids, pa.binary()), table.column("numbers")], names=["block", "ids", "numbers"])
 
     def repeated_places(table: pa.Table) -> pa.Table:
         """For each block, the places whose passages also start in a smaller document, as bit masks."""
@@ -273,17 +361,29 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
         smallest = np.full(len(distinct), np.iinfo(np.int64).max)
         np.minimum.at(smallest, same, lowest)
         first = first_documents(distinct, smallest)[same]
-        bits, out = 1 << np.arange(WINDOWS), []
+        out = []
         for s, k, i, text, at in zip(segment, shift, ids, texts, starts):
-            masks = ((first[s + np.int64(k)] < i[:, None]) @ bits).astype(np.uint32)
+            masks = _masks(first[s + np.int64(k)], i)
             hit = masks > 0
             out.append((text[hit].tobytes(), at[hit].tobytes(), masks[hit].tobytes()))
         return pa.table([table.column("block"), *[pa.array(c, pa.binary()) for c in zip(*out)]],
-                        names=["block", "texts", "starts", "masks"])
+                        names=["block", "texts", "starts", "numbers"])
 
     def finished(key, texts: pa.Table, repeats: pa.Table) -> pa.Table:
-        join = lambda name: np.frombuffer(b"".join(repeats.column(name).to_pylist()), dtype=np.uint32)
-        owners, starts, masks = join("texts"), join("starts"), join("masks")
+        kinds = repeats.column("kind").to_numpy()
+
+        def join(kind: int, name: str) -> np.ndarray:
+            some = repeats.column(name).filter(pa.array(kinds == kind)).to_pylist()
+            return np.frombuffer(b"".join(some), dtype=np.int64 if name == "ids" else np.uint32)
+
+        owners, starts, masks = (join(SURROUNDINGS, c) for c in ("texts", "starts", "numbers"))
+        if (kinds == PLACES).any():
+            numbers = join(PASSAGES, "numbers")
+            first = np.full(len(numbers) + 1, np.iinfo(np.int64).max)
+            first[numbers] = join(PASSAGES, "ids")
+            around = first[join(PLACES, "numbers").reshape(-1, WINDOWS)]
+            more = join(PLACES, "texts"), join(PLACES, "starts"), _masks(around[join(PLACES, "segment")], join(PLACES, "ids"))
+            owners, starts, masks = (np.concatenate(c) for c in zip((owners, starts, masks), more))
         order = np.argsort(owners, kind="stable")
         owners, starts, masks = owners[order], starts[order].astype(np.int64), masks[order]
         texts, flagged = _ordered(texts), []
@@ -295,11 +395,11 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
             flagged.append((text, np.cumsum(depth)[:len(text)] > 0))
         return pa.table(finish(texts, flagged), names=schema.names)
 
-    found = (slim.groupBy("block").applyInArrow(block_anchors, "part int, block int, once binary, often binary")
-             .groupBy("part").applyInArrow(shared_anchors, "part int, block int, shared binary"))
+    found = (slim.groupBy("block").applyInArrow(block_anchors, "part int, block int, once binary, often binary, again binary, times binary")
+             .groupBy("part").applyInArrow(shared_anchors, "part int, block int, shared binary, common binary"))
     around = slim.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
-        segments, "part int, block int, rows binary, segment binary, ids binary, texts binary, starts binary")
-    repeats = around.groupBy("part").applyInArrow(repeated_places, "block int, texts binary, starts binary, masks binary")
+        segments, "part int, " + ", ".join(f"{c} {kind}" for c, kind in messages.items()))
+    repeats = around.groupBy("part").applyInArrow(answers, ", ".join(f"{c} {kind}" for c, kind in messages.items()))
     return blocks.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(finished, schema)
 
 

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from estatelake.llm import repeats
 
@@ -41,8 +42,10 @@ def repeated_bytes(rows: list[tuple]) -> list[np.ndarray]:
     return out
 
 
-def test_removed_bytes_equal_a_plain_search(spark, monkeypatch):
+@pytest.mark.parametrize("common", [repeats.COMMON, 12, 0])
+def test_removed_bytes_equal_a_plain_search(spark, monkeypatch, common):
     monkeypatch.setattr(repeats, "BLOCK_BYTES", 3000)          # several blocks
+    monkeypatch.setattr(repeats, "COMMON", common)
     rows = sample_rows()
     expected = []
     for (doc_id, text, *_), flags in zip(rows, repeated_bytes(rows)):
@@ -54,6 +57,25 @@ def test_removed_bytes_equal_a_plain_search(spark, monkeypatch):
     assert sum(r[2] for r in found) > 0
 
 
+def test_a_passage_in_all_documents_does_not_meet_in_one_task(spark, monkeypatch):
+    whole = repeats.first_documents
+
+    def bounded(segments: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        assert len(segments) <= 100
+        return whole(segments, documents)
+
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(repeats, "COMMON", 50, raising=False)
+    monkeypatch.setattr(repeats, "first_documents", bounded)
+    rng = random.Random(8)
+    prose = lambda: "".join(rng.choice("abcdefgh ") for _ in range(60))
+    shared = prose()
+    rows = [(i, prose() + shared + prose(), 180, "x", i) for i in range(400)]
+    found = {r["doc_id"]: r["n_removed"] for r in repeats.repeat_digests(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: int(flags.sum()) for (i, *_), flags in zip(rows, repeated_bytes(rows))}
+    assert found[0] == 0 and min(found[i] for i in range(1, 400)) >= 60
+
+
 def test_cleaned_documents_keep_rows_columns_and_whole_characters(spark):
     rows = sample_rows()
     documents = spark.createDataFrame(rows, SCHEMA)
