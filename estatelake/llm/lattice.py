@@ -44,7 +44,10 @@ def nearest_e8(points: np.ndarray) -> np.ndarray:
 
 
 def cells(vectors: np.ndarray, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
-    """Own and probed cell of every unit vector in every table, as 64-bit hashes (equal: nothing to probe)."""
+    """Own and probed cell of every unit vector in every table, as 64-bit hashes (equal: nothing to probe).
+
+    Vectors of different widths share no cell.
+    """
     own, probed = [], []
     for table in range(TABLES):
         plane = np.random.default_rng([seed, table, vectors.shape[1]]).normal(size=(vectors.shape[1], 8)) * SCALE
@@ -52,7 +55,7 @@ def cells(vectors: np.ndarray, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
         centre = nearest_e8(points)
         beyond = nearest_e8(centre + 2 * (points - centre))      # the cell reached by going on outwards
         for cell, into in ((centre, own), (beyond, probed)):
-            code = np.full(len(cell), table + 1, dtype=np.uint64)
+            code = np.full(len(cell), vectors.shape[1] * TABLES + table + 1, dtype=np.uint64)
             for column in (2 * cell).astype(np.int64).view(np.uint64).T:
                 code = (code ^ column) * np.uint64(0x9E3779B97F4A7C15)
                 code ^= code >> np.uint64(29)
@@ -105,16 +108,18 @@ def _links_in_tiles(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for group in groups:
         group = group.take(pc.sort_indices(group.column("id")))
         units = group.column("unit").to_pylist()
-        if len({len(u) for u in units}) > 1:
-            continue                                        # vectors of different widths hashed alike by chance
-        vectors = np.frombuffer(b"".join(units), dtype=np.float64).reshape(len(units), -1)
-        a, b = np.nonzero(comparable(group) & (vectors @ vectors.T >= COSINE))
+        widths, alike = np.array([len(u) for u in units]), np.zeros((len(units), len(units)), dtype=bool)
+        for width in np.unique(widths):                     # more than one only where hashes clash
+            rows = np.flatnonzero(widths == width)
+            vectors = np.frombuffer(b"".join(units[i] for i in rows), dtype=np.float64).reshape(len(rows), -1)
+            alike[np.ix_(rows, rows)] = vectors @ vectors.T >= COSINE
+        a, b = np.nonzero(comparable(group) & alike)
         own, probed = (np.array(group.column(c).to_pylist(), dtype=np.int64) for c in ("own", "probed"))
-        cell = group.column("cell").to_numpy()[0]
+        cell = group.column("cell").to_numpy()
         here = np.zeros(len(a), dtype=bool)
         for at in range(0, len(a), 50_000):
             part = slice(at, at + 50_000)
-            here[part] = _first_meeting(own, probed, a[part], b[part]) == cell
+            here[part] = _first_meeting(own, probed, a[part], b[part]) == cell[a[part]]
         a, b = a[here], b[here]
         if not len(a):
             continue

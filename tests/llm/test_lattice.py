@@ -42,6 +42,18 @@ def test_links_and_groups_equal_all_pairs(spark):
         assert found[r[0]]["n_links"] == 0 and found[r[0]]["kept"]
 
 
+def test_vectors_of_another_width_cost_no_links(spark):
+    rng = np.random.default_rng(4)
+    centre = rng.normal(size=32)
+    narrow = [(i, (centre + rng.normal(size=32) * 0.25).tolist(), 1, None, None) for i in range(100)]
+    wide = [(1000 + i, rng.normal(size=64).tolist(), 1, None, None) for i in range(2000)]
+    links = lambda rows: {r["vec_id"]: r["n_links"] for r in lattice.near_duplicate_vectors(
+        spark.createDataFrame(rows, SCHEMA)).filter("vec_id < 1000").collect()}
+    alone = links(narrow)
+    assert sum(alone.values()) > 1000
+    assert links(narrow + wide) == alone
+
+
 def test_no_vectors(spark):
     assert lattice.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
