@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.llm import bpe, classifier, language_model, lattice, licenses, near_duplicates, packing, quality, repeats
+from estatelake.llm import (
+    alignment,
+    bpe,
+    classifier,
+    decontamination,
+    language_model,
+    lattice,
+    licenses,
+    near_duplicates,
+    packing,
+    periodic,
+    quality,
+    repeats,
+)
 from estatelake.llm.common import crc_remainder, read_table
 
 
@@ -75,3 +88,29 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = crc_remainder("doc_id", 7) == 2
     scored = language_model.score_documents(read_table(spark, folder, "documents"), ~held_out)
     return scored.withColumn("held_out", held_out)
+
+
+def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat ten words of a benchmark item, or a shorter item as a whole."""
+    found = decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every text, the longest one, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"),
+                                                               r["period"].cast("string")), F.lit("\n")))
+    return periodic.find_runs(documents).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model line up in every document."""
+    return alignment.alignment_digests(read_table(spark, folder, "documents"), "byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
