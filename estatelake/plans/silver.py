@@ -14,7 +14,7 @@ from estatelake.operators.marks import after_high_water, high_water_marks
 from estatelake.plans.layout import Lake
 from estatelake.session import run_stamp
 from estatelake.sources.bronze import read_bronze_json, read_bronze_parquet
-from estatelake.sources.lake import APPEND, REPLACE, committed_runs, current_paths, read_or_empty, stored, write_run
+from estatelake.sources.lake import APPEND, REPLACE, committed_runs, current_runs, read_or_empty, stored, write_run
 from estatelake.sources.warehouse import Warehouse, write_warehouse
 
 SILVER_COLUMNS = tuple(schemas.columns(schemas.SILVER))
@@ -46,11 +46,10 @@ def read_bronze(spark: SparkSession, lake: Lake, input_format: str = "parquet")
 def finish_fact(spark: SparkSession, lake: Lake) -> list[str]:
     """Write the fact runs that a job left out when it died after its silver run; return their folders."""
     have, written = set(committed_runs(spark, lake.fact)), []
-    for path in current_paths(spark, lake.silver):
-        name = path.rsplit("/", 1)[1]
+    for name in current_runs(spark, lake.silver):
         if name not in have:
             stamp, kind = name.rsplit(".", 1)
-            rows = spark.read.schema(schemas.SILVER).parquet(path)
+            rows = spark.read.schema(schemas.SILVER).parquet(f"{lake.silver}/{name}")
             written.append(write_run(rows.select(*FACT_COLUMNS), lake.fact, kind, stamp))
     return written
 

@@ -2,9 +2,10 @@
 
 A table is a folder of run folders, each one Spark write.  ``<stamp>.replace`` starts a new
 generation and ``<stamp>.append`` adds rows to the current one.  A reader takes the newest
-committed replace run and every committed append run after it.  Nothing is ever deleted: a job
-that dies half-way leaves an uncommitted run that readers skip, and an older generation stays
-readable by path.  A plain Parquet file or folder is read as a one-run table.
+committed replace run and every committed append run after it.  ``<stamp>.fold`` holds the rows of
+many small runs in few files: a reader takes it instead of them as long as all of them are current.
+Nothing is ever deleted: a job that dies half-way leaves an uncommitted run that readers skip, and an
+older generation stays readable by path.  A plain Parquet file or folder is read as a one-run table.
 """
 
 from __future__ import annotations
@@ -15,7 +16,12 @@ from estatelake.session import run_stamp, scratch_path
 
 APPEND = "append"
 REPLACE = "replace"
+FOLD = "fold"
 _COMMITTED = "_SUCCESS"
+#: Table beside the runs that says which runs each fold stands for; readers of the folder skip the name.
+_FOLDS = "_folds"
+#: Runs below this size are folded; a fold's files have about this many bytes.
+SMALL_RUN, FILE_BYTES = 1 << 30, 256 << 20
 
 
 class TableNotFound(FileNotFoundError):
@@ -34,28 +40,92 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def committed_runs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the committed run folders of a table, oldest first."""
+def is_committed(spark: SparkSession, run_path: str) -> bool:
+    """Whether Spark has committed the write of a run folder."""
+    return path_exists(spark, f"{run_path}/{_COMMITTED}")
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the folders below a path; none if it does not exist."""
     fs, jpath = _jvm_fs(spark, path)
     if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
         return []
-    names = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.endswith((f".{APPEND}", f".{REPLACE}")):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), _COMMITTED)):
-                names.append(name)
-    return sorted(names)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def committed_folds(spark: SparkSession, path: str) -> dict[str, set[str]]:
+    """The committed folds of a table, each with the runs it stands for."""
+    folds: dict[str, set[str]] = {}
+    if path_exists(spark, f"{path}/{_FOLDS}/{_COMMITTED}"):
+        for fold, run in spark.read.schema("fold STRING, run STRING").parquet(f"{path}/{_FOLDS}").collect():
+            folds.setdefault(fold, set()).add(run)
+    return {fold: runs for fold, runs in folds.items() if is_committed(spark, f"{path}/{fold}")}
+
+
+def with_folds(runs: list[str], folds: dict[str, set[str]]) -> list[str]:
+    """``runs`` with folds in place of those they stand for; newer folds go first, and each needs all its runs."""
+    left, chosen = set(runs), []
+    for fold in sorted(folds, reverse=True):
+        if folds[fold] <= left:
+            left -= folds[fold]
+            chosen.append(fold)
+    return [*sorted(chosen), *[r for r in runs if r in left]]
+
+
+def write_fold(rows: DataFrame, path: str, runs: set[str], size: int) -> str:
+    """Write ``rows``, which are those of ``runs``, as one fold of about ``size`` bytes in few files.
+
+    The list of runs is stored first and the fold counts once Spark commits its rows, so a job that fails in
+    between leaves the table as it was.
+    """
+    spark, name = rows.sparkSession, f"{run_stamp()}.{FOLD}"
+    spark.createDataFrame([(name, run) for run in sorted(runs)], "fold STRING, run STRING") \
+        .coalesce(1).write.mode("append").parquet(f"{path}/{_FOLDS}")
+    rows.coalesce(int(size // FILE_BYTES + 1)).write.mode("errorifexists").parquet(f"{path}/{name}")
+    return name
+
+
+def run_bytes(spark: SparkSession, run_path: str) -> int:
+    fs, jpath = _jvm_fs(spark, run_path)
+    return fs.getContentSummary(jpath).getLength()
+
+
+def committed_runs(spark: SparkSession, path: str, known: set[str] = frozenset()) -> list[str]:
+    """Names of the committed run folders of a table, oldest first; ``known`` ones are not looked into again."""
+    return [name for name in folder_names(spark, path) if name.endswith((f".{APPEND}", f".{REPLACE}"))
+            and (name in known or is_committed(spark, f"{path}/{name}"))]
+
+
+def current_runs(spark: SparkSession, path: str, folds: dict[str, set[str]] | None = None) -> list[str]:
+    """The runs that make up the table now: the newest replace and the appends after it."""
+    runs = committed_runs(spark, path, set().union(*(folds or {}).values()))
+    start = max((i for i, name in enumerate(runs) if name.endswith(f".{REPLACE}")), default=0)
+    return runs[start:]
 
 
 def current_paths(spark: SparkSession, path: str) -> list[str]:
-    """Run folders that make up the table now: the newest replace and the appends after it."""
-    runs = committed_runs(spark, path)
-    start = 0
-    for i, name in enumerate(runs):
-        if name.endswith(f".{REPLACE}"):
-            start = i
-    return [f"{path.rstrip('/')}/{name}" for name in runs[start:]]
+    """Folders to read for the table's current rows: its runs, or folds in their place."""
+    path = path.rstrip("/")
+    folds = committed_folds(spark, path)
+    return [f"{path}/{name}" for name in with_folds(current_runs(spark, path, folds), folds)]
+
+
+def fold_runs(spark: SparkSession, path: str, schema: str | None = None, small: int = SMALL_RUN) -> str | None:
+    """Fold the table's runs and folds below ``small`` bytes into few files; return the fold's name.
+
+    Readers see the same rows before, during and after.  Runs committed meanwhile, and a new generation begun
+    meanwhile, are kept apart from the fold.  With fewer than two small runs there is nothing to do.
+    """
+    path = path.rstrip("/")
+    folds = committed_folds(spark, path)
+    sizes = {name: run_bytes(spark, f"{path}/{name}") for name in with_folds(current_runs(spark, path, folds), folds)}
+    chosen = [name for name, size in sizes.items() if size < small]
+    if len(chosen) < 2:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    rows = reader.parquet(*[f"{path}/{name}" for name in chosen])
+    runs = set().union(*[folds.get(name, {name}) for name in chosen])
+    return write_fold(rows, path, runs, sum(sizes[name] for name in chosen))
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

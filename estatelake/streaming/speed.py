@@ -13,7 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from estatelake import schemas
 from estatelake.operators.cleaning import speed_clean
 from estatelake.session import run_stamp
-from estatelake.sources.lake import path_exists
+from estatelake.sources.lake import (
+    SMALL_RUN,
+    committed_folds,
+    folder_names,
+    path_exists,
+    run_bytes,
+    with_folds,
+    write_fold,
+)
 from estatelake.sources.warehouse import Warehouse, write_warehouse
 
 log = logging.getLogger(__name__)
@@ -91,16 +99,47 @@ def run_speed_layer(messages: DataFrame, target: str, checkpoint: str, trigger:
     return writer.start()
 
 
+def _speed_folders(spark: SparkSession, target: str) -> tuple[list[str], dict[str, set[str]]]:
+    """What to read of the speed table, below ``target``: the first committed attempt of every batch, or folds.
+
+    Batches that a fold stands for are not looked into again.
+    """
+    folds = committed_folds(spark, target)
+    attempts = {run.split("/")[0]: run for run in sorted(set().union(*folds.values()), reverse=True)}
+    fresh = [name for name in folder_names(spark, target) if name.startswith("batch_id=") and name not in attempts]
+    for at in range(0, len(fresh), 1000):
+        for folder in _committed_attempts(spark, f"{target}/{{{','.join(fresh[at:at + 1000])}}}/attempt=*"):
+            batch, attempt = folder.rsplit("/", 2)[1:]
+            attempts.setdefault(batch, f"{batch}/{attempt}")
+    return with_folds(sorted(attempts.values()), folds), folds
+
+
 def read_speed_table(spark: SparkSession, target: str) -> DataFrame:
     """The speed table's rows: the first committed attempt of every batch.
 
     Attempts that were never committed are skipped, so a batch whose first try died part-way
     is read once, from its replay.
     """
-    cols = schemas.columns(schemas.SPEED)
-    first_per_batch: dict[str, str] = {}
-    for folder in _committed_attempts(spark, f"{target.rstrip('/')}/batch_id=*/attempt=*"):
-        first_per_batch.setdefault(folder.rsplit("/", 1)[0], folder)
-    if not first_per_batch:
+    target = target.rstrip("/")
+    folders, _ = _speed_folders(spark, target)
+    if not folders:
         return spark.createDataFrame([], schemas.SPEED)
-    return spark.read.schema(schemas.SPEED).parquet(*first_per_batch.values()).select(*cols)
+    paths = [f"{target}/{folder}" for folder in folders]
+    return spark.read.schema(schemas.SPEED).parquet(*paths).select(*schemas.columns(schemas.SPEED))
+
+
+def fold_speed_table(spark: SparkSession, target: str, small: int = SMALL_RUN) -> str | None:
+    """Fold the speed table's small batches into few files; return the fold's name, or None with nothing to do.
+
+    Readers see the same rows before, during and after, and batches written meanwhile are kept.  The batches
+    stay in place, so a replay of one still finds it and writes nothing.
+    """
+    target = target.rstrip("/")
+    folders, folds = _speed_folders(spark, target)
+    sizes = {folder: run_bytes(spark, f"{target}/{folder}") for folder in folders}
+    chosen = [folder for folder, size in sizes.items() if size < small]
+    if len(chosen) < 2:
+        return None
+    rows = spark.read.schema(schemas.SPEED).parquet(*[f"{target}/{folder}" for folder in chosen])
+    runs = set().union(*[folds.get(folder, {folder}) for folder in chosen])
+    return write_fold(rows, target, runs, sum(sizes[folder] for folder in chosen))
