@@ -32,10 +32,11 @@ def lenient_double(text: Column | str) -> Column:
 def raw_listing_fields(json_text: Column | str) -> Column:
     """Parse JSON text as a listing object whose fields are kept as JSON text.
 
-    Text that is not a JSON object (a string literal, an array, a number, ``null``, truncated
-    input) gives a struct whose fields are all NULL.
+    Text that is not one JSON object (a string literal, an array, a number, ``null``, truncated
+    input, an object with text after it, single-quoted names) gives a struct whose fields are all NULL.
     """
-    return F.from_json(_c(json_text), schemas.RAW_LISTING)
+    text = _c(json_text)
+    return F.from_json(F.when(is_json_value(text), text), schemas.RAW_LISTING)
 
 
 def is_json_value(text: Column | str) -> Column:

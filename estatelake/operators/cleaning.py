@@ -34,8 +34,9 @@ def _decoded(messages: DataFrame, schema: str, keep: list[str]) -> DataFrame:
     text = F.col("value").cast("string")
     # Read as VARIANT, a text field keeps its JSON type; a plain STRING field would also take numbers.
     exact = schema.replace("STRING", "VARIANT")
-    payload = F.when(is_json_value(text), F.from_json(text, exact, _NUMBERS)).alias("payload")
-    fields = messages.select(*keep, payload).select(*keep, "payload.*")
+    payload = F.from_json(F.when(is_json_value(text), text), exact, _NUMBERS)
+    # Lifted by inline, the fields stay parsed once, whatever is selected or counted later.
+    fields = messages.select(*keep, F.inline(F.array(payload)))
     texts = {c: F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
              for c, kind in fields.dtypes if kind == "variant"}
     return fields.withColumns(texts)
@@ -46,7 +47,6 @@ def rejected_listings(bronze: DataFrame) -> DataFrame:
 
     It is 'payload' for text that is not a JSON object, else the names of the required fields that are NULL.
     """
-    allow_repeated_names(bronze.sparkSession)
     flat = flatten_payload(bronze, ("ingest_time_utc", "topic", "partition", "offset", "payload_json"))
     missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in BATCH_REQUIRED])
     is_object = is_json_value("payload_json") & F.col("payload_json").rlike(r"^\s*\{")
@@ -72,6 +72,7 @@ def flatten_payload(bronze: DataFrame, envelope: Iterable[str] = ("ingest_time_u
     else:
         raise ValueError("bronze rows need a payload or payload_json column")
     # Lifted by inline, the fields stay parsed once: a later NULL filter cannot move below the parse.
+    allow_repeated_names(bronze.sparkSession)
     names = [f"_raw_{name}" for name in LISTING_FIELDS]
     raw = bronze.select(*envelope, F.inline(F.array(raw_listing_fields(source))).alias(*names))
     fields = []

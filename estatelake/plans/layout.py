@@ -30,6 +30,14 @@ class Lake:
     def fact(self) -> str:
         return self._p("fact")
 
+    @property
+    def receipts(self) -> str:
+        return self._p("fact_receipts")
+
+    @property
+    def rejected_requests(self) -> str:
+        return self._p("rejected_requests")
+
     def gold(self, name: str) -> str:
         return self._p("gold", name)
 

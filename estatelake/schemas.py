@@ -69,6 +69,11 @@ VALUATION_LOG = (
     "logged_at TIMESTAMP"
 )
 
+REJECTED_REQUEST = f"{VALUATION_REQUEST}, failed STRING, rejected_at TIMESTAMP"
+
+# What the warehouse has received of the fact table: one row when a run's delivery begins, one when it is done.
+RECEIPT = "run STRING, done BOOLEAN, at TIMESTAMP"
+
 LISTING_DUMP = "dump_id BIGINT, file_name STRING, body STRING"
 
 

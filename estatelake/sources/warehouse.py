@@ -58,6 +58,12 @@ def read_warehouse(spark: SparkSession, wh: Warehouse, table: str | None = None,
     return reader.load()
 
 
+def warehouse_marks(spark: SparkSession, wh: Warehouse, table: str = "fact_house") -> DataFrame:
+    """Highest offset per topic partition of a warehouse table, computed by the database."""
+    query = f'SELECT "topic", "partition", MAX("offset") AS "max_offset" FROM {quote_table_name(table)} GROUP BY "topic", "partition"'
+    return read_warehouse(spark, wh, query=query)
+
+
 def write_warehouse(df: DataFrame, wh: Warehouse, table: str, mode: str = "append",
                     column_types: str | None = None, num_partitions: int | None = None) -> None:
     """Mirror a DataFrame into a warehouse table by append or overwrite.
