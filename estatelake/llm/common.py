@@ -18,14 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the cluster's shared work folder and read it back.
 
     Later steps then neither repeat the work nor lose it with an executor, and Spark knows the
     table's size, so it broadcasts the table only when it is small.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -46,6 +46,18 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(int(lo), int(hi - lo))
 
 
+def pack_ascending(values: np.ndarray) -> bytes:
+    """Ascending unsigned integers as steps, all their first bytes first: the high ones are mostly zero and compress."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def unpack_ascending(packed: bytes, kind: type) -> np.ndarray:
+    """The integers of type ``kind`` that :func:`pack_ascending` packed."""
+    planes = np.frombuffer(packed, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
+
+
 def crc_remainder(column: str, modulus: int) -> Column:
     """``crc32`` of the value's text form modulo ``modulus``: a split that depends on the id alone."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % F.lit(modulus)

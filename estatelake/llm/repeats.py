@@ -16,10 +16,13 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from estatelake.llm.common import pack_ascending, unpack_ascending
+
 PASSAGE, ANCHOR = 50, 24
 #: Anchor windows in a passage; also the passages that one anchor can stand for.
 WINDOWS = PASSAGE - ANCHOR + 1
@@ -31,6 +34,10 @@ SEGMENT = REACH + 5
 BLOCK_BYTES = 8_000_000
 #: Anchors with more places than this are common: their passages meet one by one.
 COMMON = 20_000
+#: Suffixes are in order up to this many bytes, which covers a passage.
+DEPTH = 64
+#: Segments sorted together; a suffix array takes about 50 bytes for each of theirs.
+SLICE = 5_000
 #: What a message between blocks and parts holds.
 SURROUNDINGS, PASSAGES, PLACES = range(3)
 
@@ -70,17 +77,8 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
-def _dense_rank(values: np.ndarray) -> np.ndarray:
-    """Rank from 1 of every value; equal values share one, and 0 is left for what lies past the end."""
-    order = np.argsort(values)
-    ordered = values[order]
-    ranks = np.empty(len(values), dtype=np.uint64)
-    ranks[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]])).astype(np.uint64)
-    return ranks
-
-
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in order, right to a depth of 64 bytes.
+    """Start positions of all suffixes in order, right to a depth of DEPTH bytes.
 
     Only suffixes smaller than their successor are sorted directly.  Every other suffix is its first
     byte before a smaller suffix, so scanning the buckets of first bytes in order yields them sorted.
@@ -96,11 +94,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     smaller[inner] = text[ends] < text[ends + 1]
 
     direct = np.flatnonzero(smaller)
-    rank = _dense_rank(_eight_bytes(np.concatenate([text, np.zeros(7, np.uint8)])))
-    for width in (8, 16):                                     # ranks by 16, then by 32 bytes
-        rank = _dense_rank(rank << np.uint64(32) | np.concatenate([rank[width:], np.zeros(min(width, n), np.uint64)]))
-    after = np.concatenate([rank, np.zeros(32, np.uint64)])[direct + 32]
-    direct = direct[np.argsort(rank[direct] << np.uint64(32) | after)]
+    padded = np.concatenate([text, np.zeros(DEPTH, np.uint8)])
+    beginnings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, DEPTH)[direct])
+    direct = direct[np.argsort(beginnings.view(f"S{DEPTH}").ravel(), kind="stable")]
     bounds = np.searchsorted(text[direct], np.arange(257))
 
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -147,15 +143,19 @@ def first_documents(segments: np.ndarray, documents: np.ndarray) -> np.ndarray:
     ``segments`` are distinct rows of REACH bytes, the number of them that count, and the anchor's hash;
     ``documents`` is the smallest document of each row.  The result has WINDOWS columns; starts without a
     whole passage get the largest integer.  Equal passages have equal anchors, so only segments that share
-    their anchor with another one are sorted.
+    their anchor with another one are sorted, in slices that end between anchors.
     """
     never = np.iinfo(np.int64).max
     lengths = segments[:, REACH].astype(np.int64)
     _, anchor, sharing = np.unique(np.ascontiguousarray(segments[:, REACH + 1:]).view(np.uint32).ravel(),
                                    return_inverse=True, return_counts=True)
     out = np.where(np.arange(WINDOWS) + PASSAGE <= lengths[:, None], documents[:, None], never)
-    several = sharing[anchor] > 1
-    out[several] = _first_by_sorting(np.ascontiguousarray(segments[several, :REACH]), lengths[several], documents[several])
+    several = np.flatnonzero(sharing[anchor] > 1)
+    several = several[np.argsort(anchor[several], kind="stable")]
+    begins = np.flatnonzero(np.diff(anchor[several], prepend=-1))
+    cuts = np.unique(begins[np.searchsorted(begins, np.arange(0, len(several), SLICE), "right") - 1])
+    for some in np.split(several, cuts[1:]) if len(several) else ():
+        out[some] = _first_by_sorting(np.ascontiguousarray(segments[some, :REACH]), lengths[some], documents[some])
     return out
 
 
@@ -188,15 +188,23 @@ def _first_by_sorting(segments: np.ndarray, lengths: np.ndarray, documents: np.n
 def distinct_passages(segments: np.ndarray, lengths: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct passages in ``segments``, the smallest document of each, and the number of every start's passage.
 
-    Starts without a whole passage get the number after the last.
+    Starts without a whole passage get the number after the last.  Segments are sorted in slices; a passage
+    found in several of them has a number in each.
     """
-    row, column, starts = _side_by_side(segments, lengths)
-    numbers = np.full((len(segments), WINDOWS), len(starts), dtype=np.uint32)
-    if not len(row):
-        return np.zeros((0, PASSAGE), np.uint8), np.zeros(0, np.int64), numbers
-    numbers[row, column] = np.repeat(np.arange(len(starts)), np.diff([*starts, len(row)]))
-    passages = segments[row[starts][:, None], column[starts][:, None] + np.arange(PASSAGE)]
-    return passages, np.minimum.reduceat(documents[row], starts), numbers
+    passages, first = [np.zeros((0, PASSAGE), np.uint8)], [np.zeros(0, np.int64)]
+    none, total = np.iinfo(np.uint32).max, 0
+    numbers = np.full((len(segments), WINDOWS), none, dtype=np.uint32)
+    for at in range(0, len(segments), SLICE):
+        some = segments[at:at + SLICE]
+        row, column, starts = _side_by_side(some, lengths[at:at + SLICE])
+        if not len(row):
+            continue
+        numbers[row + at, column] = np.repeat(np.arange(len(starts)), np.diff([*starts, len(row)])) + total
+        passages.append(some[row[starts][:, None], column[starts][:, None] + np.arange(PASSAGE)])
+        first.append(np.minimum.reduceat(documents[at:at + SLICE][row], starts))
+        total += len(starts)
+    numbers[numbers == none] = total
+    return np.concatenate(passages), np.concatenate(first), numbers
 
 
 def _passage_hashes(passages: np.ndarray) -> np.ndarray:
@@ -249,7 +257,6 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
     blocks = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("block"),
                               F.col("doc_id").cast("bigint").alias("doc_id"), "text",
                               F.struct(*[c for c in documents.columns if c != "text"]).alias("row"))
-    slim = blocks.drop("row")
     messages = {"block": "int", "kind": "int"} | dict.fromkeys(("rows", "segment", "ids", "texts", "starts", "numbers"), "binary")
 
     def block_anchors(table: pa.Table) -> pa.Table:
@@ -257,8 +264,8 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
         every = [anchors(t)[1] for i, t in _texts(table) if i is not None]
         join = lambda found: np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
         (hashes, documents_with), (_, places) = join(map(np.unique, every)), join(every)
-        rows = [(part, table.column("block")[0].as_py(), np.unique(_short(h[n == 1])).tobytes(), np.unique(_short(h[n > 1])).tobytes(),
-                 _short(h[p > 1]).tobytes(), (p[p > 1] - 1).astype(np.uint32).tobytes())
+        rows = [(part, table.column("block")[0].as_py(), pack_ascending(np.unique(_short(h[n == 1]))), pack_ascending(np.unique(_short(h[n > 1]))),
+                 pack_ascending(_short(h[p > 1])), (p[p > 1] - 1).astype(np.uint32).tobytes())
                 for part, (h, n, p) in _by_part(hashes % np.uint64(parts), hashes, documents_with, places)]
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
         return pa.table([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, kinds)],
@@ -266,17 +273,18 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
 
     def shared_anchors(table: pa.Table) -> pa.Table:
         """For each block, which of its anchors in this part occur in several documents, and the common ones of all."""
-        once, often, again, times = ([np.frombuffer(b, dtype=np.uint32) for b in table.column(c).to_pylist()]
-                                     for c in ("once", "often", "again", "times"))
+        once, often, again = ([unpack_ascending(b, np.uint32) for b in table.column(c).to_pylist()]
+                              for c in ("once", "often", "again"))
+        times = np.frombuffer(b"".join(table.column("times").to_pylist()), dtype=np.uint32)
         values, counts = np.unique(np.concatenate(once + often + often), return_counts=True)
         shared = values[counts > 1]
-        own = [np.intersect1d(np.concatenate(x), shared).tobytes() for x in zip(once, often)]
+        own = [np.intersect1d(np.concatenate(x), shared) for x in zip(once, often)]
         places = counts.astype(np.int64)
         np.subtract.at(places, np.searchsorted(values, np.concatenate(often)), 1)
-        np.add.at(places, np.searchsorted(values, np.concatenate(again)), np.concatenate(times))
+        np.add.at(places, np.searchsorted(values, np.concatenate(again)), times)
         common = np.intersect1d(values[places > COMMON], shared)
-        common = [np.intersect1d(np.frombuffer(x, dtype=np.uint32), common).tobytes() for x in own]
-        return pa.table([table.column("part"), table.column("block"), pa.array(own, pa.binary()), pa.array(common, pa.binary())],
+        common = [pack_ascending(np.intersect1d(x, common)) for x in own]
+        return pa.table([table.column("part"), table.column("block"), pa.array(map(pack_ascending, own), pa.binary()), pa.array(common, pa.binary())],
                         names=["part", "block", "shared", "common"])
 
     def segments(key, texts: pa.Table, shared: pa.Table) -> pa.Table:
@@ -285,7 +293,7 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
         Of common anchors, the distinct passages go to parts of their own, and the places only back to the block.
         """
         wanted, common = (np.unique(np.concatenate([np.zeros(0, np.uint64)] + [
-            (np.frombuffer(b, dtype=np.uint32).astype(np.uint64) << np.uint64(32)) + np.uint64(p)
+            (unpack_ascending(b, np.uint32).astype(np.uint64) << np.uint64(32)) + np.uint64(p)
             for p, b in zip(shared.column("part").to_pylist(), shared.column(c).to_pylist())])) for c in ("shared", "common"))
         found = []
         for at, (doc_id, text) in enumerate(_texts(_ordered(texts))):
@@ -307,7 +315,8 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
         def send(part: int, kind: int, rows=(), segment=(), ids=(), texts_at=(), starts=(), numbers=()) -> None:
             longs = np.asarray(ids, dtype=np.int64).tobytes()
             ints = [np.asarray(c, dtype=np.uint32).tobytes() for c in (segment, texts_at, starts, numbers)]
-            out.append((part, block, kind, np.asarray(rows, dtype=np.uint8).tobytes(), ints[0], longs, *ints[1:]))
+            rows = zstandard.compress(np.asarray(rows, dtype=np.uint8).tobytes(), 1)
+            out.append((part, block, kind, rows, ints[0], longs, *ints[1:]))
 
         if found:
             *columns, apart = (np.concatenate(c) for c in zip(*found))
@@ -338,9 +347,12 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
                 out.append(pa.table(values | {"kind": pa.array([k] * len(some), pa.int32())}))
         return pa.concat_tables([t.cast(out[0].schema) for t in out])
 
+    def sent_rows(table: pa.Table) -> list[np.ndarray]:
+        return [np.frombuffer(zstandard.decompress(b), dtype=np.uint8) for b in table.column("rows").to_pylist()]
+
     def first_of_passages(table: pa.Table) -> pa.Table:
         """For each block, the smallest of all documents with each passage it has sent."""
-        rows = [np.frombuffer(b, dtype=np.uint8).reshape(-1, PASSAGE) for b in table.column("rows").to_pylist()]
+        rows = [r.reshape(-1, PASSAGE) for r in sent_rows(table)]
         distinct, same = _distinct_rows(np.concatenate(rows))
         first = np.full(len(distinct), np.iinfo(np.int64).max)
         np.minimum.at(first, same, np.frombuffer(b"".join(table.column("ids").to_pylist()), dtype=np.int64))
@@ -350,8 +362,8 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
     def repeated_places(table: pa.Table) -> pa.Table:
         """For each block, the places whose passages also start in a smaller document, as bit masks."""
         column = lambda name, kind: [np.frombuffer(b, dtype=kind) for b in table.column(name).to_pylist()]
-        rows, segment, ids, texts, starts = (column(*c) for c in (
-            ("rows", np.uint8), ("segment", np.uint32), ("ids", np.int64), ("texts", np.uint32), ("starts", np.uint32)))
+        rows, ids = sent_rows(table), column("ids", np.int64)
+        segment, texts, starts = (column(c, np.uint32) for c in ("segment", "texts", "starts"))
         shift = np.cumsum([0, *[len(x) // SEGMENT for x in rows]])
         matrix = np.concatenate(rows).reshape(-1, SEGMENT)
         every = np.concatenate([s + np.int64(k) for s, k in zip(segment, shift)])
@@ -395,9 +407,9 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
             flagged.append((text, np.cumsum(depth)[:len(text)] > 0))
         return pa.table(finish(texts, flagged), names=schema.names)
 
-    found = (slim.groupBy("block").applyInArrow(block_anchors, "part int, block int, once binary, often binary, again binary, times binary")
+    found = (blocks.groupBy("block").applyInArrow(block_anchors, "part int, block int, once binary, often binary, again binary, times binary")
              .groupBy("part").applyInArrow(shared_anchors, "part int, block int, shared binary, common binary"))
-    around = slim.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+    around = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         segments, "part int, " + ", ".join(f"{c} {kind}" for c, kind in messages.items()))
     repeats = around.groupBy("part").applyInArrow(answers, ", ".join(f"{c} {kind}" for c, kind in messages.items()))
     return blocks.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(finished, schema)
