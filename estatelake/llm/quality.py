@@ -23,8 +23,9 @@ BLANKS = " \t\x0b\f\r"
 
 #: Relative error of a sketched quantile.
 ACCURACY = 0.01
-#: Sources with fewer documents than this are judged by the sketch of their whole language.
-MIN_DOCUMENTS = 200
+#: A source with this many documents is judged half by its own fences, half by those of its language.
+#: The weight of its own grows with its documents.
+HALF_WEIGHT = 200
 #: A document is an outlier beyond the median plus or minus this many spreads.
 FENCE = 5.0
 #: Signal -> least spread.  It keeps the fences of very uniform groups away from ordinary documents.
@@ -85,9 +86,9 @@ def quality_signals(documents: DataFrame) -> DataFrame:
     A document fails the base rule with fewer than 50 words, or with more than half of its words in
     repeated windows.  Empty and NULL texts have no words and fail.
     """
-    counted = documents.select(F.struct("*").alias("row"), text_counts(F.col("text")).alias("c"))
-    flat = counted.select("row", "c.w.n_words", "c.w.word_chars", "c.n_symbols", "c.l.n_dup_lines", "c.l.n_lines",
-                          "c.w.n_repeat_words")
+    # Lifted by inline, the counts are made once, however often they are used below.
+    counted = documents.select(F.struct("*").alias("row"), F.inline(F.array(text_counts(F.col("text")))))
+    flat = counted.select("row", "w.n_words", "w.word_chars", "n_symbols", "l.n_dup_lines", "l.n_lines", "w.n_repeat_words")
     words, share = F.greatest("n_words", F.lit(1)), lambda n, of: F.col(n) / of
     return flat.withColumns({
         "symbol_ratio": share("n_symbols", words),
@@ -132,17 +133,17 @@ def _fences(sketches: DataFrame, keys: list[str]) -> DataFrame:
 def adaptive_thresholds(signals: DataFrame) -> DataFrame:
     """One row per language and source with the fences of every signal.
 
-    Small sources take the fences of their language.  NULL languages and sources are groups like
-    any other.
+    The fences of a source and of its language are mixed; the more documents a source has, the more its own
+    count.  NULL languages and sources are groups like any other.
     """
     sketches = staged(signal_sketches(signals), "quality-sketches")
     own = _fences(sketches, ["lang", "source"]).alias("own")
     shared = _fences(sketches, ["lang"]).alias("shared")
-    few = F.col("own.documents") < MIN_DOCUMENTS
-    pick = lambda c: F.when(few, F.col(f"shared.{c}")).otherwise(F.col(f"own.{c}")).alias(c)
+    weight = F.col("own.documents") / (F.col("own.documents") + HALF_WEIGHT)
+    mixed = lambda c: (weight * F.col(f"own.{c}") + (1 - weight) * F.col(f"shared.{c}")).alias(c)
     chosen = own.join(shared, F.col("own.lang").eqNullSafe(F.col("shared.lang"))
                       & (F.col("own.signal") == F.col("shared.signal"))) \
-        .select("own.lang", "own.source", "own.signal", pick("lower"), pick("upper"))
+        .select("own.lang", "own.source", "own.signal", mixed("lower"), mixed("upper"))
     of = lambda s, c: F.max(F.when(F.col("signal") == s, F.col(c))).alias(f"{s}_{c}")
     return chosen.groupBy("lang", "source").agg(*[of(s, c) for s in SIGNALS for c in ("lower", "upper")])
 
@@ -174,6 +175,7 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that the quality rules keep, with their columns unchanged."""
-    signals = quality_signals(documents).withColumns({"lang": F.col("row.lang"), "source": F.col("row.source")})
-    thresholds = staged(adaptive_thresholds(signals.drop("row")), "quality-thresholds")
+    signals = staged(quality_signals(documents).withColumns({"lang": F.col("row.lang"), "source": F.col("row.source")}),
+                     "quality-signals")
+    thresholds = staged(adaptive_thresholds(signals), "quality-thresholds")
     return judge(signals, thresholds).filter("kept").select("row.*")

@@ -50,3 +50,21 @@ def test_filter_keeps_columns(spark):
     assert good.columns == table.columns
     assert set(map(tuple, good.collect())) <= set(rows) and good.count() >= clean
     assert quality.keep_good_documents(table.limit(0)).count() == 0
+
+
+def test_fences_change_smoothly_with_the_size_of_a_source(spark):
+    rows = []
+    for n in (190, 200, 210, 5000):                                  # documents of a source with longer words
+        rows += [(f"lang{n}", "small", 9.0 + i % 3, n) for i in range(n)] + [(f"lang{n}", "large", 5.0 + i % 3, n) for i in range(20_000)]
+    signals = spark.createDataFrame(rows, "lang string, source string, word_length double, n int")
+    signals = signals.selectExpr("lang", "source", "word_length", "false AS base_failed",
+                                 *[f"0.0D AS {s}" for s in quality.SIGNALS if s != "word_length"])
+    upper = {r["lang"]: r["word_length_upper"] for r in quality.adaptive_thresholds(signals).filter("source = 'small'").collect()}
+    assert upper["lang190"] < upper["lang200"] < upper["lang210"] < upper["lang5000"]
+    assert upper["lang210"] - upper["lang190"] < 0.1 * (upper["lang5000"] - upper["lang200"])
+
+
+def test_the_counts_of_a_text_are_made_once(spark):
+    rows, _ = documents(spark)
+    plan = quality.quality_signals(spark.createDataFrame(rows, SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
