@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 #: Number of hashed features.
 FEATURES = 1 << 18
 #: The model is fitted on at most this many labelled texts, chosen by a hash of their ids.
-TRAINING_TEXTS = 12_000
-#: Of longer training texts, each is fitted with at most this many of its features, chosen by hash.
-#: Scores always use all features of a text.
-TRAINING_FEATURES = 2_000
+TRAINING_TEXTS = 8_000
+#: Longer words, such as lines of a language that sets no blanks, are read as pieces of PIECE characters.
+LONG_WORD, PIECE = 40, 4
 
 _RUNS = re.compile(r"(.)\1+")
 
@@ -32,7 +31,7 @@ class WordCodes(dict):
     """Word -> (hash of the lower-cased word, hash of its shape), emptied when it grows too large."""
 
     def __missing__(self, word: str) -> tuple[int, int]:
-        shape = "".join("X" if c.isupper() else "x" if c.isalpha() else "0" if c.isdigit() else c for c in word[:64])
+        shape = "".join("X" if c.isupper() else "x" if c.isalpha() else "0" if c.isdigit() else c for c in word)
         shape = _RUNS.sub(r"\1", shape)
         if len(self) >= 500_000:
             self.clear()
@@ -40,15 +39,21 @@ class WordCodes(dict):
         return codes
 
 
-_CODES = WordCodes()
+def split_words(text: str | None) -> list[str]:
+    """Words between white space, long ones in pieces."""
+    words = (text or "").split()
+    if max(map(len, words), default=0) > LONG_WORD:
+        words = [w[i:i + size] for w in words for size in [len(w) if len(w) <= LONG_WORD else PIECE]
+                 for i in range(0, len(w), size)]
+    return words
 
 
-def text_features(text: str | None) -> np.ndarray:
+def text_features(text: str | None, codes_of: WordCodes) -> np.ndarray:
     """Distinct hashed n-grams of a text: words, and runs of one to three word shapes.  None if empty."""
-    words = (text or "").split()
+    words = split_words(text)
     if not words:
         return np.zeros(0, dtype=np.int64)
-    codes = np.array([_CODES[w] for w in words], dtype=np.uint64)
+    codes = np.array([codes_of[w] for w in words], dtype=np.uint64)
     word, shape = codes[:, 0], codes[:, 1].copy()
     shape[1:] += np.where(word[1:] == word[:-1], np.uint64(77_777_777), np.uint64(0))
     mix = np.uint64(0x9E3779B97F4A7C15)
@@ -104,13 +109,12 @@ def train(labelled: DataFrame) -> tuple[np.ndarray, float]:
         yield pd.DataFrame({"weights": [weights.astype(np.float32).tobytes()], "bias": [float(bias)]})
 
     @F.pandas_udf("array<int>")
-    def sampled_features(texts: pd.Series) -> pd.Series:
-        def chosen(text):
-            found = text_features(text)
-            return found[np.argsort(found * 2654435761 % (1 << 32))[:TRAINING_FEATURES]].astype(np.int32)
-        return texts.map(chosen)
+    def features_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codes_of = WordCodes()
+        for texts in batches:
+            yield texts.map(lambda t: text_features(t, codes_of).astype(np.int32))
 
-    rows = labelled.filter(F.col("label").isin(0, 1)).select(sampled_features("text").alias("features"), "label",
+    rows = labelled.filter(F.col("label").isin(0, 1)).select(features_of("text").alias("features"), "label",
                                                               F.xxhash64("doc_id", "text").alias("place"))
     fitted = rows.orderBy("place").limit(TRAINING_TEXTS).select("features", "label").coalesce(1).mapInPandas(
         run, "weights binary, bias double").first()
@@ -134,12 +138,16 @@ def quality_score(text: Column, model: tuple[np.ndarray, float]) -> Column:
     weights, bias = model
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codes_of = WordCodes()                                # one task's words only
+
         def margin(text: str | None) -> float:
-            found = text_features(text)
+            found = text_features(text, codes_of)
             if not len(found):
                 return bias
             return float(weights[found].sum() / np.sqrt(len(found))) + bias
-        return 1 / (1 + np.exp(-np.clip(texts.map(margin).astype("float64"), -30, 30)))
+
+        for texts in batches:
+            yield 1 / (1 + np.exp(-np.clip(texts.map(margin).astype("float64"), -30, 30)))
 
     return score(text)

@@ -27,3 +27,13 @@ def test_without_training_texts_every_score_is_defined(spark):
     texts = spark.createDataFrame([("a",), (None,)], "text string")
     scores = texts.select(classifier.quality_score(F.col("text"), classifier.train(empty))).collect()
     assert all(0 <= r[0] <= 1 for r in scores)
+
+
+def test_the_end_of_a_very_long_word_counts(spark):
+    bad, good = "漢字仮名" * 200, "山川草木" * 200                       # invented lines without blanks
+    rows = [(i, ("一二三四" * (i % 7 + 5)) + (good if i % 2 else bad), i % 2) for i in range(60)]
+    model = classifier.train(spark.createDataFrame(rows, "doc_id bigint, text string, label int"))
+    start = "一二三四" * 500
+    texts = spark.createDataFrame([(start + bad,), (start + good,)], "text string")
+    scores = [r[0] for r in texts.select(classifier.quality_score(F.col("text"), model)).collect()]
+    assert scores[0] < 0.5 < scores[1]
