@@ -12,7 +12,7 @@ the parts that add them up, and gets the totals back in the same order.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.llm.common import staged
+from estatelake.llm.common import pack_ascending, staged, unpack_ascending
 
-#: Bytes of text per block, and per part of the counts.
-BLOCK_BYTES = 8_000_000
+#: Bytes of text per block, and per part that adds up counts.
+BLOCK_BYTES, PART_BYTES = 4_000_000, 16_000_000
 #: Context frequencies 0, 1, 2-3, 4-7, ... share weights, up to this many groups.
 GROUPS = 24
 #: Deleted counts are summed in cells this wide (natural log) before the weights are fitted.
 CELL = 0.1
+#: The cell of estimates that are zero, below all others, and how many cells there can be.
+ZERO, LEVELS = -9999, 20_000
 PASSES = 60
 
 _LOWER = bytes(c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
@@ -40,7 +42,7 @@ class _WordHashes(dict):
     """Word -> 64-bit hash, emptied when it grows too large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = code = xxhash.xxh3_64_intdigest(word)
         return code
@@ -73,6 +75,17 @@ def _distinct(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, n
     return values[order], part[order], moved[places]
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in four bytes each, or in eight if one of them needs more."""
+    return counts.astype(np.uint32 if counts.max(initial=0) < 1 << 32 else np.uint64).tobytes()
+
+
+def _unpacked(packed: list[bytes], sizes: Iterable[int]) -> np.ndarray:
+    """The counts of several packed rows of known sizes."""
+    rows = [np.frombuffer(b, dtype=np.uint32 if len(b) == 4 * n else np.uint64) for b, n in zip(packed, sizes)]
+    return np.concatenate([np.zeros(0, np.int64), *rows]).astype(np.int64)
+
+
 def _slices(part: np.ndarray, parts: int) -> np.ndarray:
     return np.searchsorted(part, np.arange(parts + 1))
 
@@ -80,13 +93,13 @@ def _slices(part: np.ndarray, parts: int) -> np.ndarray:
 def token_counts(documents: DataFrame, training: Column) -> tuple[DataFrame, int]:
     """Per document its tokens' corpus counts, and the number of distinct training tokens.
 
-    Columns: doc_id, ``training``, ``n_tokens`` and the 64-bit counts of each token (``words``), of its
-    predecessor (``contexts``) and of the two together (``pairs``), all taken from training documents.
-    Tokens are lower-cased words and one end per text.
+    Columns: doc_id, ``training``, ``n_tokens`` and the packed counts of each token (``words``) and of the
+    token with its predecessor (``pairs``), all taken from training documents.  Tokens are lower-cased words
+    and one end per text; the first one follows an end.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(size // BLOCK_BYTES + 1)
-    blocks = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("block"), "doc_id", "text",
+    parts = int(size // PART_BYTES + 1)
+    blocks = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(int(size // BLOCK_BYTES + 1))).cast("int").alias("block"), "doc_id", "text",
                               F.coalesce(training, F.lit(False)).alias("training"))
 
     def count(table: pa.Table) -> pa.Table:
@@ -99,7 +112,9 @@ def token_counts(documents: DataFrame, training: Column) -> tuple[DataFrame, int
             cuts = _slices(part, parts)
             if kind is np.uint32:
                 values = values >> np.uint64(32)              # enough to tell bigrams of one part apart
-            columns += [[x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for x in (values.astype(kind), counts)]
+            values = values.astype(kind)
+            columns += [[pack_ascending(values[a:b]) for a, b in zip(cuts, cuts[1:])],
+                        [counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]]
         block = table.column("block")[0].as_py()
         return pa.table([pa.array(range(parts), pa.int32()), pa.array([block] * parts, pa.int32()),
                          *[pa.array(c, pa.binary()) for c in columns]],
@@ -108,36 +123,36 @@ def token_counts(documents: DataFrame, training: Column) -> tuple[DataFrame, int
     def add_up(table: pa.Table) -> pa.Table:
         replies, seen = [], 0
         for name, kind in (("word", np.uint64), ("pair", np.uint32)):
-            keys = [np.frombuffer(b, dtype=kind) for b in table.column(f"{name}s").to_pylist()]
+            keys = [unpack_ascending(b, kind) for b in table.column(f"{name}s").to_pylist()]
             counts = np.frombuffer(b"".join(table.column(f"{name}_counts").to_pylist()), dtype=np.uint32)
             values, places = np.unique(np.concatenate(keys), return_inverse=True)
             totals = np.bincount(places, counts, len(values)).astype(np.int64)
             seen = seen or int((totals > 0).sum())            # distinct words: the first of the two
             answer, cuts = totals[places], np.cumsum([0, *map(len, keys)])
-            replies.append([answer[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])
+            replies.append([_packed(answer[a:b]) for a, b in zip(cuts, cuts[1:])])
         part = table.column("part")[0].as_py()
         kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64()]
         rows = [[part] * (len(table) + 1), [*table.column("block").to_pylist(), -1], *[[*r, b""] for r in replies],
                 [0] * len(table) + [seen]]
         return pa.table([pa.array(c, k) for c, k in zip(rows, kinds)], names=["part", "block", "words", "pairs", "distinct"])
 
-    names = ["doc_id", "training", "n_tokens", "words", "contexts", "pairs"]
+    names = ["doc_id", "training", "n_tokens", "words", "pairs"]
     id_kind = documents.schema["doc_id"].dataType.simpleString()
 
     def look_up(key, texts: pa.Table, totals: pa.Table) -> pa.Table:
         id_type = texts.schema.field("doc_id").type
-        kinds = [id_type, pa.bool_(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        kinds = [id_type, pa.bool_(), pa.int64(), pa.binary(), pa.binary()]
         if not len(texts):                                    # the parts' numbers of distinct words
-            rows = [[None], [None], [sum(totals.column("distinct").to_pylist())], [None], [None], [None]]
+            rows = [[None], [None], [sum(totals.column("distinct").to_pylist())], [None], [None]]
             return pa.table([pa.array(c, k) for c, k in zip(rows, kinds)], names=names)
         totals = totals.sort_by("part")
         words, pairs, sizes = _block_tokens(texts)
-        counted = [np.frombuffer(b"".join(totals.column(name).to_pylist()), dtype=np.int64)[_distinct(hashes, parts)[2]]
-                   for name, hashes in (("words", words), ("pairs", pairs))]
+        counted = []
+        for name, hashes in (("words", words), ("pairs", pairs)):
+            _, part, places = _distinct(hashes, parts)
+            counted.append(_unpacked(totals.column(name).to_pylist(), np.diff(_slices(part, parts)))[places])
         cuts = np.cumsum([0, *sizes])
-        ends = counted[0][cuts[1] - 1]                        # the end token's count is the same everywhere
-        contexts = np.concatenate([[ends], counted[0][:-1]])
-        packed = [[x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for x in (counted[0], contexts, counted[1])]
+        packed = [[_packed(x[a:b]) for a, b in zip(cuts, cuts[1:])] for x in counted]
         return pa.table([texts.column("doc_id"), texts.column("training"), pa.array(sizes, pa.int64()),
                          *[pa.array(c, pa.binary()) for c in packed]], names=names)
 
@@ -145,15 +160,19 @@ def token_counts(documents: DataFrame, training: Column) -> tuple[DataFrame, int
         count, "part int, block int, words binary, word_counts binary, pairs binary, pair_counts binary")
         .groupBy("part").applyInArrow(add_up, "part int, block int, words binary, pairs binary, distinct bigint"))
     rows = staged(blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        look_up, f"doc_id {id_kind}, training boolean, n_tokens bigint, words binary, contexts binary, pairs binary"),
-        "token-counts")
+        look_up, f"doc_id {id_kind}, training boolean, n_tokens bigint, words binary, pairs binary"),
+        "token-counts", compression="zstd")
     distinct = rows.filter("training IS NULL").agg(F.sum("n_tokens")).first()[0] or 0
     return rows.filter("training IS NOT NULL"), int(distinct)
 
 
-def _unpacked(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.int64).astype(float)
-            for c in ("words", "contexts", "pairs")]
+def _batch_counts(batch: pa.RecordBatch, ends: int) -> list[np.ndarray]:
+    """Counts of the tokens of a batch, of their predecessors and of both; ``ends`` is how often a text ends."""
+    sizes = batch.column("n_tokens").to_pylist()
+    words, pairs = (_unpacked(batch.column(c).to_pylist(), sizes).astype(float) for c in ("words", "pairs"))
+    contexts = np.concatenate([[0.0], words[:-1]])
+    contexts[np.cumsum([0, *sizes])[:-1]] = ends
+    return [words, contexts, pairs]
 
 
 def _estimates(words, contexts, pairs, tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,23 +181,24 @@ def _estimates(words, contexts, pairs, tokens: int, distinct: int) -> tuple[np.n
     return group, pairs / np.maximum(contexts, 1) * (distinct + 1), words / max(tokens, 1) * (distinct + 1)
 
 
-def learn_weights(counts: DataFrame, tokens: int, distinct: int) -> np.ndarray:
+def learn_weights(counts: DataFrame, tokens: int, distinct: int, ends: int) -> np.ndarray:
     """Weights of the bigram, word and uniform estimates per context group."""
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            group, pair, word = _estimates(*(np.maximum(x - 1, 0) for x in _unpacked(batch)), tokens - 1, distinct)
-            level = lambda x: np.where(x > 0, np.round(np.log(np.maximum(x, 1e-30)) / CELL), -9999).astype(np.int64)
-            found, n = np.unique(np.stack([group, level(pair), level(word)]), axis=1, return_counts=True)
-            yield pa.record_batch([*map(pa.array, found), pa.array(n)], names=["grp", "pair", "word", "n"])
+            group, pair, word = _estimates(*(np.maximum(x - 1, 0) for x in _batch_counts(batch, ends)), tokens - 1, distinct)
+            level = lambda x: np.where(x > 0, np.round(np.log(np.maximum(x, 1e-30)) / CELL), ZERO).astype(np.int64) - ZERO
+            found, n = np.unique((group * LEVELS + level(pair)) * LEVELS + level(word), return_counts=True)
+            columns = found // LEVELS ** 2, found // LEVELS % LEVELS + ZERO, found % LEVELS + ZERO, n
+            yield pa.record_batch([*map(pa.array, columns)], names=["grp", "pair", "word", "n"])
 
-    summed = (counts.filter("training").select("words", "contexts", "pairs")
+    summed = (counts.filter("training").select("n_tokens", "words", "pairs")
               .mapInArrow(cells, "grp bigint, pair bigint, word bigint, n bigint")
               .groupBy("grp", "pair", "word").agg(F.sum("n").alias("n")).toPandas())
     weights = np.full((GROUPS, 3), 1 / 3)
     for group, rows in summed.groupby("grp"):
-        value = lambda c: np.where(rows[c] == -9999, 0, np.exp(rows[c] * CELL))
+        value = lambda c: np.where(rows[c] == ZERO, 0, np.exp(rows[c] * CELL))
         odds, n = np.stack([value("pair"), value("word"), np.ones(len(rows))], axis=1), rows["n"].to_numpy(float)
         for _ in range(PASSES):
             share = odds * weights[group]
@@ -195,14 +215,14 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     word frequencies alone) and ``score``.  NULL and empty texts are the end token alone.
     """
     counts, distinct = token_counts(documents, training)
-    tokens = int(counts.filter("training").agg(F.sum("n_tokens")).first()[0] or 0)
-    weights = learn_weights(counts, tokens, distinct)
+    tokens, ends = counts.filter("training").agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.count("*")).first()
+    weights = learn_weights(counts, tokens, distinct, ends)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            words, contexts, pairs = _unpacked(batch)
+            words, contexts, pairs = _batch_counts(batch, ends)
             starts = np.cumsum([0, *batch.column("n_tokens").to_pylist()])[:-1]
             group, pair, word = _estimates(words, contexts, pairs, tokens, distinct)
             mixed = (np.stack([pair, word, np.ones(len(word))], axis=1) * weights[group]).sum(axis=1) / (distinct + 1)
@@ -213,6 +233,6 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     id_kind = documents.schema["doc_id"].dataType.simpleString()
-    return counts.select("doc_id", "n_tokens", "words", "contexts", "pairs").mapInArrow(
+    return counts.select("doc_id", "n_tokens", "words", "pairs").mapInArrow(
         score, f"doc_id {id_kind}, n_tokens bigint, n_known bigint, base_score double, score double") \
         .withColumn("train_tokens", F.lit(tokens).cast("bigint"))
