@@ -1,41 +1 @@
 """Column functions of the listing domain: labels, JSON fields, times, features and formats."""
-
-from estatelake.functions.features import (
-    condition_score,
-    decade,
-    house_age,
-    price_per_sqft,
-    total_rooms,
-    with_listing_features,
-)
-from estatelake.functions.formatting import format_count, format_millions, format_money, format_percent
-from estatelake.functions.json_fields import (
-    json_payload_text,
-    lenient_double,
-    lenient_int,
-    raw_listing_fields,
-)
-from estatelake.functions.labels import normalize_label
-from estatelake.functions.times import canonical_time, iso_utc_text, parse_created_at, time_partitions
-
-__all__ = [
-    "canonical_time",
-    "condition_score",
-    "decade",
-    "format_count",
-    "format_millions",
-    "format_money",
-    "format_percent",
-    "house_age",
-    "iso_utc_text",
-    "json_payload_text",
-    "lenient_double",
-    "lenient_int",
-    "normalize_label",
-    "parse_created_at",
-    "price_per_sqft",
-    "raw_listing_fields",
-    "time_partitions",
-    "total_rooms",
-    "with_listing_features",
-]

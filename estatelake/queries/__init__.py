@@ -6,153 +6,3 @@ below the session's work root (``spark.checkpoint.dir``) and return what they wr
 Beside each query, a ``<NAME>_SQL`` constant states in DuckDB's dialect what it returns, where
 plain SQL can say it.
 """
-
-from estatelake.queries.diagnostics import (
-    residuals,
-    error_summary,
-    error_histogram,
-    parity_extent,
-    error_by_run,
-    recent_prediction_errors,
-    model_accuracy_by_run,
-    recent_predictions,
-    latest_metrics,
-)
-from estatelake.queries.ingest import (
-    load_listing_dumps,
-    publish_listing_dumps,
-    decode_messages,
-    speed_clean,
-    archive_bronze,
-    run_speed_layer,
-    bronze_to_ndjson,
-    bronze_manifest,
-    archive_completeness,
-    ingest_delay,
-    flatten_bronze,
-    canonical_created_at,
-)
-from estatelake.queries.silver import (
-    clean_listings,
-    dedup_deliveries,
-    latest_per_key,
-    price_history,
-    high_water_marks,
-    new_since_marks,
-    silver_features,
-    current_listings,
-    run_silver,
-    silver_backfill,
-)
-from estatelake.queries.marts import (
-    run_gold,
-    location_stats,
-    condition_stats,
-    bedroom_analysis,
-    year_built_trends,
-    location_rank,
-    condition_rank,
-    location_share,
-)
-from estatelake.queries.model import (
-    model_frame,
-    category_index,
-    feature_vectors,
-    train_test_split,
-    run_training,
-    run_scoring,
-    value_requests,
-)
-from estatelake.queries.reports import (
-    serve_layer,
-    filter_listings,
-    filtered_market_report,
-    market_kpis,
-    layer_summary,
-    layer_comparison,
-    layer_volumes,
-    facet_values,
-    price_bounds,
-    ingest_count,
-    hourly_counts,
-    newest_listings,
-    speed_live_feed,
-)
-from estatelake.queries.valuation import (
-    validate_requests,
-    request_features,
-    heuristic_valuation,
-    valuation_band,
-    valuation_breakdown,
-    valuation_history,
-    value_requests_fallback,
-)
-
-__all__ = [
-    "archive_bronze",
-    "archive_completeness",
-    "bedroom_analysis",
-    "bronze_manifest",
-    "bronze_to_ndjson",
-    "canonical_created_at",
-    "category_index",
-    "clean_listings",
-    "condition_rank",
-    "condition_stats",
-    "current_listings",
-    "decode_messages",
-    "dedup_deliveries",
-    "error_by_run",
-    "error_histogram",
-    "error_summary",
-    "facet_values",
-    "feature_vectors",
-    "filter_listings",
-    "filtered_market_report",
-    "flatten_bronze",
-    "heuristic_valuation",
-    "high_water_marks",
-    "hourly_counts",
-    "ingest_delay",
-    "ingest_count",
-    "latest_metrics",
-    "latest_per_key",
-    "layer_comparison",
-    "layer_summary",
-    "layer_volumes",
-    "load_listing_dumps",
-    "location_rank",
-    "location_share",
-    "location_stats",
-    "market_kpis",
-    "model_accuracy_by_run",
-    "model_frame",
-    "new_since_marks",
-    "newest_listings",
-    "parity_extent",
-    "price_bounds",
-    "price_history",
-    "publish_listing_dumps",
-    "recent_prediction_errors",
-    "recent_predictions",
-    "request_features",
-    "residuals",
-    "run_gold",
-    "run_scoring",
-    "run_silver",
-    "run_speed_layer",
-    "run_training",
-    "serve_layer",
-    "silver_backfill",
-    "silver_features",
-    "speed_clean",
-    "speed_live_feed",
-    "train_test_split",
-    "validate_requests",
-    "valuation_band",
-    "valuation_breakdown",
-    "valuation_history",
-    "value_requests",
-    "value_requests_fallback",
-    "year_built_trends",
-]
