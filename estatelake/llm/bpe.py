@@ -12,19 +12,16 @@ import base64
 import hashlib
 import heapq
 import os
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 
 from estatelake.llm.common import text_slices
 
-#: Characters with the Unicode property White_Space.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
-               0x3000]
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 #: Input symbols: a character's class, with what follows it where that decides.
@@ -93,12 +90,23 @@ def scan_states(symbols: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], after[:-1]])
 
 
+def _members(character_class: str) -> np.ndarray:
+    """All code points of a class such as ``\\p{L}``, in the Unicode version that tiktoken knows.
+
+    Text outside an encoding's pattern is dropped, so with one token per byte exactly the members come back.
+    """
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    encoding = tiktoken.Encoding("members", pat_str=character_class, special_tokens={},
+                                 mergeable_ranks={bytes([b]): b for b in range(256)})
+    return np.frombuffer(bytes(encoding.encode_ordinary(everything)).decode().encode("utf-32-le"), dtype=np.uint32)
+
+
 @lru_cache(maxsize=1)
 def character_classes() -> np.ndarray:
     """Class of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8)
-    table[WHITE_SPACE] = SPACE
+    table = np.full(0x110000, OTHER, np.uint8)
+    for kind, name in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+        table[_members(name)] = kind
     return table
 
 

@@ -34,6 +34,22 @@ def test_ids_equal_the_library_and_decode_exactly(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    encoding, own = packing.load_encoding(RANKS), bpe.load_bpe(bpe.rank_path(RANKS))
+    texts = [f"a{chr(c)}1" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for at in range(0, len(texts), 50_000):
+        some = texts[at:at + 50_000]
+        assert [ids.tolist() for ids in own.encode(some)] == encoding.encode_ordinary_batch(some, num_threads=4)
+
+
+def test_encoded_documents_decode_to_their_texts(spark):
+    texts = [None, "", "same", "same", "we'll\n\n漢字 ½ "]
+    documents = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    decoded = bpe.decode_documents(bpe.encode_documents(documents, RANKS), RANKS)
+    assert sorted((r["doc_id"], r["text"] or "") for r in decoded.collect()) == [(i, t or "") for i, t in enumerate(texts)]
+    assert bpe.round_trip_digests(documents.limit(0), RANKS).count() == 0
+
+
 def test_sequences_hold_every_piece_without_gaps(spark):
     rows = [(i, t, "x", 1) for i, t in enumerate(odd_texts())] * 2
     packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string, a string, b int"),
