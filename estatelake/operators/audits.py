@@ -1,12 +1,13 @@
-"""Audits of the bronze archive: how completely it holds the log and how late it archives."""
+"""Audits of the bronze archive: how completely it holds the log, how late it archives and what payloads hold."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estatelake.functions.json_fields import allow_repeated_names, is_json_value
 from estatelake.operators.marks import PARTITION_KEYS
 
 # The archiver flushes at least this often, so a delivery archived later than this after the
@@ -54,3 +55,33 @@ def ingest_delay(bronze: DataFrame, late_after_seconds: float = FLUSH_SECONDS,
         F.count(F.lit(1)).alias("deliveries"), F.count("_delay").alias("timed_deliveries"),
         F.avg("_delay").alias("mean_delay_seconds"), F.max("_delay").alias("max_delay_seconds"),
         F.count(F.when(F.col("_delay") > late_after_seconds, True)).alias("late_deliveries"))
+
+
+def _json_type(value: Column) -> Column:
+    """The JSON name of a VARIANT value's type."""
+    kind = F.schema_of_variant(value)
+    named = F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+    return named.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+
+
+def payload_drift(bronze: DataFrame) -> DataFrame:
+    """Which top-level fields arrived each day with which JSON types, and which of these are new.
+
+    ``deliveries`` counts the day's payloads that hold the field with that type, ``payloads`` all its payloads.
+    ``is_new`` says that no earlier day had the field with that type.  Payloads that are not JSON objects do
+    not count.  If a name repeats in a payload, its last value counts.
+
+    Every payload also yields one entry without a name, so one pass and one shuffle give both counts.
+    """
+    allow_repeated_names(bronze.sparkSession)
+    text = F.col("payload_json")
+    is_object = is_json_value(text) & text.rlike(r"^\s*\{")
+    fields = F.map_entries(F.try_variant_get(F.try_parse_json(F.when(is_object, text)), "$", "map<string,variant>"))
+    typed = F.transform(fields, lambda f: F.struct(f["key"].alias("field"), _json_type(f["value"]).alias("json_type")))
+    payload = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("json_type")))
+    found = bronze.select("dt", F.inline(F.concat(payload, typed)))       # NULL, so no rows, for other texts
+    counts = found.groupBy("dt", "field", "json_type").agg(F.count(F.lit(1)).alias("deliveries"))
+    of_day = F.max(F.when(F.col("field").isNull(), F.col("deliveries"))).over(Window.partitionBy("dt"))
+    first_day = F.min("dt").over(Window.partitionBy("field", "json_type"))
+    return counts.withColumn("payloads", of_day).where(F.col("field").isNotNull()).withColumn(
+        "is_new", F.col("dt") == first_day)

@@ -114,6 +114,13 @@ def clean_listings(bronze: DataFrame, required: Iterable[str] = BATCH_REQUIRED,
     return cleaned.select("ingest_time_utc", "topic", "partition", "offset", *LISTING_FIELDS)
 
 
+def clean_messages(messages: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """The batch cleaning profile over messages that are not archived yet; ``keep`` names message columns to carry."""
+    keep = list(keep)
+    payloads = messages.select(*keep, F.col("value").cast("string").alias("payload_json"))
+    return fill_defaults(drop_incomplete(normalize_labels(flatten_payload(payloads, keep))))
+
+
 def speed_clean(messages: DataFrame, defaults: Mapping[str, object] = SPEED_DEFAULTS,
                 keep: Iterable[str] = ()) -> DataFrame:
     """The speed layer's stateless cleaning: decode, fill its defaults, normalise labels.

@@ -45,10 +45,22 @@ class Lake:
     def speed(self) -> str:
         return self._p("speed")
 
+    @property
+    def listing_versions(self) -> str:
+        return self._p("listing_versions")
+
+    @property
+    def live_market(self) -> str:
+        return self._p("live_market")
+
     @property
     def models(self) -> str:
         return self._p("models", "house_price")
 
+    @property
+    def range_models(self) -> str:
+        return self._p("models", "price_ranges")
+
     @property
     def metrics(self) -> str:
         return self._p("models", "house_price_metrics")

@@ -13,14 +13,18 @@ from estatelake.queries.ingest import FLATTEN_BRONZE_SQL, canonical_time_sql, la
 from estatelake.queries.tables import new_lake, stored_silver, table
 from estatelake.sources.lake import stored
 
-CLEAN_LISTINGS_SQL = f"""
+def cleaned_sql(flat: str) -> str:
+    """The batch cleaning profile over flattened payloads."""
+    return f"""
 SELECT ingest_time_utc, topic, "partition", "offset", id, price, coalesce(sqft, 0) AS sqft,
        coalesce(bedrooms, 0) AS bedrooms, coalesce(bathrooms, 0.0) AS bathrooms, location, year_built,
        coalesce(condition, 'Unknown') AS condition
-FROM (SELECT * REPLACE ({label_sql('location')} AS location, {label_sql('condition')} AS condition) FROM ({FLATTEN_BRONZE_SQL}))
+FROM (SELECT * REPLACE ({label_sql('location')} AS location, {label_sql('condition')} AS condition) FROM ({flat}))
 WHERE price IS NOT NULL AND location IS NOT NULL AND year_built IS NOT NULL
 """
 
+CLEAN_LISTINGS_SQL = cleaned_sql(FLATTEN_BRONZE_SQL)
+
 _DEDUP_CLEAN = f"""
 SELECT * FROM ({CLEAN_LISTINGS_SQL})
 QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset"

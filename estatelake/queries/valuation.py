@@ -32,7 +32,7 @@ FROM (
   FROM ({_REQ}))
 """
 
-_VALIDATED = f"""
+VALIDATED_SQL = f"""
 SELECT *, failed = '' AS valid FROM (
   SELECT *, concat_ws(',',
     CASE WHEN coalesce(sqft BETWEEN 100 AND 10000, false) THEN NULL ELSE 'sqft' END,
@@ -45,7 +45,7 @@ SELECT *, failed = '' AS valid FROM (
   ) AS failed FROM ({_HEURISTIC}))
 """
 
-VALIDATE_REQUESTS_SQL = f"SELECT request_id, valid, failed FROM ({_VALIDATED})"
+VALIDATE_REQUESTS_SQL = f"SELECT request_id, valid, failed FROM ({VALIDATED_SQL})"
 
 REQUEST_FEATURES_SQL = f"""
 SELECT request_id, CAST(2026 - year_built AS DOUBLE) AS house_age, CAST(bedrooms + bathrooms AS DOUBLE) AS total_rooms,
@@ -74,13 +74,13 @@ WHERE predicted_price IS NOT NULL
 VALUE_REQUESTS_FALLBACK_SQL = f"""
 SELECT request_id, predicted_price, 0.9 * predicted_price AS lower_bound, 1.1 * predicted_price AS upper_bound,
        predicted_price / sqft AS price_per_sqft, 'heuristic' AS model_used
-FROM ({_VALIDATED}) WHERE valid
+FROM ({VALIDATED_SQL}) WHERE valid
 """
 
 VALUATION_HISTORY_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY requested_at, request_id) AS INTEGER) AS position, request_id, requested_at,
        sqft, bedrooms, bathrooms, location, predicted_price
-FROM (SELECT * FROM ({_VALIDATED}) WHERE valid ORDER BY requested_at DESC, request_id DESC LIMIT 10)
+FROM (SELECT * FROM ({VALIDATED_SQL}) WHERE valid ORDER BY requested_at DESC, request_id DESC LIMIT 10)
 """
 
 

@@ -21,6 +21,11 @@ BRONZE_JSON_LINE = (
 )
 BRONZE_PARTITIONS = ("dt", "hour", "topic", "partition")
 
+# The live market view: prices per hour and location.
+LIVE_MARKET = (
+    "hour TIMESTAMP, location STRING, messages BIGINT, avg_price DOUBLE, min_price DOUBLE, max_price DOUBLE"
+)
+
 # Every listing field as JSON text, before types are checked.
 RAW_LISTING = (
     "id STRING, price STRING, sqft STRING, bedrooms STRING, bathrooms STRING, "

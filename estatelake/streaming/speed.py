@@ -114,7 +114,7 @@ def _speed_folders(spark: SparkSession, target: str) -> tuple[list[str], dict[st
     return with_folds(sorted(attempts.values()), folds), folds
 
 
-def read_speed_table(spark: SparkSession, target: str) -> DataFrame:
+def read_speed_table(spark: SparkSession, target: str, schema: str = schemas.SPEED) -> DataFrame:
     """The speed table's rows: the first committed attempt of every batch.
 
     Attempts that were never committed are skipped, so a batch whose first try died part-way
@@ -123,9 +123,9 @@ def read_speed_table(spark: SparkSession, target: str) -> DataFrame:
     target = target.rstrip("/")
     folders, _ = _speed_folders(spark, target)
     if not folders:
-        return spark.createDataFrame([], schemas.SPEED)
+        return spark.createDataFrame([], schema)
     paths = [f"{target}/{folder}" for folder in folders]
-    return spark.read.schema(schemas.SPEED).parquet(*paths).select(*schemas.columns(schemas.SPEED))
+    return spark.read.schema(schema).parquet(*paths).select(*schemas.columns(schema))
 
 
 def fold_speed_table(spark: SparkSession, target: str, small: int = SMALL_RUN) -> str | None:
