@@ -15,7 +15,7 @@ from estatelake.llm.queries import quality_model
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents within the fences of their language and source."""
+    """Documents within the fences of their language and source; NULL and empty texts are too short and go."""
     return quality.keep_good_documents(docs)
 
 
@@ -25,17 +25,20 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates, linked when 80 % of their shingles are shared."""
+    """One document of every group of near-duplicates, linked when 80 % of their shingles are shared.
+
+    Documents with a NULL or empty text are linked with nothing and stay.
+    """
     return near_duplicates.keep_one_of_each(docs, percent=80)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that an earlier one holds too."""
+    """All documents, without passages that an earlier one holds too; NULL and empty texts stay as they are."""
     return repeats.remove_repeats(docs)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all documents with their places in training sequences."""
+    """Token pieces of all documents with their places in training sequences; a NULL or empty text gives only the end token."""
     return packing.pack_documents(docs, "byte_bpe_50k.tiktoken", end_id=2)
 
 
