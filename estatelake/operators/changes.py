@@ -6,28 +6,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from estatelake.config import LISTING_FIELDS, MEDIAN_ACCURACY
+from estatelake.config import LISTING_FIELDS
 from estatelake.functions.features import with_listing_features
 from estatelake.operators.cleaning import speed_clean
 from estatelake.operators.marks import PARTITION_KEYS, high_water_marks
-from estatelake.operators.marts import LOCATION, measures_of
+from estatelake.operators.marts import LOCATION
 from estatelake.sources.lake import stored
 
 BUSINESS_KEY = ("id", "price", "sqft", "location", "year_built")
 POSITION = ("topic", "partition", "offset")
 
 
-def mart_history(history: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+def _running(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Sums, counts and extremes of each location after every run, from one row per run and location."""
+    means = [m for m in LOCATION.measures if m.startswith("avg_")]
+    price = F.col("price").cast("decimal(10,0)")
+    per_run = (history.groupBy("generation_id", "location", "run_id")
+               .agg(F.count("*").alias("rows"), F.sum(price * price).alias("squares"),
+                    F.min("price").alias("low"), F.max("price").alias("high"),
+                    *[F.sum(m.removeprefix("avg_")).alias(f"sum_{m}") for m in means],
+                    *[F.count(m.removeprefix("avg_")).alias(f"n_{m}") for m in means]))
+    since = per_run.groupBy("generation_id", "location").agg(F.min("run_id").alias("_since"))
+    places = runs.join(since, "generation_id").where("run_id >= _since").drop("_since")
+    so_far = Window.partitionBy("generation_id", "location").orderBy("run_id")
+    total = lambda c: F.sum(c).over(so_far)
+    n, squares, prices = total("n_avg_price"), total("squares"), total("sum_avg_price").cast("decimal(20,0)")
+    spread = F.sqrt((n * squares - prices * prices).cast("double") / n / (n - 1))
+    return (places.join(per_run, ["generation_id", "location", "run_id"], "left")
+            .select("generation_id", "run_id", "committed_at", "location", total("rows").alias("total_houses"),
+                    n.alias("_prices"), F.when(n > 1, spread).alias("std_price"),
+                    F.min("low").over(so_far).alias("min_price"), F.max("high").over(so_far).alias("max_price"),
+                    *[F.try_divide(total(f"sum_{m}"), total(f"n_{m}")).cast("double").alias(m) for m in means]))
+
+
+def _running_medians(history: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The exact lower median price of each location after every run.
+
+    ``wanted`` holds generation_id, location, run_id and ``_rank``, the median's place in ascending order.
+    The price is found ten bits at a time: counts per run and next ten bits, summed over the runs so
+    far, show where the rank falls.  So no row is copied to later runs, and no task holds a location's prices.
+    """
+    place = ["generation_id", "location", "_known"]
+    value = F.col("price").cast("bigint") + F.lit(1 << 31)               # ints in ascending order from 0
+    prices = stored(history.where("price IS NOT NULL").groupBy("generation_id", "location", "run_id", value.alias("_value"))
+                    .agg(F.count("*").alias("_n")), "run-prices")
+    wanted = wanted.withColumn("_known", F.lit(0).cast("bigint"))
+    for shift in (20, 10, 0):
+        if shift < 20:
+            wanted = stored(wanted, "median-ranks")
+        counts = (prices.withColumn("_known", F.shiftright("_value", shift + 10) if shift < 20 else F.lit(0).cast("bigint"))
+                  .join(wanted.select(*place).distinct(), place, "left_semi")
+                  .groupBy(*place, F.shiftright("_value", shift).alias("_next"), "run_id").agg(F.sum("_n").alias("_n")))
+        asked = wanted.join(counts.select(*place, "_next").distinct(), place)
+        so_far = Window.partitionBy("generation_id", "location", "_next").orderBy("run_id")
+        ascending = Window.partitionBy("generation_id", "location", "run_id").orderBy("_next")
+        wanted = (asked.unionByName(counts, allowMissingColumns=True)
+                  .withColumn("_n", F.coalesce(F.sum("_n").over(so_far), F.lit(0))).where("_rank IS NOT NULL")
+                  .withColumn("_below", F.sum("_n").over(ascending) - F.col("_n"))
+                  .where("_below < _rank AND _rank <= _below + _n")
+                  .select("generation_id", "location", "run_id", (F.col("_rank") - F.col("_below")).alias("_rank"),
+                          F.col("_next").alias("_known")))
+    return wanted.select("generation_id", "location", "run_id", (F.col("_known") - F.lit(1 << 31)).cast("int").alias("median_price"))
+
+
+def mart_history(history: DataFrame) -> DataFrame:
     """Location statistics after every cleaning run, over all rows its generation held by then.
 
-    Each row is counted in its own run and in every later one of the generation.  The copies are
-    summed up in the task that reads them, so the shuffle carries one row per run, location and task.
+    Rows are summed up once per run and location, and these sums are added up over the runs.  The median is exact.
     """
-    runs = stored(history.groupBy("generation_id", "run_id").agg(F.max("committed_at").alias("committed_at")), "runs")
-    later = runs.withColumnRenamed("run_id", "_run")
-    rows = with_listing_features(history.drop("committed_at")).join(later, "generation_id").where("run_id <= _run")
-    return (rows.groupBy("generation_id", F.col("_run").alias("run_id"), "committed_at", "location")
-            .agg(*measures_of(LOCATION, accuracy)))
+    rows = with_listing_features(history)
+    runs = history.groupBy("generation_id", "run_id").agg(F.max("committed_at").alias("committed_at"))
+    running = stored(_running(rows, runs), "running-sums")
+    ranks = running.where("_prices > 0").select("generation_id", "location", "run_id", F.ceil(F.col("_prices") / 2).alias("_rank"))
+    return (running.join(_running_medians(history, ranks), ["generation_id", "location", "run_id"], "left")
+            .select("generation_id", "run_id", "committed_at", "location", *LOCATION.measures))
 
 
 def backfill_changes(history: DataFrame) -> DataFrame:
