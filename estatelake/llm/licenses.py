@@ -8,6 +8,7 @@ searched exactly, and only the places where one occurs are checked with bounded-
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -93,15 +94,20 @@ def find_notices(text: str | None, notices: tuple[Notice, ...]) -> tuple[int, li
             if match and match.start() < match.end():
                 found.setdefault(match.span(), sum(match.fuzzy_counts))
                 reach = match.end()
-        taken = []
+        taken = []                                           # in order of start and of end
         for (start, end), edits in sorted(found.items(), key=lambda x: (x[1], x[0])):
-            if edits and any(start < b and a < end for a, b in taken):
+            before = bisect_left(taken, (end,))
+            if edits and before and taken[before - 1][1] > start:
                 continue
-            taken.append((start, end))
-            spans.append({"label": notice.label, "words": notice.words, "first_word": joined.count(b" ", 0, start) - 1,
-                          "n_words": joined.count(b" ", start, end) + 1, "edits": edits,
-                          "similarity": 1 - edits / len(wording)})
-    return len(words), sorted(spans, key=lambda s: (s["first_word"], s["words"]))
+            insort(taken, (start, end))
+            spans.append((start, end, notice, edits))
+    rows, blanks, counted = [], 0, 0
+    for start, end, notice, edits in sorted(spans, key=lambda s: s[0]):
+        blanks, counted = blanks + joined.count(b" ", counted, start), start
+        rows.append({"label": notice.label, "words": notice.words, "first_word": blanks - 1,
+                     "n_words": joined.count(b" ", start, end) + 1, "edits": edits,
+                     "similarity": 1 - edits / len(notice.words.encode())})
+    return len(words), sorted(rows, key=lambda s: (s["first_word"], s["words"]))
 
 
 def scan_licenses(documents: DataFrame, notices: tuple[Notice, ...] = BASE_NOTICES + MORE_NOTICES) -> DataFrame:

@@ -297,8 +297,14 @@ def near_duplicate_groups(documents: DataFrame, percent: int = SIMILARITY) -> Da
 def keep_one_of_each(documents: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """The rows of ``documents`` without near-duplicates: one document of each group stays.
 
-    Rows without a doc_id stay as they are.
+    Of rows that repeat both doc_id and text one stays.  Rows without a doc_id stay as they are.
     """
     groups = near_duplicate_groups(documents, percent)
     gone = staged(groups.filter("NOT kept AND doc_id IS NOT NULL").select("doc_id"), "near-duplicates")
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    stay = documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    repeated = staged(documents.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"),
+                      "repeated-ids")
+    if repeated.isEmpty():
+        return stay
+    once = stay.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return stay.join(repeated, "doc_id", "left_anti").unionByName(once).select(*documents.columns)

@@ -53,7 +53,8 @@ def test_groups_equal_all_pairs(spark, percent):
         assert (r["component_id"], r["n_shingles"], r["kept"]) == (root[at] + 10, len(sets[at]), root[at] == at)
     left = near_duplicates.keep_one_of_each(table, percent)
     assert left.columns == table.columns
-    assert {r["doc_id"] for r in left.collect()} == {r + 10 for r in root} | {None}
+    kept = [r["doc_id"] for r in left.collect()]                                   # doc_id 10 is there twice
+    assert len(kept) == len(set(kept)) and set(kept) == {r + 10 for r in root} | {None}
 
 
 def test_no_documents(spark):

@@ -75,3 +75,11 @@ def test_notices_are_found_with_and_without_errors(spark):
         assert sorted((s["first_word"], s["label"]) for s in found[i]["spans"] if s["edits"] == 0) == exact
     assert [s["label"] for s in found[2]["spans"]] == ["mit"] and found[9]["spans"][0]["first_word"] == 3000
     assert not found[7]["spans"] and not found[8]["spans"]
+
+
+def test_every_one_of_many_misspelt_notices_is_placed():
+    text = "under teh mit license " * 3000 + "under the mit license"
+    n_words, spans = licenses.find_notices(text, licenses.BASE_NOTICES)
+    assert n_words == 12_004
+    assert [(s["first_word"], s["n_words"], s["edits"] > 0) for s in spans] == [(4 * i, 4, i < 3000) for i in range(3001)]
+    assert licenses.find_notices("", licenses.BASE_NOTICES) == (0, [])
