@@ -38,6 +38,8 @@ COMMON = 20_000
 DEPTH = 64
 #: Segments sorted together; a suffix array takes about 50 bytes for each of theirs.
 SLICE = 5_000
+#: Bytes of text searched for anchors at once; a longer text stays whole.
+STRETCH = 50_000
 #: What a message between blocks and parts holds.
 SURROUNDINGS, PASSAGES, PLACES = range(3)
 
@@ -62,8 +64,8 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of all anchors of one text (without padding)."""
+def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of all anchors of texts that stand one after another and end at ``ends``."""
     if len(text) < PASSAGE:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
     words = _eight_bytes(text)
@@ -71,9 +73,13 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for i in range(0, ANCHOR, 8):
         hashes = (hashes ^ words[i:len(hashes) + i]) * _MIX
         hashes ^= hashes >> np.uint64(32)
+    lengths = np.diff(ends, prepend=0)
+    left = np.repeat(ends, lengths) - np.arange(len(text))    # bytes from here to the end of the text
     lowest = _sliding(hashes, WINDOWS, np.minimum)
+    lowest[left[:len(lowest)] < PASSAGE] = 0
     around = np.concatenate([np.zeros(WINDOWS - 1, np.uint64), lowest, np.zeros(WINDOWS - 1, np.uint64)])
     places = np.flatnonzero(hashes == _sliding(around, WINDOWS, np.maximum))
+    places = places[(left[places] >= ANCHOR) & (np.repeat(lengths, lengths)[places] >= PASSAGE)]
     return places, hashes[places]
 
 
@@ -225,9 +231,32 @@ def _ordered(table: pa.Table) -> pa.Table:
     return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _texts(table: pa.Table) -> list[tuple[int | None, np.ndarray]]:
-    return [(i, np.frombuffer((t or "").encode(), dtype=np.uint8))
-            for i, t in zip(table.column("doc_id").to_pylist(), table.column("text").to_pylist())]
+def _stretches(table: pa.Table):
+    """The table's texts in stretches of about STRETCH bytes: number of the first text, bytes, and where each text ends."""
+    texts = table.column("text").cast(pa.large_binary()).fill_null(b"").combine_chunks()
+    texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
+    if not len(texts):
+        return
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8)
+    cuts = np.flatnonzero(np.diff((offsets[1:] - offsets[0]) // STRETCH)) + 1
+    for lo, hi in zip([0, *cuts], [*cuts, len(texts)]):
+        yield int(lo), data[offsets[lo]:offsets[hi]], offsets[lo + 1:hi + 1] - offsets[lo]
+
+
+def _anchored(table: pa.Table):
+    """Anchors of every stretch: bytes, and for each anchor the text's number, begin and end, its place, and its hash.
+
+    Texts without a doc_id have none.
+    """
+    known = table.column("doc_id").is_valid().to_numpy()
+    for first, text, ends in _stretches(table):
+        places, hashes = anchors(text, ends)
+        owner = np.searchsorted(ends, places, "right")
+        kept = known[first + owner]
+        places, hashes, owner = places[kept], hashes[kept], owner[kept]
+        yield text, first + owner, np.concatenate([[0], ends])[owner], ends[owner], places, hashes
 
 
 def _by_part(parts: np.ndarray, *columns: np.ndarray):
@@ -245,6 +274,30 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
+def shared_anchors(table: pa.Table, limit: int) -> pa.Table:
+    """For each block, which of its anchors in this part occur in several documents, and those with over ``limit`` places in all.
+
+    A block is compared with its own anchors only, so the time grows with what all blocks have sent.
+    """
+    once, often, again = ([unpack_ascending(b, np.uint32) for b in table.column(c).to_pylist()]
+                          for c in ("once", "often", "again"))
+    times = np.frombuffer(b"".join(table.column("times").to_pylist()), dtype=np.uint32)
+    values = np.unique(np.concatenate(once + often))
+    at = lambda found: np.searchsorted(values, np.concatenate(found))
+    in_one, in_several = at(once), at(often)
+    places = np.bincount(in_one, minlength=len(values)) + np.bincount(in_several, minlength=len(values))
+    shared = places + np.bincount(in_several, minlength=len(values)) > 1
+    places += np.bincount(at(again), times, len(values)).astype(np.int64)
+    common = shared & (places > limit)
+    own, own_common = [], []
+    for x, y in zip(*(np.split(c, np.cumsum([len(b) for b in found])[:-1]) for c, found in ((in_one, once), (in_several, often)))):
+        held = np.union1d(x, y) if len(y) else x
+        own.append(pack_ascending(values[held[shared[held]]]))
+        own_common.append(pack_ascending(values[held[common[held]]]))
+    return pa.table([table.column("part"), table.column("block"), pa.array(own, pa.binary()), pa.array(own_common, pa.binary())],
+                    names=["part", "block", "shared", "common"])
+
+
 def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
     """Find repeated bytes and build the result with ``finish``.
 
@@ -261,9 +314,16 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
 
     def block_anchors(table: pa.Table) -> pa.Table:
         """Anchors of a block's documents by part: those in one document, those in several, and further places."""
-        every = [anchors(t)[1] for i, t in _texts(table) if i is not None]
-        join = lambda found: np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-        (hashes, documents_with), (_, places) = join(map(np.unique, every)), join(every)
+        found = [(owner, hashes) for _, owner, *_, hashes in _anchored(table)]
+        owner = np.concatenate([np.zeros(0, np.int64), *[o for o, _ in found]])
+        every = np.concatenate([np.zeros(0, np.uint64), *[h for _, h in found]])
+        order = np.argsort(every, kind="stable")
+        owner, every = owner[order], every[order]
+        new_hash = np.concatenate([[True], every[1:] != every[:-1]])[:len(every)]
+        new_text = new_hash | np.concatenate([[True], owner[1:] != owner[:-1]])[:len(every)]
+        starts = np.flatnonzero(new_hash)
+        hashes, places = every[starts], np.diff([*starts, len(every)])
+        documents_with = np.add.reduceat(new_text.astype(np.int64), starts) if len(starts) else places
         rows = [(part, table.column("block")[0].as_py(), pack_ascending(np.unique(_short(h[n == 1]))), pack_ascending(np.unique(_short(h[n > 1]))),
                  pack_ascending(_short(h[p > 1])), (p[p > 1] - 1).astype(np.uint32).tobytes())
                 for part, (h, n, p) in _by_part(hashes % np.uint64(parts), hashes, documents_with, places)]
@@ -271,22 +331,6 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
         return pa.table([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, kinds)],
                         names=["part", "block", "once", "often", "again", "times"])
 
-    def shared_anchors(table: pa.Table) -> pa.Table:
-        """For each block, which of its anchors in this part occur in several documents, and the common ones of all."""
-        once, often, again = ([unpack_ascending(b, np.uint32) for b in table.column(c).to_pylist()]
-                              for c in ("once", "often", "again"))
-        times = np.frombuffer(b"".join(table.column("times").to_pylist()), dtype=np.uint32)
-        values, counts = np.unique(np.concatenate(once + often + often), return_counts=True)
-        shared = values[counts > 1]
-        own = [np.intersect1d(np.concatenate(x), shared) for x in zip(once, often)]
-        places = counts.astype(np.int64)
-        np.subtract.at(places, np.searchsorted(values, np.concatenate(often)), 1)
-        np.add.at(places, np.searchsorted(values, np.concatenate(again)), times)
-        common = np.intersect1d(values[places > COMMON], shared)
-        common = [pack_ascending(np.intersect1d(x, common)) for x in own]
-        return pa.table([table.column("part"), table.column("block"), pa.array(map(pack_ascending, own), pa.binary()), pa.array(common, pa.binary())],
-                        names=["part", "block", "shared", "common"])
-
     def segments(key, texts: pa.Table, shared: pa.Table) -> pa.Table:
         """Surroundings of a block's shared anchors by part, each distinct one once, with its places.
 
@@ -295,21 +339,23 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
         wanted, common = (np.unique(np.concatenate([np.zeros(0, np.uint64)] + [
             (unpack_ascending(b, np.uint32).astype(np.uint64) << np.uint64(32)) + np.uint64(p)
             for p, b in zip(shared.column("part").to_pylist(), shared.column(c).to_pylist())])) for c in ("shared", "common"))
-        found = []
-        for at, (doc_id, text) in enumerate(_texts(_ordered(texts))):
-            places, hashes = anchors(text)
+        is_common, found = np.isin(wanted, common), []
+        texts = _ordered(texts)
+        doc_ids = texts.column("doc_id").fill_null(0).to_numpy()
+        for text, owner, begin, end, places, hashes in _anchored(texts) if len(wanted) else ():
             part = hashes % np.uint64(parts)
-            if doc_id is None or not len(places) or not len(wanted):
-                continue
             codes = (_short(hashes).astype(np.uint64) << np.uint64(32)) + part
-            hit = wanted[np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)] == codes
-            starts = np.maximum(places[hit] - WINDOWS + 1, 0)
-            lengths = np.minimum(places[hit] + PASSAGE, len(text)) - starts
+            at = np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)
+            hit = np.flatnonzero(wanted[at] == codes)
+            if not len(hit):
+                continue
+            starts = np.maximum(places[hit] - WINDOWS + 1, begin[hit])
+            lengths = np.minimum(places[hit] + PASSAGE, end[hit]) - starts
             padded = np.concatenate([text, np.zeros(REACH, np.uint8)])
-            rows = padded[starts[:, None] + np.arange(REACH)]
+            rows = np.lib.stride_tricks.sliding_window_view(padded, REACH)[starts]
             rows[np.arange(REACH) >= lengths[:, None]] = 0
             rows = np.concatenate([rows, lengths[:, None].astype(np.uint8), _short(hashes[hit])[:, None].view(np.uint8)], axis=1)
-            found.append((part[hit].astype(np.int64), rows, np.full(len(starts), doc_id), np.full(len(starts), at), starts, np.isin(codes[hit], common)))
+            found.append((part[hit].astype(np.int64), rows, doc_ids[owner[hit]], owner[hit], starts - begin[hit], is_common[at[hit]]))
         out, block = [], key[0].as_py()
 
         def send(part: int, kind: int, rows=(), segment=(), ids=(), texts_at=(), starts=(), numbers=()) -> None:
@@ -399,16 +445,18 @@ def cut_repeats(documents: DataFrame, finish, schema: StructType) -> DataFrame:
         order = np.argsort(owners, kind="stable")
         owners, starts, masks = owners[order], starts[order].astype(np.int64), masks[order]
         texts, flagged = _ordered(texts), []
-        for at, (_, text) in enumerate(_texts(texts)):
-            lo, hi = np.searchsorted(owners, [at, at + 1])
+        for first, text, ends in _stretches(texts):
+            lo, hi = np.searchsorted(owners, [first, first + len(ends)])
+            begins = np.concatenate([[0], ends])
             row, bit = np.nonzero((masks[lo:hi, None] >> np.arange(WINDOWS, dtype=np.uint32)) & 1)
-            begin = np.unique(starts[lo:hi][row] + bit)
-            depth = np.bincount(begin, minlength=len(text) + 1) - np.bincount(begin + PASSAGE, minlength=len(text) + 1)
-            flagged.append((text, np.cumsum(depth)[:len(text)] > 0))
+            at = (starts[lo:hi] + begins[owners[lo:hi] - first])[row] + bit
+            depth = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + PASSAGE, minlength=len(text) + 1)
+            repeated = np.cumsum(depth)[:len(text)] > 0
+            flagged += [(text[x:y], repeated[x:y]) for x, y in zip(begins, ends)]
         return pa.table(finish(texts, flagged), names=schema.names)
 
     found = (blocks.groupBy("block").applyInArrow(block_anchors, "part int, block int, once binary, often binary, again binary, times binary")
-             .groupBy("part").applyInArrow(shared_anchors, "part int, block int, shared binary, common binary"))
+             .groupBy("part").applyInArrow(lambda table: shared_anchors(table, COMMON), "part int, block int, shared binary, common binary"))
     around = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         segments, "part int, " + ", ".join(f"{c} {kind}" for c, kind in messages.items()))
     repeats = around.groupBy("part").applyInArrow(answers, ", ".join(f"{c} {kind}" for c, kind in messages.items()))

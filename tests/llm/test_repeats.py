@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from estatelake.llm import repeats
+from estatelake.llm.common import pack_ascending, unpack_ascending
 
 SCHEMA = "doc_id bigint, text string, n_chars int, block string, row int"
 
@@ -106,3 +109,14 @@ def test_suffix_order_equals_plain_sorting():
         assert sorted(found) == list(range(len(data)))
         pieces = [data[i:i + 64] for i in found]
         assert pieces == sorted(pieces)
+
+
+def test_time_to_find_shared_anchors_grows_with_anchors_not_with_blocks_times_anchors():
+    blocks, own = 3000, 300                                    # every anchor stands in two neighbouring blocks
+    held = [np.sort(np.arange(i * own, (i + 2) * own) % (blocks * own)).astype(np.uint32) for i in range(blocks)]
+    sent = pa.table({"part": [0] * blocks, "block": list(range(blocks)), "once": [pack_ascending(h) for h in held],
+                     **{c: [b""] * blocks for c in ("often", "again", "times")}})
+    start = time.process_time()
+    found = repeats.shared_anchors(sent, repeats.COMMON)
+    assert time.process_time() - start < 10
+    assert all((unpack_ascending(b, np.uint32) == h).all() for b, h in zip(found.column("shared").to_pylist(), held))
