@@ -20,7 +20,7 @@ def _renamed(name: str) -> SQLTransformer:
 
 
 def learn_price_ranges(train: DataFrame, key: Sequence[str], coverage: float = 0.9, seed: int = 42,
-                       partitions: int = 64) -> PipelineModel:
+                       partitions: int | None = None) -> PipelineModel:
     """A model that adds ``predicted_price``, ``lower_bound`` and ``upper_bound`` to prepared listings or requests.
 
     ``train`` holds prepared rows with the price as ``label``, told apart by the columns ``key``.  A first forest learns the price on 60 % of

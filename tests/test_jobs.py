@@ -9,6 +9,7 @@ import pytest
 
 from estatelake.jobs import arguments, main
 from estatelake.plans.layout import Lake
+from estatelake.plans.training import run_training
 from estatelake.plans.tuning import tune_model
 from estatelake.queries.tables import stored_silver, table
 from estatelake.sources.bronze import write_bronze_parquet
@@ -83,3 +84,10 @@ def test_tuning_rates_every_setting_on_the_same_rows(spark, data_root):
     assert all(r["best"] == (r[:4] == best[:4]) for r in rows)
     order = lambda key: [r[:2] for r in sorted({tuple(r) for r in rows}, key=key)]
     assert order(lambda r: r[2]) == order(lambda r: -r[3]) and all(r["rmse"] >= 0 for r in rows)
+
+
+def test_tuning_describes_the_model_that_training_fits(spark, data_root):
+    silver = stored_silver(spark, os.path.join(data_root, "sf0.001"))
+    trained = run_training(spark, Lake(tempfile.mkdtemp(prefix="tuned-")), silver, num_trees=3, max_depth=4).first()
+    rated = tune_model(spark, silver, ((3, 4),)).first()
+    assert (rated["rmse"], rated["r2"]) == pytest.approx((trained["rmse"], trained["r2"]), rel=1e-12)
