@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from estatelake import schemas
 from estatelake.operators import cleaning
 from estatelake.queries import ingest as ingest_q
+from estatelake.sources import bronze as bronze_io
 from estatelake.sources.messages import read_message_stream
 from estatelake.streaming.archive import archive_bronze
 from estatelake.streaming.speed import read_speed_table, run_speed_layer
@@ -272,3 +273,21 @@ def test_publish_listing_dumps_matches_brute_force(spark, root):
     assert rejected >= 1
     assert got == want
     assert max(got.values()) == 1
+
+
+def test_folders_with_many_rows_do_not_multiply_files(spark):
+    # Made-up envelopes of ten hours; each of eight input tasks holds rows of every hour.
+    rows = spark.range(0, 8000, 1, 8).selectExpr(
+        "'2026-01-01T00:00:00Z' AS ingest_time_utc", "'t' AS topic", "0 AS partition", "id AS offset", "0L AS kafka_timestamp_ms",
+        """concat('"', sha2(string(id), 512), '"') AS payload_json""", "DATE'2026-01-01' AS dt", "int(id % 10) AS hour")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before, path = spark.conf.get(size), f"{tempfile.mkdtemp(prefix='folders-')}/bronze"
+    spark.conf.set(size, "32k")
+    try:
+        bronze_io.write_bronze_json(rows, path)
+    finally:
+        spark.conf.set(size, before)
+    written = spark.read.text(path)
+    assert written.count() == 8000
+    # One file for each hour, and one more for each border between two of at most eight tasks.
+    assert written.select(F.input_file_name()).distinct().count() <= 10 + 7
