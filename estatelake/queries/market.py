@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from estatelake.operators import audits, comparables, versions
 from estatelake.queries.ingest import DECODED_SQL, FLATTEN_BRONZE_SQL, label_sql
 from estatelake.queries.silver import cleaned_sql
-from estatelake.queries.tables import new_lake, table
+from estatelake.queries.tables import message_batches, new_lake, table
 from estatelake.queries.valuation import VALIDATED_SQL
-from estatelake.session import scratch_path
 from estatelake.sources.lake import read_table, replace_table
-from estatelake.sources.messages import read_message_stream
 from estatelake.streaming.market import read_live_market, run_live_market
 
 #: Micro-batches that the stored messages are streamed in.
@@ -100,10 +98,8 @@ def listing_versions(spark: SparkSession, root: str) -> DataFrame:
 def live_market(spark: SparkSession, root: str) -> DataFrame:
     """Stream all messages, in a few micro-batches, through the live market view and return its last state."""
     lake = new_lake(spark, "market")
-    messages = f"{scratch_path(spark, 'messages')}/files"
-    table(spark, root, "listing_messages").repartition(MICRO_BATCHES).write.parquet(messages)
-    run_live_market(read_message_stream(spark, "files", path=messages, max_files_per_trigger=1), lake.live_market,
-                    lake.checkpoint("market"), available_now=True).awaitTermination()
+    run_live_market(message_batches(spark, root, MICRO_BATCHES), lake.live_market, lake.checkpoint("market"),
+                    available_now=True).awaitTermination()
     return read_live_market(spark, lake.live_market)
 
 

@@ -12,6 +12,7 @@ from estatelake.operators import cleaning, ml, reports
 from estatelake.plans.layout import Lake
 from estatelake.plans.training import run_training as training_job
 from estatelake.session import scratch_path, use_utc, work_root
+from estatelake.sources.messages import read_message_stream
 
 SCHEMAS = {
     "listing_messages": schemas.MESSAGE,
@@ -40,6 +41,17 @@ def new_lake(spark: SparkSession, name: str) -> Lake:
     return Lake(scratch_path(spark, name))
 
 
+def message_batches(spark: SparkSession, root: str, batches: int) -> DataFrame:
+    """The stored messages as a stream of about ``batches`` micro-batches.
+
+    Each micro-batch has one file for every core, so that all of them share its work.
+    """
+    files = spark.sparkContext.defaultParallelism
+    path = f"{scratch_path(spark, 'messages')}/files"
+    table(spark, root, "listing_messages").repartition(batches * files).write.parquet(path)
+    return read_message_stream(spark, "files", path=path, max_files_per_trigger=files)
+
+
 def stored_silver(spark: SparkSession, root: str) -> DataFrame:
     """The fact table as stored silver: its features are derived from the stored fields."""
     return with_listing_features(table(spark, root, "fact_listings"))

@@ -7,11 +7,14 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from estatelake import schemas
 from estatelake.operators.audits import payload_drift
 from estatelake.operators.comparables import comparable_listings
 from estatelake.operators.versions import listing_versions, merged_listings
 from estatelake.queries import model
+from estatelake.queries.tables import message_batches, table
 from estatelake.sources.messages import read_message_stream
 from estatelake.streaming.market import read_live_market, run_live_market
 
@@ -93,3 +96,12 @@ def test_learned_ranges_hold_the_promised_share_of_prices(spark, data_root):
     answers = {}
     for r in rows:
         assert answers.setdefault(r[:6], r[7:]) == r[7:]
+
+
+def test_all_cores_share_each_batch_of_stored_messages(spark, data_root):
+    work, seen = tempfile.mkdtemp(prefix="batches-"), []
+    stream = message_batches(spark, os.path.join(data_root, "sf0.001"), 3).select(F.input_file_name().alias("file"))
+    note = lambda batch, _: seen.append((batch.count(), batch.distinct().count()))
+    stream.writeStream.foreachBatch(note).option("checkpointLocation", work).trigger(availableNow=True).start().awaitTermination()
+    assert [files for _, files in seen] == [spark.sparkContext.defaultParallelism] * 3
+    assert sum(rows for rows, _ in seen) == table(spark, os.path.join(data_root, "sf0.001"), "listing_messages").count()
