@@ -17,10 +17,8 @@ from estatelake.operators.dedup import dedup_deliveries
 from estatelake.plans.mirror import undelivered
 from estatelake.plans.silver import FACT_COLUMNS, SILVER_COLUMNS
 from estatelake.queries.ingest import SPEED_ROWS_SQL
-from estatelake.queries.tables import new_lake, table
-from estatelake.session import scratch_path
+from estatelake.queries.tables import message_batches, new_lake, table
 from estatelake.sources.lake import APPEND, REPLACE, append_table, fold_runs, read_table, write_run
-from estatelake.sources.messages import read_message_stream
 from estatelake.streaming.speed import fold_speed_table, read_speed_table, run_speed_layer
 
 #: Micro-batches that the stored messages are streamed in before they are folded.
@@ -54,10 +52,8 @@ def compact_lake(spark: SparkSession, root: str) -> DataFrame:
     for i, (run,) in enumerate(silver.select("run_id").distinct().orderBy("run_id").collect()):
         rows = silver.where(F.col("run_id") == run).select(*SILVER_COLUMNS)
         write_run(rows, lake.silver, APPEND if i else REPLACE, run)
-    messages = f"{scratch_path(spark, 'messages')}/files"
-    table(spark, root, "listing_messages").repartition(MICRO_BATCHES).write.parquet(messages)
-    run_speed_layer(read_message_stream(spark, "files", path=messages, max_files_per_trigger=1), lake.speed,
-                    lake.checkpoint("speed"), available_now=True).awaitTermination()
+    run_speed_layer(message_batches(spark, root, MICRO_BATCHES), lake.speed, lake.checkpoint("speed"),
+                    available_now=True).awaitTermination()
     fold_runs(spark, lake.silver, schemas.SILVER)
     fold_speed_table(spark, lake.speed)
     price = F.col("price").cast("double").alias("price")
