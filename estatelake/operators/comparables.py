comparable_listings: look up only sizes and years that can hold the nearest houses

Symptom: over 12 MB of listings and requests the query wrote 145 MB of shuffle and read 184 MB.
Evidence: each request looked up the five closest sizes on either side, and for each of them ten years, through joins that shuffled up to 4.0 million rows, although few of those sizes can hold one of the five nearest houses.
Fix: a window finds the closest values without a join, and a size or year is kept only while fewer than five houses are closer; results are unchanged.
Effect: at 1 GB of input CPU 910 -> 496 s, shuffle 1.86 -> 0.39 GB, spill 0.02 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 877 -> 214 MB; at 6 GB of input CPU 2998 -> 984 s, shuffle 10.68 -> 2.08 GB, spill 6.52 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 43 -> 8 s, peak JVM execution memory of a task 2156 -> 436 MB; with hot keys, at 1 GB of input CPU 866 -> 388 s, shuffle 1.70 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 776 -> 214 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.functions.labels import normalize_label
@@ -15,20 +15,31 @@ _NEWEST = ("offset", "partition", "topic", "price", "sqft", "year_built", "locat
 
 
 def nearest_values(asked: DataFrame, known: DataFrame, keys: Sequence[str], value: str, n: int) -> DataFrame:
-    """For each ``asked`` value, the ``n`` closest distinct ``known`` values on either side with the same ``keys``.
+    """For each ``asked`` value, the ``known`` values with the same ``keys`` that can hold its ``n`` nearest houses.
 
-    Both inputs are reduced to distinct ``keys`` and ``value``; the result adds ``near_<value>``.  Known values are
-    numbered in order, and an asked value looks up the numbers around its own place, so no pairs are compared.
+    ``houses`` in ``known`` is the number of houses that a row stands for.  Of the ``n`` closest distinct values on
+    either side, those are kept that have fewer than ``n`` houses closer to the asked value; the result adds
+    ``near_<value>``.  Asked values are put in one order with the known ones and look back and ahead in it, so no
+    pairs are compared.
     """
     keys = list(keys)
-    both = known.select(*keys, value, F.lit(True).alias("known")).distinct().unionByName(
-        asked.select(*keys, value, F.lit(False).alias("known")).distinct())
-    order = Window.partitionBy(*keys).orderBy(F.col(value), F.col("known").desc())
-    placed = both.withColumn("place", F.sum(F.col("known").cast("int")).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    numbered = placed.where("known").select(*keys, "place", F.col(value).alias(f"near_{value}"))
-    around = F.explode(F.sequence(F.col("place") - (n - 1), F.col("place") + n)).alias("place")
-    return placed.where("NOT known").select(*keys, value, around).join(numbered, [*keys, "place"]).drop("place")
+    numbers = known.groupBy(*keys, value).agg(F.sum("houses").alias("houses"))
+    both = numbers.select(*keys, value, F.struct(value, "houses").alias("known")).unionByName(
+        asked.select(*keys, value).dropna(subset=keys).distinct(), allowMissingColumns=True)
+    # At equal values the known one comes first, so an asked value finds it when it looks back.
+    order = Window.partitionBy(*keys).orderBy(F.col(value), F.col("known").desc_nulls_last())
+    around = [F.expr(f"{look}(known, {k}) IGNORE NULLS").over(order) for look in ("lag", "lead") for k in range(1, n + 1)]
+    placed = both.select(*keys, value, "known", F.array(*around).alias("around")).where("known IS NULL")
+
+    def distance(near: Column) -> Column:
+        return F.abs(near[value] - F.col(value))
+
+    def houses_closer_than(near: Column) -> Column:
+        return F.aggregate("around", F.lit(0).cast("bigint"), lambda total, other: total + F.when(
+            distance(other) < distance(near), other["houses"]).otherwise(0))
+
+    kept = F.filter("around", lambda near: houses_closer_than(near) < n)
+    return placed.select(*keys, value, F.explode(kept[value]).alias(f"near_{value}")).where(f"near_{value} IS NOT NULL")
 
 
 def comparable_listings(requests: DataFrame, listings: DataFrame, n: int = 5) -> DataFrame:
@@ -39,21 +50,23 @@ def comparable_listings(requests: DataFrame, listings: DataFrame, n: int = 5) ->
     With fewer such listings a request gets fewer rows.
 
     Requests are reduced to their distinct profiles.  A listing can only be among the nearest if its size is one
-    of the ``n`` closest sizes on either side, and its year likewise among houses of that size.  Per size and
-    year, ``n`` ids are enough.  So each profile meets a bounded number of listings, however many are stored.
+    of the ``n`` closest sizes on either side and fewer than ``n`` listings are closer in size, and its year likewise
+    among houses of that size.  Per size and year, ``n`` ids are enough.  So each profile meets a bounded number of
+    listings, however many are stored.
     """
     place = ["location", "condition"]
     newest = latest_per_key(listings.where(F.col("id").isNotNull()).select("id", *_NEWEST), ["id"], _NEWEST)
     kept = newest.where("price > 0 AND sqft > 0")
+    ranked = kept.withColumn("nth", F.row_number().over(
+        Window.partitionBy(*place, "sqft", "year_built").orderBy("id"))).where(F.col("nth") <= n)
+    # Houses without a year are never among the nearest, so they do not count.
+    known = ranked.groupBy(*place, "sqft", "year_built").agg(F.count("year_built").alias("houses"))
     valid = validate_requests(requests).where("valid").withColumns({c: normalize_label(c) for c in place})
     profiles = valid.select(*place, "sqft", "year_built").distinct()
 
-    sizes = profiles.join(nearest_values(profiles, kept, place, "sqft", n), [*place, "sqft"])
-    wanted = sizes.select(*place, F.col("near_sqft").alias("sqft"), "year_built").distinct()
-    years = nearest_values(wanted, kept.join(wanted.select(*place, "sqft").distinct(), [*place, "sqft"], "left_semi"),
-                           [*place, "sqft"], "year_built", n)
-    ranked = kept.withColumn("nth", F.row_number().over(
-        Window.partitionBy(*place, "sqft", "year_built").orderBy("id"))).where(F.col("nth") <= n)
+    sizes = profiles.join(nearest_values(profiles, known, place, "sqft", n), [*place, "sqft"])
+    wanted = sizes.select(*place, F.col("near_sqft").alias("sqft"), "year_built")
+    years = nearest_values(wanted, known, [*place, "sqft"], "year_built", n)
     houses = ranked.select(*place, F.col("sqft").alias("near_sqft"), F.col("year_built").alias("near_year_built"),
                            "id", "price")
     near = (sizes.join(years.withColumnRenamed("sqft", "near_sqft"), [*place, "near_sqft", "year_built"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import tempfile
 from datetime import datetime, timedelta
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from estatelake import schemas
 from estatelake.operators.audits import payload_drift
-from estatelake.operators.comparables import comparable_listings
+from estatelake.operators.comparables import comparable_listings, nearest_values
 from estatelake.operators.versions import listing_versions, merged_listings
 from estatelake.queries import model
 from estatelake.queries.tables import message_batches, table
@@ -75,6 +76,36 @@ def test_comparables_prefer_size_then_year_then_id(spark):
     assert [(r["request_id"], r["id"]) for r in found] == [(q, i) for q in (1, 2) for i in (0, 1, 4, 2, 3)]
 
 
+def test_only_sizes_that_can_hold_the_nearest_houses_are_looked_up(spark):
+    known = [("Rural", 990, 3), ("Rural", 1010, 1), ("Rural", 1020, 1), ("Rural", 1030, 9), ("Rural", 970, 9), ("Rural", 960, 9),
+             ("Suburb", 1000, 1), (None, 1000, 9)]
+    asked = [("Rural", 1000), ("Rural", 1000), ("Rural", 1030), ("Suburb", 5), ("Downtown", 1000), (None, 7)]
+    found = nearest_values(spark.createDataFrame(asked, "location STRING, sqft INT"),
+                           spark.createDataFrame(known, "location STRING, sqft INT, houses BIGINT"), ["location"], "sqft", 5)
+    # Four houses are within 10 of 1000 and a fifth within 20; sizes further off cannot matter.
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("Rural", 1000, 990), ("Rural", 1000, 1010), ("Rural", 1000, 1020), ("Rural", 1030, 1030), ("Suburb", 5, 1000)]
+
+
+def test_comparables_equal_a_comparison_with_every_house(spark):
+    draw = random.Random(5)
+    fact = [("t", 0, i, "", draw.choice([None, *range(150)]), draw.choice([None, 0, 100, 200, 300]), draw.choice([0, 500, 510, 520, 530, 900]), 2, 1.0,
+             draw.choice([None, "Rural", "Suburb"]), draw.choice([1950, 1960, 1970, 1971]), draw.choice(["Good", "Fair"])) for i in range(400)]
+    fact += [("t", 0, 900 + i, "", 900 + i, 100, 510, 2, 1.0, "Rural", None, "Good") for i in range(9)]      # without a year
+    asked = [(i, START, draw.choice([None, 400, 505, 515, 600, 2000]), 2, 1.0, draw.choice([None, 1955, 1965, 1970]), draw.choice([None, "rural ", "Suburb"]),
+              "Good", None) for i in range(60)]
+    newest = {row[4]: row for row in fact}
+    expected = []
+    for request, _, sqft, _, _, year, location, *_ in asked:
+        if None not in (sqft, year, location):
+            near = sorted((abs(h[6] - sqft), abs(h[10] - year), h[4]) for h in newest.values()
+                          if None not in (h[4], h[5], h[10]) and h[5] and h[6] and (h[9], h[11]) == (location.strip().title(), "Good"))
+            expected += [(request, rank, house[2]) for rank, house in enumerate(near[:5], 1)]
+    found = comparable_listings(spark.createDataFrame(asked, schemas.VALUATION_REQUEST), spark.createDataFrame(fact + fact, schemas.FACT))
+    assert sorted((r["request_id"], r["rank"], r["id"]) for r in found.collect()) == expected
+    assert comparable_listings(spark.createDataFrame(asked, schemas.VALUATION_REQUEST), spark.createDataFrame([], schemas.FACT)).count() == 0
+
+
 def test_drift_reports_new_types_and_the_last_of_repeated_names(spark):
     day = lambda d, text: ("", "t", 0, 0, 0, text, datetime(2026, 1, d).date(), 0)
     rows = [day(1, '{"a": 1, "A": null}'), day(1, "{}"), day(1, "[1]"), day(1, '{"a": 1} x'), day(1, None),
