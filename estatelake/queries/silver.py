@@ -127,7 +127,8 @@ def dedup_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
     """The highest-offset cleaned delivery of each business key."""
     cleaned = dedup.dedup_deliveries(cleaning.clean_listings(table(spark, root, "bronze_records")))
-    return dedup.latest_per_key(cleaned).drop("ingest_time_utc")
+    # With one row per log position, the archive time decides nothing more and need not be shuffled again.
+    return dedup.latest_per_key(cleaned.drop("ingest_time_utc"))
 
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
